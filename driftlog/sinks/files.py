@@ -30,21 +30,22 @@ def offset_slice(slice_offsets: int = DEFAULT_SLICE_OFFSETS):
     return F.floor(F.col("msg_offset") / F.lit(slice_offsets))
 
 
-def cluster_for_landing(rows: DataFrame, slice_offsets: int = DEFAULT_SLICE_OFFSETS) -> DataFrame:
+def cluster_for_landing(
+    rows: DataFrame, slice_offsets: int = DEFAULT_SLICE_OFFSETS, dedup: bool = True
+) -> DataFrame:
     """One shuffle that both de-duplicates repeated deliveries and groups rows for writing.
 
     Rows are hashed on (route, topic, part_id, offset slice).  The
     de-duplication keys contain all of these, so Spark reuses the same
     partitioning for it instead of shuffling again.  Unroutable rows (null
-    route) travel along and can be split off afterwards.
+    route) travel along and can be split off afterwards.  With ``dedup``
+    false every delivered copy is kept.
     """
     keys = [*ROUTE, "topic", "part_id", "_slice"]
-    return (
-        rows.withColumn("_slice", offset_slice(slice_offsets))
-        .repartition(*keys)
-        .dropDuplicates([*keys, "msg_offset"])
-        .drop("_slice")
-    )
+    clustered = rows.withColumn("_slice", offset_slice(slice_offsets)).repartition(*keys)
+    if dedup:
+        clustered = clustered.dropDuplicates([*keys, "msg_offset"])
+    return clustered.drop("_slice")
 
 
 def write_routed_text(
