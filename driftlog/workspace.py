@@ -55,3 +55,12 @@ def create_dir(spark: SparkSession, path: str) -> None:
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     jpath.getFileSystem(hadoop_conf).mkdirs(jpath)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    jvm = spark.sparkContext._jvm
+    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(hadoop_conf)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()

@@ -44,5 +44,8 @@ def sf01() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    beside = os.path.join(data_root(), "odd")
+    if os.path.isdir(beside):
+        return beside
+    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
