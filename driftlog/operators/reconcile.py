@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftlog.functions.routing import reject_reason
+from driftlog.functions.routing import with_route
 from driftlog.operators.messages import MESSAGE_ID, PARTITION, distinct_messages
 
 
@@ -30,9 +30,7 @@ def landing_reconciliation(log: DataFrame, committed_ranges: DataFrame, manifest
     ``landed`` the manifest rows; ``duplicates`` landed rows beyond the first
     per offset; ``outside`` landed rows whose offset lies in no committed range.
     """
-    landable = distinct_messages(
-        log.where(reject_reason(F.col("msg_key"), F.col("payload")).isNull()), []
-    )
+    landable = distinct_messages(with_route(log, payload="payload").where(F.col("reason").isNull()), [])
     expected = _in_ranges(landable, committed_ranges).groupBy(*PARTITION).agg(
         F.count("*").alias("expected")
     )

@@ -12,13 +12,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftlog.functions.routing import (
-    bare_destination,
-    key_problem,
-    reject_reason,
-    route_columns,
-)
-from driftlog.functions.text import char_length, has_non_ascii, minute_stamp, utf8_bytes
+from driftlog.functions.routing import bare_destination, key_problem, route_columns, with_route
+from driftlog.functions.text import char_length, minute_stamp, utf8_bytes
 from driftlog.operators.messages import PARTITION, distinct_messages
 
 ROUTE = ["source_system", "table_name"]
@@ -26,8 +21,7 @@ ROUTE = ["source_system", "table_name"]
 
 def routed(log: DataFrame, keep_suffix: bool = False) -> DataFrame:
     """The log with source_system and table_name added (null when unroutable)."""
-    source, table = route_columns(F.col("msg_key"), keep_suffix)
-    return log.withColumns({"source_system": source, "table_name": table})
+    return with_route(log, keep_suffix=keep_suffix)
 
 
 def routable(log: DataFrame, keep_suffix: bool = False) -> DataFrame:
@@ -64,11 +58,9 @@ def route_summary(new_messages: DataFrame) -> DataFrame:
 
 def rejected(new_messages: DataFrame) -> DataFrame:
     """Messages an ingest cannot land, with the reason (key reasons before payload)."""
-    reason = reject_reason(F.col("msg_key"), F.col("payload"))
-    return (
-        distinct_messages(new_messages.withColumn("reason", reason).where(F.col("reason").isNotNull()),
-                          ["msg_key", "reason"])
-        .select("topic", "part_id", "msg_offset", "msg_key", "reason")
+    flagged = with_route(new_messages, payload="payload").where(F.col("reason").isNotNull())
+    return distinct_messages(flagged, ["msg_key", "reason"]).select(
+        "topic", "part_id", "msg_offset", "msg_key", "reason"
     )
 
 
@@ -110,16 +102,19 @@ def route_minute_counts(log: DataFrame) -> DataFrame:
 def payload_shape(log: DataFrame, long_chars: int = 4096) -> DataFrame:
     """What in each route's payloads breaks text landing."""
     p = F.col("payload")
+    # A text has a character above U+007F exactly when its UTF-8 form is longer than its
+    # character count, which avoids a regular expression over every payload.
+    sized = routable(log).withColumn("_chars", char_length(p))
     rows = distinct_messages(
-        routable(log),
+        sized,
         [
             *ROUTE,
             p.isNull().alias("_null"),
             (p == "").alias("_empty"),
             p.contains("\n").alias("_lf"),
             p.contains("\r").alias("_cr"),
-            has_non_ascii(p).alias("_non_ascii"),
-            char_length(p).alias("_chars"),
+            (utf8_bytes(p) > F.col("_chars")).alias("_non_ascii"),
+            "_chars",
         ],
     )
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from driftlog.functions.routing import reject_reason, route_columns
+from driftlog.functions.routing import with_route
 from driftlog.operators.messages import PARTITION, in_topics, partition_bounds
 from driftlog.operators.positions import COMMITTED, PLANNED, saved_positions
 from driftlog.sinks.files import (
@@ -197,16 +197,10 @@ def select_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
 def prepare_landing(rows: DataFrame, batch_id: int, batch_ts: str, keep_suffix: bool = False,
                     slice_offsets: int = DEFAULT_SLICE_OFFSETS) -> DataFrame:
     """Route rows, attach the batch and cluster them for writing, de-duplicated."""
-    source, table = route_columns(F.col("msg_key"), keep_suffix)
+    routed = with_route(rows, keep_suffix=keep_suffix, payload="payload")
     return cluster_for_landing(
-        rows.withColumns(
-            {
-                "source_system": source,
-                "table_name": table,
-                "reason": reject_reason(F.col("msg_key"), F.col("payload")),
-                "batch_ts": F.lit(batch_ts),
-                "batch_id": F.lit(batch_id).cast("bigint"),
-            }
+        routed.withColumns(
+            {"batch_ts": F.lit(batch_ts), "batch_id": F.lit(batch_id).cast("bigint")}
         ),
         slice_offsets,
     )

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftlog.functions.routing import reject_reason, route_columns
+from driftlog.functions.routing import with_route
 from driftlog.functions.text import decode_utf8
 from driftlog.operators import ledger as ledger_ops
 from driftlog.operators.messages import MESSAGE_ID, PARTITION, distinct_messages
@@ -321,14 +321,10 @@ def land_blobs_avro(spark: SparkSession, blobs: DataFrame, root: str, rejects_ro
     payload bytes are written unchanged.
     """
     decoded = blobs.withColumn("msg_key", decode_utf8(F.col("msg_key")))
-    source, table = route_columns(F.col("msg_key"), keep_suffix)
     clustered = files.cluster_for_landing(
-        decoded.withColumns({
-            "source_system": source,
-            "table_name": table,
-            "reason": reject_reason(F.col("msg_key"), F.col("payload")),
-            "batch_id": F.lit(batch_id).cast("bigint"),
-        }),
+        with_route(decoded, keep_suffix=keep_suffix, payload="payload").withColumn(
+            "batch_id", F.lit(batch_id).cast("bigint")
+        ),
         dedup=dedup,
     ).persist()
     files.write_routed_avro(
@@ -376,12 +372,13 @@ def route_backfill(spark: SparkSession, base_dir: str, route: tuple[str, str] =
     """Re-land one route's messages of a time window as a new batch; returns the re-landed messages."""
     paths = workspace(spark, base_dir, "route_backfill")
     log = tables.messages(spark, base_dir)
-    source, table = route_columns(F.col("msg_key"))
-    picked = log.where(
-        (source == route[0]) & (table == route[1]) & F.col("payload").isNotNull()
+    picked = with_route(log).where(
+        (F.col("source_system") == route[0]) & (F.col("table_name") == route[1])
+        & F.col("payload").isNotNull()
         & (F.col("msg_ts") >= F.lit(window[0])) & (F.col("msg_ts") < F.lit(window[1]))
     )
     batch_id = (tables.offset_ledger(spark, base_dir).agg(F.max("commit_seq")).first()[0] or 0) + 1
+    picked = picked.drop("source_system", "table_name")
     ingest.land_batch(ingest.prepare_landing(picked, batch_id, ingest.utc_stamp(run_time)), paths)
     return landed_rows(spark, log, paths.landing_root).select(*MESSAGE_ID, "payload")
 
