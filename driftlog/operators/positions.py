@@ -21,6 +21,10 @@ CONSUMER_PARTITION = ["consumer", "topic", "part_id"]
 
 # Upper bound on distinct consumers expanded against the partition list.
 MAX_CONSUMERS = 100_000
+# Largest range set turned into a literal filter that reaches the Parquet scan.
+MAX_LITERAL_RANGES = 256
+# Largest range table that is broadcast to the scan; beyond it the scan joins by shuffle.
+MAX_BROADCAST_RANGES = 1_000_000
 
 
 def committed(ledger: DataFrame) -> DataFrame:
@@ -168,24 +172,52 @@ def position_bounds_check(ledger: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def scan_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Messages with ``from_offset <= msg_offset < until_offset`` of a range of their partition.
+def select_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Rows of the log inside the given ranges (repeated deliveries kept).
 
-    Overlapping ranges do not repeat a message.  The ranges (one or a few per
-    partition) are joined on the partition; Catalyst broadcasts them when small.
+    The range table has at most one row per partition.  Small range sets
+    become a literal filter, which Catalyst pushes into the Parquet scan so
+    row groups outside the ranges are skipped.  Larger sets push a coarse
+    per-topic lower bound and join the exact ranges, broadcast while their
+    number is within bounds and by shuffle beyond.
     """
-    r = ranges.select(
+    n = ranges.count()
+    if n <= MAX_LITERAL_RANGES:
+        exact = None
+        for r in ranges.collect():
+            cond = (
+                (F.col("topic") == r.topic)
+                & (F.col("part_id") == r.part_id)
+                & (F.col("msg_offset") >= r.from_offset)
+                & (F.col("msg_offset") < r.until_offset)
+            )
+            exact = cond if exact is None else exact | cond
+        return log.where(exact if exact is not None else F.lit(False))
+    coarse = None
+    for r in ranges.groupBy("topic").agg(F.min("from_offset").alias("low")).collect():
+        cond = (F.col("topic") == r.topic) & (F.col("msg_offset") >= r.low)
+        coarse = cond if coarse is None else coarse | cond
+    bounds = ranges.select(
         F.col("topic").alias("_t"), F.col("part_id").alias("_p"), "from_offset", "until_offset"
     )
-    hit = log.join(
-        r,
+    if n <= MAX_BROADCAST_RANGES:
+        bounds = F.broadcast(bounds)
+    return log.where(coarse).join(
+        bounds,
         (F.col("topic") == F.col("_t"))
         & (F.col("part_id") == F.col("_p"))
         & (F.col("msg_offset") >= F.col("from_offset"))
         & (F.col("msg_offset") < F.col("until_offset")),
         "left_semi",
     )
-    return hit.dropDuplicates(MESSAGE_ID)
+
+
+def scan_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Distinct messages with ``from_offset <= msg_offset < until_offset`` of a range of their partition.
+
+    Overlapping ranges do not repeat a message.
+    """
+    return select_ranges(log, ranges).dropDuplicates(MESSAGE_ID)
 
 
 def replay_messages(ledger: DataFrame, log: DataFrame, consumer: str) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.storagelevel import StorageLevel
 
 from driftlog.functions.routing import with_route
 from driftlog.operators.messages import PARTITION, in_topics, partition_bounds
-from driftlog.operators.positions import COMMITTED, PLANNED, saved_positions
+from driftlog.operators.positions import COMMITTED, PLANNED, saved_positions, select_ranges
 from driftlog.sinks.files import (
     DEFAULT_SLICE_OFFSETS,
     cluster_for_landing,
@@ -44,8 +44,6 @@ from driftlog.sinks.files import (
 from driftlog.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA
 from driftlog.workspace import path_exists
 
-# Largest range table that is broadcast to the scan; beyond it the scan joins by shuffle.
-MAX_BROADCAST_RANGES = 1_000_000
 
 
 class PositionPastEnd(RuntimeError):
@@ -172,28 +170,6 @@ def _planned_ranges(spark: SparkSession, ledger_path: str, consumer: str, batch_
     )
 
 
-def select_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Rows of the log inside the given ranges (repeated deliveries kept).
-
-    The range table has at most one row per partition; it is broadcast when
-    its size is within bounds, otherwise joined by shuffle.
-    """
-    n = ranges.count()
-    r = ranges.select(
-        F.col("topic").alias("_t"), F.col("part_id").alias("_p"), "from_offset", "until_offset"
-    )
-    if n <= MAX_BROADCAST_RANGES:
-        r = F.broadcast(r)
-    return log.join(
-        r,
-        (F.col("topic") == F.col("_t"))
-        & (F.col("part_id") == F.col("_p"))
-        & (F.col("msg_offset") >= F.col("from_offset"))
-        & (F.col("msg_offset") < F.col("until_offset")),
-        "left_semi",
-    )
-
-
 def prepare_landing(rows: DataFrame, batch_id: int, batch_ts: str, keep_suffix: bool = False,
                     slice_offsets: int = DEFAULT_SLICE_OFFSETS) -> DataFrame:
     """Route rows, attach the batch and cluster them for writing, de-duplicated."""
@@ -208,7 +184,7 @@ def prepare_landing(rows: DataFrame, batch_id: int, batch_ts: str, keep_suffix:
 
 def land_batch(clustered: DataFrame, paths: IngestPaths, max_records_per_file: int | None = None) -> None:
     """Write the landed text, its manifest and the rejects of one clustered batch."""
-    clustered = clustered.persist(StorageLevel.DISK_ONLY)
+    clustered = clustered.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = clustered.where(F.col("reason").isNull())
         write_routed_text(good, paths.landing_root, max_records_per_file)
@@ -247,15 +223,18 @@ def run_ingest(
         reused = True
     else:
         reused = False
-        plan = plan_ranges(ledger, log, consumer, cap)
-        _check_positions(plan, consumer)
         batch_id = _next_seq(ledger, consumer)
         batch_ts = utc_stamp(run_time)
-        todo = plan.where(F.col("from_offset") < F.col("until_offset"))
-        planned = _ledger_rows(todo, consumer, batch_id, batch_ts, PLANNED, run_time)
-        if not todo.take(1):
-            return IngestRun(consumer, None, None, False, False)
-        append_ledger(planned, paths.ledger_path)
+        # The plan is one row per partition; it is kept so the log's bounds are computed once.
+        plan = plan_ranges(ledger, log, consumer, cap).persist()
+        try:
+            _check_positions(plan, consumer)
+            todo = plan.where(F.col("from_offset") < F.col("until_offset"))
+            if not todo.take(1):
+                return IngestRun(consumer, None, None, False, False)
+            append_ledger(_ledger_rows(todo, consumer, batch_id, batch_ts, PLANNED, run_time), paths.ledger_path)
+        finally:
+            plan.unpersist()
 
     ranges = _planned_ranges(spark, paths.ledger_path, consumer, batch_id)
     rows = select_ranges(log, ranges)

@@ -17,7 +17,7 @@ from driftlog.functions.text import decode_utf8
 from driftlog.operators import ledger as ledger_ops
 from driftlog.operators.messages import MESSAGE_ID, PARTITION, distinct_messages
 from driftlog.operators.offset_exchange import import_json_docs, import_text_docs, latest_valid_docs
-from driftlog.operators.positions import COMMITTED, scan_ranges
+from driftlog.operators.positions import COMMITTED, select_ranges
 from driftlog.operators.reconcile import landing_reconciliation as reconcile
 from driftlog.operators.subscriptions import DEFAULT_CAP, rate_cap, topic_entries
 from driftlog.plans import ingest
@@ -91,7 +91,7 @@ def ingest_rejects(spark: SparkSession, base_dir: str, consumer: str = REJECTS_C
     ranges = ingest.plan_ranges(ledger, log, consumer).where(F.col("from_offset") < F.col("until_offset"))
     batch_id = (ledger.where(F.col("consumer") == consumer).agg(F.max("commit_seq")).first()[0] or 0) + 1
     clustered = ingest.prepare_landing(
-        ingest.select_ranges(log, ranges), batch_id, ingest.utc_stamp(run_time)
+        select_ranges(log, ranges), batch_id, ingest.utc_stamp(run_time)
     )
     files.write_rejects(
         clustered.where(F.col("reason").isNotNull()).select(
