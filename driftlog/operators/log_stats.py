@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from driftlog.operators.messages import (
     MESSAGE_ID,
     PARTITION,
+    blocked_next,
     blocked_previous_max,
+    bounded_broadcast,
     distinct_messages,
     partition_bounds,
 )
@@ -57,48 +59,32 @@ def partition_time_bounds(log: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(log: DataFrame) -> DataFrame:
+def offset_gaps(log: DataFrame, block_size: int = 100_000) -> DataFrame:
     """Every run of missing offsets inside each partition's span.
 
-    A gap starts after an offset whose successor is absent (and that is not the
-    partition's last) and ends at the next offset that has no predecessor.
-    Both sets come from hash joins on the message identity, which stay even
-    under a hot partition; only the much smaller sets of run edges are ranked.
+    Each distinct offset is paired with the next present offset of its
+    partition (see ``blocked_next``, which keeps a hot partition spread over
+    blocks); a gap lies between two neighbours that are more than one apart.
     """
     offsets = distinct_messages(log, [])
-    succ = offsets.select(*PARTITION, (F.col("msg_offset") - 1).alias("msg_offset"))
-    pred = offsets.select(*PARTITION, (F.col("msg_offset") + 1).alias("msg_offset"))
-    bounds = partition_bounds(offsets)
-    gap_starts = (
-        offsets.join(succ, MESSAGE_ID, "left_anti")
-        .join(bounds, PARTITION)
-        .where(F.col("msg_offset") < F.col("end_offset") - 1)
-        .select(*PARTITION, (F.col("msg_offset") + 1).alias("gap_from"))
+    with_next = blocked_next(
+        offsets, PARTITION, "msg_offset", block_size, block_source=log.select(*MESSAGE_ID)
     )
-    run_starts = (
-        offsets.join(pred, MESSAGE_ID, "left_anti")
-        .join(bounds, PARTITION)
-        .where(F.col("msg_offset") > F.col("first_offset"))
-        .select(*PARTITION, F.col("msg_offset").alias("gap_until"))
-    )
-    rank_from = Window.partitionBy(*PARTITION).orderBy("gap_from")
-    rank_until = Window.partitionBy(*PARTITION).orderBy("gap_until")
-    return (
-        gap_starts.withColumn("_k", F.row_number().over(rank_from))
-        .join(run_starts.withColumn("_k", F.row_number().over(rank_until)), [*PARTITION, "_k"])
-        .select(
-            *PARTITION,
-            "gap_from",
-            "gap_until",
-            (F.col("gap_until") - F.col("gap_from")).alias("gap_size"),
-        )
+    return with_next.where(F.col("next_value") > F.col("msg_offset") + 1).select(
+        *PARTITION,
+        (F.col("msg_offset") + 1).alias("gap_from"),
+        F.col("next_value").alias("gap_until"),
+        (F.col("next_value") - F.col("msg_offset") - 1).alias("gap_size"),
     )
 
 
 def late_messages(log: DataFrame, block_size: int = 100_000) -> DataFrame:
     """Messages whose time is earlier than the latest time of any earlier offset."""
     timed = distinct_messages(log, ["msg_ts"]).where(F.col("msg_ts").isNotNull())
-    with_prev = blocked_previous_max(timed, PARTITION, "msg_offset", "msg_ts", block_size)
+    with_prev = blocked_previous_max(
+        timed, PARTITION, "msg_offset", "msg_ts", block_size,
+        block_source=log.select(*MESSAGE_ID, "msg_ts"),
+    )
     lag_us = F.unix_micros("prev_max") - F.unix_micros("msg_ts")
     return with_prev.where(F.col("msg_ts") < F.col("prev_max")).select(
         *PARTITION,
@@ -195,7 +181,7 @@ def empty_partitions(log: DataFrame, meta: DataFrame) -> DataFrame:
 def rate_limited_batches(log: DataFrame, cap: int) -> DataFrame:
     """Cut each partition into batches of at most ``cap`` offsets from its first offset."""
     distinct = distinct_messages(log, [])
-    starts = partition_bounds(distinct).select(*PARTITION, "first_offset")
+    starts = bounded_broadcast(partition_bounds(log).select(*PARTITION, "first_offset"))
     return (
         distinct.join(starts, PARTITION)
         .withColumn(
@@ -237,10 +223,8 @@ def offsets_for_time(log: DataFrame, at: dt.datetime) -> DataFrame:
 
 def latest_value_per_key(log: DataFrame, topic: str) -> DataFrame:
     """The value a compacted topic keeps per (partition, key): the latest, unless deleted."""
-    rows = distinct_messages(
-        log.where((F.col("topic") == topic) & F.col("msg_key").isNotNull()),
-        ["msg_key", "payload"],
-    )
+    # Copies of a message are identical, so the latest row per key needs no de-duplication.
+    rows = log.where((F.col("topic") == topic) & F.col("msg_key").isNotNull())
     last = F.max_by(F.struct("payload", "msg_offset"), "msg_offset")
     return (
         rows.groupBy("part_id", "msg_key")

@@ -30,6 +30,22 @@ def distinct_messages(log: DataFrame, columns: Sequence[str | Column] | None = N
     return log.dropDuplicates(MESSAGE_ID)
 
 
+# Largest small side (per partition, per block or per range) that is broadcast to a join.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``small`` for a join when it has at most ``max_rows`` rows, else leave it to a shuffle join.
+
+    The table is cached and counted first, so the decision rests on its real
+    size and the join reuses the computed rows.
+    """
+    cached = small.cache()
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    return cached
+
+
 def in_topics(log: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     """Keep messages of the given topics (names compared exactly); None keeps all."""
     if topics is None:
@@ -55,6 +71,7 @@ def blocked_previous_max(
     order_col: str,
     value_col: str,
     block_size: int = 100_000,
+    block_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prev_max``: the largest ``value_col`` of all rows before each row.
 
@@ -62,15 +79,25 @@ def blocked_previous_max(
     key would put a hot partition into one task, so the order is cut into
     blocks of ``block_size``: a small per-block maximum is carried across
     blocks, and the running maximum is only taken within a block.
+    ``block_source`` may give the rows for the per-block maxima when that is
+    cheaper than ``df`` (for instance the log before de-duplication, whose
+    repeated rows cannot change a maximum).
     """
     from pyspark.sql import Window
 
-    blocked = df.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_size)))
-    per_block = blocked.groupBy(*keys, "_block").agg(F.max(value_col).alias("_block_max"))
+    def block_of(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_size)))
+
+    blocked = block_of(df)
+    per_block = block_of(block_source if block_source is not None else df).groupBy(
+        *keys, "_block"
+    ).agg(F.max(value_col).alias("_block_max"))
     carry_w = Window.partitionBy(*keys).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    carry = per_block.select(*keys, "_block", F.max("_block_max").over(carry_w).alias("_carry"))
+    carry = bounded_broadcast(
+        per_block.select(*keys, "_block", F.max("_block_max").over(carry_w).alias("_carry"))
+    )
     inner_w = Window.partitionBy(*keys, "_block").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -79,3 +106,38 @@ def blocked_previous_max(
         .withColumn("prev_max", F.greatest(F.max(value_col).over(inner_w), F.col("_carry")))
         .drop("_block", "_carry")
     )
+
+
+def blocked_next(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    block_size: int = 100_000,
+    block_source: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``next_value``: the next larger ``order_col`` within ``keys`` (null for the last).
+
+    Like ``blocked_previous_max``, the order is cut into blocks: the next
+    value inside a block comes from a window over the block, and the last row
+    of a block takes the first value of the next non-empty block from a small
+    per-block table, which ``block_source`` may supply more cheaply.
+    """
+    from pyspark.sql import Window
+
+    def block_of(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_size)))
+
+    blocked = block_of(df)
+    per_block = block_of(block_source if block_source is not None else df).groupBy(
+        *keys, "_block"
+    ).agg(F.min(order_col).alias("_first"))
+    following = Window.partitionBy(*keys).orderBy("_block")
+    carry = bounded_broadcast(
+        per_block.select(*keys, "_block", F.lead("_first").over(following).alias("_carry"))
+    )
+    inner = Window.partitionBy(*keys, "_block").orderBy(order_col)
+    return (
+        blocked.join(carry, [*keys, "_block"], "left")
+        .withColumn("next_value", F.coalesce(F.lead(order_col).over(inner), F.col("_carry")))
+        .drop("_block", "_carry")
+    )

@@ -12,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftlog.operators.messages import MESSAGE_ID, PARTITION, distinct_messages, partition_bounds
+from driftlog.operators.messages import (
+    MESSAGE_ID,
+    PARTITION,
+    bounded_broadcast,
+    distinct_messages,
+    partition_bounds,
+)
 from driftlog.operators.log_stats import latest_snapshots
 
 COMMITTED = "committed"
@@ -95,14 +101,17 @@ def count_in_ranges(log: DataFrame, ranges: DataFrame, keys: list[str]) -> DataF
     """Distinct messages inside each range ``[from_offset, until_offset)``, grouped by ``keys``.
 
     The ranges are per partition, so the join is an equi-join on the partition
-    with a range condition; the ranges side is small and AQE broadcasts it
-    once its size is known.  Message identities are de-duplicated first on a
-    hash of the full identity.
+    with a range condition; the ranges side (consumers times partitions) is
+    broadcast when its counted size is within bound.  Message identities are
+    de-duplicated first on a hash of the full identity.
     """
     ids = distinct_messages(log, [])
-    r = ranges.select(*keys, *[c for c in PARTITION if c not in keys], "from_offset", "until_offset")
+    r = bounded_broadcast(
+        ranges.select(*keys, *[c for c in PARTITION if c not in keys], "from_offset", "until_offset")
+        .withColumnsRenamed({"topic": "_t", "part_id": "_p"})
+    )
     joined = ids.join(
-        r.withColumnsRenamed({"topic": "_t", "part_id": "_p"}),
+        r,
         (F.col("topic") == F.col("_t"))
         & (F.col("part_id") == F.col("_p"))
         & (F.col("msg_offset") >= F.col("from_offset"))

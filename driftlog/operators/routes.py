@@ -258,21 +258,21 @@ def heavy_hitter_keys(log: DataFrame, support: float = 0.01, error: float = 0.00
 def route_sample(log: DataFrame, k: int, seed: int = 17) -> DataFrame:
     """A uniform sample of up to ``k`` messages per route.
 
-    Every message gets a random score; a route keeps its ``k`` smallest.  To
-    keep a hot route out of a single task, each task first keeps only its own
-    ``k`` smallest per route (a partial top-k), then the candidates, at most
-    ``k`` per route per task, are ranked per route.
+    Every message gets a pseudo-random score from a seeded hash of its
+    identity, so repeated deliveries share a score and need no separate
+    de-duplication shuffle.  A route keeps the messages with its ``k``
+    smallest scores (ties broken by identity); Spark applies that limit per
+    task before the shuffle, so at most ``k`` rows per route and task move,
+    even for a hot route.
     """
-    rows = distinct_messages(
-        routable(log).where(F.col("payload").isNotNull()), [*ROUTE, "payload"]
-    ).withColumns({"_score": F.rand(seed), "_task": F.spark_partition_id()})
-    local = Window.partitionBy(*ROUTE, "_task").orderBy("_score")
-    candidates = rows.withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= k)
-    final = Window.partitionBy(*ROUTE).orderBy("_score", *PARTITION, "msg_offset")
+    score = F.xxhash64("topic", "part_id", "msg_offset", F.lit(seed))
+    ranked = routable(log).where(F.col("payload").isNotNull()).withColumn("_score", score)
+    order = Window.partitionBy(*ROUTE).orderBy("_score", *PARTITION, "msg_offset")
     return (
-        candidates.withColumn("_r", F.row_number().over(final))
+        ranked.withColumn("_r", F.dense_rank().over(order))
         .where(F.col("_r") <= k)
         .select(*ROUTE, *PARTITION, "msg_offset", "payload")
+        .dropDuplicates(["topic", "part_id", "msg_offset"])
     )
 
 
