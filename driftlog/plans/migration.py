@@ -24,14 +24,21 @@ def migrate_documents(
     """Append each legacy consumer's latest valid document per topic as committed ledger rows.
 
     Documents with a null consumer or invalid content are skipped; invalid
-    ones are written with a reason to ``rejects_root``.  A document already
+    ones are written with a reason to ``rejects_root``, partitioned by the
+    run's stamp (a rerun with the same stamp replaces its own partition).  A document already
     imported for its consumer and topic is not imported again.  Each
     consumer's imports get that consumer's next ``commit_seq``.  Returns the
     rows appended.
     """
-    classify_docs(docs).where(~F.col("valid")).select(
-        "doc_id", "consumer", "topic", "fmt", "doc", "reason"
-    ).write.mode("overwrite").parquet(rejects_root)
+    stamp = utc_stamp(run_time)
+    (
+        classify_docs(docs).where(~F.col("valid"))
+        .select("doc_id", "consumer", "topic", "fmt", "doc", "reason", F.lit(stamp).alias("batch_ts"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_ts")
+        .parquet(rejects_root)
+    )
 
     ledger = read_ledger(spark, ledger_path)
     done = ledger.where(F.col("note").startswith(IMPORT_NOTE)).select(

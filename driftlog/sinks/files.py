@@ -110,9 +110,9 @@ def write_routed_avro(rows: DataFrame, root: str, partition_cols: list[str]) ->
 
 
 def write_pair_text(rows: DataFrame, path: str) -> None:
-    """Write ``(key,value)`` lines to one fixed destination; a null key prints as ``null``."""
+    """Write ``(key,value)`` lines to one new destination; a null key prints as ``null``."""
     line = F.format_string("(%s,%s)", F.col("msg_key"), F.col("payload"))
-    rows.select(line.alias("line")).write.mode("overwrite").option("lineSep", "\n").text(path)
+    rows.select(line.alias("line")).write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def write_value_text(spark: SparkSession, rows: DataFrame, path: str) -> None:

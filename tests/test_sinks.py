@@ -95,3 +95,21 @@ def test_compaction_keeps_line_sequence(spark):
     out = numbered_lines(spark, f"{work}/big", ["source_system", "table_name"], schema).orderBy("line_no").collect()
     assert [r.line for r in out] == source
     assert len({r.line_no for r in out}) == 20
+
+
+def test_bounded_landing_caps_lines_per_file_and_keeps_order(spark):
+    p = paths()
+    data = [("t", part, o, "hot_route", f"{part}:{o}") for part in (0, 1) for o in range(23)]
+    data += [("t", 0, 100, "cold_route", "c")]
+    clustered = ingest.prepare_landing(log(spark, data), 1, "202503011200")
+    ingest.land_batch(clustered, p, max_records_per_file=5)
+    lines = landed.read_landed_text(spark, p.landing_root).withColumn("_f", F.col("_metadata.file_path"))
+    per_file = {}
+    for r in lines.collect():
+        per_file.setdefault((r.source_system, r._f), []).append(r.payload)
+    assert all(len(v) <= 5 for v in per_file.values())
+    assert sum(len(v) for k, v in per_file.items() if k[0] == "hot") == 46
+    assert len([k for k in per_file if k[0] == "hot"]) >= 10
+    for values in per_file.values():
+        offsets = [(int(v.split(":")[0]), int(v.split(":")[1])) for v in values if ":" in v]
+        assert offsets == sorted(offsets)
