@@ -24,7 +24,7 @@ from driftlog.plans import ingest
 from driftlog.plans.ingest import IngestPaths, PositionPastEnd, copy_ledger, read_ledger
 from driftlog.sinks import files
 from driftlog.sources import landed, tables
-from driftlog.workspace import fresh_dir
+from driftlog.workspace import fresh_dir, path_exists
 
 UTC = dt.timezone.utc
 RUN_TIME = dt.datetime(2025, 3, 29, 0, 0, tzinfo=UTC)
@@ -44,6 +44,10 @@ BACKFILL_WINDOW = (dt.datetime(2025, 3, 10, tzinfo=UTC), dt.datetime(2025, 3, 12
 INGEST_COLUMNS = [
     "source_system", "table_name", "topic", "part_id", "msg_offset", "payload", "batch_ts", "batch_id",
 ]
+INGEST_SCHEMA = (
+    "source_system string, table_name string, topic string, part_id int, msg_offset bigint, "
+    "payload string, batch_ts string, batch_id bigint"
+)
 
 
 class FailedBeforeCommit(RuntimeError):
@@ -63,19 +67,37 @@ def workspace(spark: SparkSession, base_dir: str, name: str) -> IngestPaths:
 
 
 def landed_rows(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
-    """Landed messages under ``root``: manifest identities with their payloads from the log."""
+    """Landed messages under ``root``: manifest identities with their payloads from the log.
+
+    ``log`` should already be narrowed to what the batches read (their ranges
+    or window), so only those messages are joined.
+    """
     manifest = landed.read_manifest(spark, root)
     payloads = distinct_messages(log, ["payload"])
     return manifest.join(payloads, MESSAGE_ID).select(*INGEST_COLUMNS)
 
 
+def batch_ranges(spark: SparkSession, ledger_path: str, consumer: str, batch_id: int) -> DataFrame:
+    """The ranges a committed batch of ``consumer`` covers, from the ledger."""
+    return (
+        read_ledger(spark, ledger_path)
+        .where((F.col("consumer") == consumer) & (F.col("commit_seq") == batch_id)
+               & (F.col("state") == COMMITTED))
+        .select(*PARTITION, "from_offset", "until_offset")
+        .distinct()
+    )
+
+
 def incremental_ingest(spark: SparkSession, base_dir: str, consumer: str = LANDING_CONSUMER,
                        run_time: dt.datetime = RUN_TIME) -> DataFrame:
     """Land everything new for ``consumer`` and return the landed messages."""
     paths = workspace(spark, base_dir, "incremental_ingest")
     log = tables.messages(spark, base_dir)
-    ingest.run_ingest(spark, log, paths, consumer, run_time)
-    return landed_rows(spark, log, paths.landing_root)
+    run = ingest.run_ingest(spark, log, paths, consumer, run_time)
+    if not run.landed:
+        return spark.createDataFrame([], INGEST_SCHEMA)
+    read = select_ranges(log, batch_ranges(spark, paths.ledger_path, consumer, run.batch_id))
+    return landed_rows(spark, read, paths.landing_root)
 
 
 def ingest_rejects(spark: SparkSession, base_dir: str, consumer: str = REJECTS_CONSUMER,
@@ -149,8 +171,11 @@ def capped_catchup_ingest(spark: SparkSession, base_dir: str, consumer: str = LA
         .agg(F.count_distinct("commit_seq").alias("n_runs"), F.max("until_offset").alias("final_position"))
     )
     landed_ids = landed.read_manifest(spark, paths.landing_root).select(*MESSAGE_ID)
-    rejected_ids = spark.read.parquet(paths.rejects_root).select(*MESSAGE_ID) if _has_rejects(spark, paths) \
+    rejected_ids = (
+        spark.read.parquet(paths.rejects_root).select(*MESSAGE_ID)
+        if path_exists(spark, paths.rejects_root)
         else landed_ids.limit(0)
+    )
     counts = landed_ids.unionByName(rejected_ids).distinct().groupBy(*PARTITION).agg(
         F.count("*").alias("n_messages")
     )
@@ -159,12 +184,6 @@ def capped_catchup_ingest(spark: SparkSession, base_dir: str, consumer: str = LA
     )
 
 
-def _has_rejects(spark: SparkSession, paths: IngestPaths) -> bool:
-    from driftlog.workspace import path_exists
-
-    return path_exists(spark, paths.rejects_root)
-
-
 def skip_to_latest(spark: SparkSession, base_dir: str, consumer: str = LANDING_CONSUMER,
                    topic: str = SKIP_TOPIC, run_time: dt.datetime = RUN_TIME) -> DataFrame:
     """Move ``consumer``'s position on ``topic`` to the log end; returns the appended rows."""
@@ -380,7 +399,7 @@ def route_backfill(spark: SparkSession, base_dir: str, route: tuple[str, str] =
     batch_id = (tables.offset_ledger(spark, base_dir).agg(F.max("commit_seq")).first()[0] or 0) + 1
     picked = picked.drop("source_system", "table_name")
     ingest.land_batch(ingest.prepare_landing(picked, batch_id, ingest.utc_stamp(run_time)), paths)
-    return landed_rows(spark, log, paths.landing_root).select(*MESSAGE_ID, "payload")
+    return landed_rows(spark, picked, paths.landing_root).select(*MESSAGE_ID, "payload")
 
 
 def subscribed_multi_ingest(spark: SparkSession, base_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
