@@ -190,10 +190,10 @@ def select_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
     per-topic lower bound and join the exact ranges, broadcast while their
     number is within bounds and by shuffle beyond.
     """
-    n = ranges.count()
-    if n <= MAX_LITERAL_RANGES:
+    few = ranges.limit(MAX_LITERAL_RANGES + 1).collect()
+    if len(few) <= MAX_LITERAL_RANGES:
         exact = None
-        for r in ranges.collect():
+        for r in few:
             cond = (
                 (F.col("topic") == r.topic)
                 & (F.col("part_id") == r.part_id)
@@ -209,8 +209,7 @@ def select_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
     bounds = ranges.select(
         F.col("topic").alias("_t"), F.col("part_id").alias("_p"), "from_offset", "until_offset"
     )
-    if n <= MAX_BROADCAST_RANGES:
-        bounds = F.broadcast(bounds)
+    bounds = bounded_broadcast(bounds, MAX_BROADCAST_RANGES)
     return log.where(coarse).join(
         bounds,
         (F.col("topic") == F.col("_t"))

@@ -90,17 +90,30 @@ def copy_ledger(spark: SparkSession, source: DataFrame, ledger_path: str) -> Non
     source.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(ledger_path)
 
 
-def open_plan(ledger: DataFrame, consumer: str) -> DataFrame | None:
+def consumer_state(ledger: DataFrame, consumer: str):
+    """Last committed run, newest planned run and largest run number of a consumer, in one pass."""
+    return (
+        ledger.where(F.col("consumer") == consumer)
+        .agg(
+            F.max(F.when(F.col("state") == COMMITTED, F.col("commit_seq"))).alias("done"),
+            F.max(F.when(F.col("state") == PLANNED, F.col("commit_seq"))).alias("planned"),
+            F.max("commit_seq").alias("last"),
+        )
+        .first()
+    )
+
+
+def open_plan(ledger: DataFrame, consumer: str, state=None) -> DataFrame | None:
     """Planned rows of the consumer's newest run if that run has no committed row yet."""
-    mine = ledger.where(F.col("consumer") == consumer)
-    last = mine.agg(
-        F.max(F.when(F.col("state") == COMMITTED, F.col("commit_seq"))).alias("done"),
-        F.max(F.when(F.col("state") == PLANNED, F.col("commit_seq"))).alias("planned"),
-    ).first()
+    last = state if state is not None else consumer_state(ledger, consumer)
     if last.planned is None or last.planned <= (last.done or 0):
         return None
     return (
-        mine.where((F.col("state") == PLANNED) & (F.col("commit_seq") == last.planned))
+        ledger.where(
+            (F.col("consumer") == consumer)
+            & (F.col("state") == PLANNED)
+            & (F.col("commit_seq") == last.planned)
+        )
         .select("topic", "part_id", "from_offset", "until_offset", "commit_seq", "batch_ts")
         .distinct()
     )
@@ -129,11 +142,17 @@ def plan_ranges(
     )
 
 
-def _check_positions(ranges: DataFrame, consumer: str) -> None:
-    ahead = ranges.where(F.col("saved") > F.col("end_offset")).limit(5).collect()
-    if ahead:
+def _check_positions(ranges: DataFrame, consumer: str) -> int:
+    """Raise when a saved position lies past its partition's end; else return the partitions with work."""
+    counts = ranges.agg(
+        F.count_if(F.col("saved") > F.col("end_offset")).alias("ahead"),
+        F.count_if(F.col("from_offset") < F.col("until_offset")).alias("todo"),
+    ).first()
+    if counts.ahead:
+        ahead = ranges.where(F.col("saved") > F.col("end_offset")).limit(5).collect()
         detail = ", ".join(f"{r.topic}/{r.part_id}: {r.saved} > {r.end_offset}" for r in ahead)
         raise PositionPastEnd(f"saved positions of {consumer!r} lie past the log end: {detail}")
+    return counts.todo
 
 
 def _next_seq(ledger: DataFrame, consumer: str) -> int:
@@ -216,22 +235,22 @@ def run_ingest(
     log = in_topics(log, topics)
     ledger = read_ledger(spark, paths.ledger_path)
 
-    reopened = open_plan(ledger, consumer)
+    state = consumer_state(ledger, consumer)
+    reopened = open_plan(ledger, consumer, state)
     if reopened is not None:
         stamp = reopened.agg(F.min("batch_ts"), F.min("commit_seq")).first()
         batch_ts, batch_id = stamp[0], stamp[1]
         reused = True
     else:
         reused = False
-        batch_id = _next_seq(ledger, consumer)
+        batch_id = (state.last or 0) + 1
         batch_ts = utc_stamp(run_time)
         # The plan is one row per partition; it is kept so the log's bounds are computed once.
         plan = plan_ranges(ledger, log, consumer, cap).persist()
         try:
-            _check_positions(plan, consumer)
-            todo = plan.where(F.col("from_offset") < F.col("until_offset"))
-            if not todo.take(1):
+            if not _check_positions(plan, consumer):
                 return IngestRun(consumer, None, None, False, False)
+            todo = plan.where(F.col("from_offset") < F.col("until_offset"))
             append_ledger(_ledger_rows(todo, consumer, batch_id, batch_ts, PLANNED, run_time), paths.ledger_path)
         finally:
             plan.unpersist()
