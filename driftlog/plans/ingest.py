@@ -27,13 +27,19 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from driftlog.functions.routing import with_route
 from driftlog.operators.messages import PARTITION, in_topics, partition_bounds
-from driftlog.operators.positions import COMMITTED, PLANNED, saved_positions, select_ranges
+from driftlog.operators.positions import (
+    COMMITTED,
+    MAX_LITERAL_RANGES,
+    PLANNED,
+    saved_positions,
+    select_ranges,
+)
 from driftlog.sinks.files import (
     DEFAULT_SLICE_OFFSETS,
     cluster_for_landing,
@@ -119,18 +125,60 @@ def open_plan(ledger: DataFrame, consumer: str, state=None) -> DataFrame | None:
     )
 
 
+def _new_data_filter(saved_rows: list) -> Column | None:
+    """Literal filter for the rows that can move a partition's end past its saved position.
+
+    A partition saved at ``s`` only needs offsets from ``s - 1`` on: if offset
+    ``s - 1`` or later exists, the largest of them is the partition's largest;
+    if none exists, the partition ends before ``s``.  Partitions without a
+    saved position are read whole, because their first offset is needed.
+    Returns None (read everything) when there are too many positions for a
+    literal filter.
+    """
+    if not saved_rows or len(saved_rows) > MAX_LITERAL_RANGES:
+        return None
+    by_topic: dict[str, list] = {}
+    for r in saved_rows:
+        by_topic.setdefault(r.topic, []).append(r)
+    keep = ~F.col("topic").isin(list(by_topic))
+    for topic, rows in by_topic.items():
+        in_topic = F.col("topic") == topic
+        keep = keep | (in_topic & ~F.col("part_id").isin([r.part_id for r in rows]))
+        for r in rows:
+            keep = keep | (in_topic & (F.col("part_id") == r.part_id) & (F.col("msg_offset") >= r.saved - 1))
+    return keep
+
+
 def plan_ranges(
     ledger: DataFrame,
     log: DataFrame,
     consumer: str,
     cap: int | None = None,
 ) -> DataFrame:
-    """Per log partition: saved position, end, and the capped range to take next."""
-    bounds = partition_bounds(log)
+    """Per log partition: saved position, end, and the capped range to take next.
+
+    The log's bounds are computed only from rows that can matter (see
+    ``_new_data_filter``), which Parquet turns into skipped row groups when the
+    log is stored in offset order.  A saved partition with no such rows either
+    has no messages at all (it is then left out) or ends before its saved
+    position (it is then reported with its real end, so the run fails).
+    """
     saved = (
         saved_positions(ledger.where(F.col("consumer") == consumer))
         .select(*PARTITION, F.col("resume_offset").alias("saved"))
     )
+    saved_rows = saved.limit(MAX_LITERAL_RANGES + 1).collect()
+    keep = _new_data_filter(saved_rows)
+    bounds = partition_bounds(log if keep is None else log.where(keep))
+    if keep is not None:
+        seen = {(r.topic, r.part_id) for r in bounds.select(*PARTITION).collect()}
+        missing = [r for r in saved_rows if (r.topic, r.part_id) not in seen]
+        if missing:
+            older = None
+            for r in missing:
+                cond = (F.col("topic") == r.topic) & (F.col("part_id") == r.part_id)
+                older = cond if older is None else older | cond
+            bounds = bounds.unionByName(partition_bounds(log.where(older)))
     start = F.coalesce("saved", "first_offset")
     until = F.col("end_offset") if cap is None else F.least(F.col("end_offset"), start + F.lit(cap))
     return bounds.join(saved, PARTITION, "left").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,3 +142,27 @@ def test_routed_write_shuffles_once(spark):
     plan = clustered._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_saved_positions_on_other_logs_are_ignored_and_bounds_scan_is_pushed(spark):
+    p = paths()
+    other = log(spark, _rows(3, topic="other"))
+    ingest.run_ingest(spark, other, p, "c", T0)
+    df = log(spark, _rows(4) + _rows(2, start=10))
+    run = ingest.run_ingest(spark, df, p, "c", T0 + dt.timedelta(minutes=1))
+    assert run.landed
+    assert [i for i in _landed_ids(spark, p) if i[0] == "t"] == [("t", 0, o) for o in (0, 1, 2, 3, 10, 11)]
+    stored = tempfile.mkdtemp(prefix="driftlog-log-") + "/messages.parquet"
+    df.write.parquet(stored)
+    ledger = ingest.read_ledger(spark, p.ledger_path)
+    plan = ingest.plan_ranges(ledger, spark.read.parquet(stored), "c")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        scan = plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    log_scans = [line for line in scan.splitlines() if "PushedFilters" in line and "messages.parquet" in line]
+    assert any("GreaterThanOrEqual(msg_offset,11)" in line for line in log_scans)
+    ahead = log(spark, _rows(1, topic="other"))
+    with pytest.raises(ingest.PositionPastEnd):
+        ingest.run_ingest(spark, ahead, p, "c", T0 + dt.timedelta(minutes=2))
