@@ -58,3 +58,12 @@ def test_bare_destination_removes_quotes_without_escaping(spark):
     df = spark.createDataFrame([("core", "../shared")], "s string, t string")
     path = df.select(bare_destination("/lake/landing", F.col("s"), F.col("t"), "202503290000")).first()[0]
     assert path == "/lake/landing/core/../shared/202503290000"
+
+
+def test_recommended_settings_are_plain_strings():
+    from driftlog.session import recommended_conf
+
+    conf = recommended_conf(shuffle_partitions=64)
+    assert conf["spark.sql.shuffle.partitions"] == "64"
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert all(isinstance(v, str) for v in conf.values())
