@@ -171,6 +171,8 @@ def plan_ranges(
     keep = _new_data_filter(saved_rows)
     bounds = partition_bounds(log if keep is None else log.where(keep))
     if keep is not None:
+        # One row per partition: kept so the bounds are computed once for the check and the plan.
+        bounds = bounds.cache()
         seen = {(r.topic, r.part_id) for r in bounds.select(*PARTITION).collect()}
         missing = [r for r in saved_rows if (r.topic, r.part_id) not in seen]
         if missing:
