@@ -166,3 +166,20 @@ def test_saved_positions_on_other_logs_are_ignored_and_bounds_scan_is_pushed(spa
     ahead = log(spark, _rows(1, topic="other"))
     with pytest.raises(ingest.PositionPastEnd):
         ingest.run_ingest(spark, ahead, p, "c", T0 + dt.timedelta(minutes=2))
+
+
+def test_reports_run_without_python_udfs(spark, sf001):
+    import inspect
+
+    from driftlog.plans import reports
+
+    for name, fn in inspect.getmembers(reports, inspect.isfunction):
+        if fn.__module__ != reports.__name__ or name.startswith("_"):
+            continue
+        params = list(inspect.signature(fn).parameters.values())
+        if [p.name for p in params[:2]] != ["spark", "base_dir"]:
+            continue
+        if any(p.default is inspect.Parameter.empty for p in params[2:]):
+            continue
+        plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
