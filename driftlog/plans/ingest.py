@@ -132,20 +132,25 @@ def _new_data_filter(saved_rows: list) -> Column | None:
     ``s - 1`` or later exists, the largest of them is the partition's largest;
     if none exists, the partition ends before ``s``.  Partitions without a
     saved position are read whole, because their first offset is needed.
-    Returns None (read everything) when there are too many positions for a
-    literal filter.
+    With many positions the bound is taken per topic (its smallest saved
+    position), which reads more but still skips what lies below it.
+    Returns None (read everything) when there is no saved position.
     """
-    if not saved_rows or len(saved_rows) > MAX_LITERAL_RANGES:
+    if not saved_rows:
         return None
     by_topic: dict[str, list] = {}
     for r in saved_rows:
         by_topic.setdefault(r.topic, []).append(r)
+    exact = len(saved_rows) <= MAX_LITERAL_RANGES
     keep = ~F.col("topic").isin(list(by_topic))
     for topic, rows in by_topic.items():
         in_topic = F.col("topic") == topic
         keep = keep | (in_topic & ~F.col("part_id").isin([r.part_id for r in rows]))
-        for r in rows:
-            keep = keep | (in_topic & (F.col("part_id") == r.part_id) & (F.col("msg_offset") >= r.saved - 1))
+        if exact:
+            for r in rows:
+                keep = keep | (in_topic & (F.col("part_id") == r.part_id) & (F.col("msg_offset") >= r.saved - 1))
+        else:
+            keep = keep | (in_topic & (F.col("msg_offset") >= min(r.saved for r in rows) - 1))
     return keep
 
 
@@ -167,7 +172,8 @@ def plan_ranges(
         saved_positions(ledger.where(F.col("consumer") == consumer))
         .select(*PARTITION, F.col("resume_offset").alias("saved"))
     )
-    saved_rows = saved.limit(MAX_LITERAL_RANGES + 1).collect()
+    # One row per partition the consumer has saved, a bounded set.
+    saved_rows = saved.collect()
     keep = _new_data_filter(saved_rows)
     bounds = partition_bounds(log if keep is None else log.where(keep))
     if keep is not None:
@@ -175,7 +181,11 @@ def plan_ranges(
         bounds = bounds.cache()
         seen = {(r.topic, r.part_id) for r in bounds.select(*PARTITION).collect()}
         missing = [r for r in saved_rows if (r.topic, r.part_id) not in seen]
-        if missing:
+        if len(missing) > MAX_LITERAL_RANGES:
+            # Too many for a literal filter: pick their rows with a semi join instead.
+            gone = saved.select(*PARTITION).join(bounds.select(*PARTITION), PARTITION, "left_anti")
+            bounds = bounds.unionByName(partition_bounds(log.join(gone, PARTITION, "left_semi")))
+        elif missing:
             older = None
             for r in missing:
                 cond = (F.col("topic") == r.topic) & (F.col("part_id") == r.part_id)

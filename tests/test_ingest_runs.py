@@ -155,9 +155,10 @@ def test_saved_positions_on_other_logs_are_ignored_and_bounds_scan_is_pushed(spa
     stored = tempfile.mkdtemp(prefix="driftlog-log-") + "/messages.parquet"
     df.write.parquet(stored)
     ledger = ingest.read_ledger(spark, p.ledger_path)
-    plan = ingest.plan_ranges(ledger, spark.read.parquet(stored), "c")
+    # Planning caches the bounds, so their scan text is fixed when the plan is made.
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     try:
+        plan = ingest.plan_ranges(ledger, spark.read.parquet(stored), "c")
         scan = plan._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
@@ -183,3 +184,26 @@ def test_reports_run_without_python_udfs(spark, sf001):
             continue
         plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+def test_plan_with_more_saved_partitions_than_literal_ranges_matches_brute_force(spark):
+    p = paths()
+    n = ingest.MAX_LITERAL_RANGES + 44
+    first = [row for part in range(n) for row in _rows(3, part=part)]
+    ingest.run_ingest(spark, log(spark, first), p, "c", T0)
+    grown = [row for part in range(n) for row in _rows(3 + part % 4, part=part)]
+    unsaved = _rows(3, part=n, start=5)
+    ledger = ingest.read_ledger(spark, p.ledger_path)
+    plan = ingest.plan_ranges(ledger, log(spark, grown + unsaved), "c")
+    got = sorted((r.part_id, r.saved, r.end_offset, r.from_offset, r.until_offset) for r in plan.collect())
+    want = [(part, 3, 3 + part % 4, 3, 3 + part % 4) for part in range(n)] + [(n, None, 8, 5, 8)]
+    assert got == want
+
+
+def test_many_partitions_ending_before_their_saved_positions_fail_the_run(spark):
+    p = paths()
+    n = ingest.MAX_LITERAL_RANGES + 10
+    ingest.run_ingest(spark, log(spark, [row for part in range(n) for row in _rows(5, part=part)]), p, "c", T0)
+    shrunk = [row for part in range(n) for row in _rows(2, part=part)]
+    with pytest.raises(ingest.PositionPastEnd):
+        ingest.run_ingest(spark, log(spark, shrunk), p, "c", T0 + dt.timedelta(minutes=1))
