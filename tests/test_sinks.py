@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import hashlib
+import os
 import tempfile
 
 import pytest
@@ -97,6 +98,27 @@ def test_compaction_keeps_line_sequence(spark):
     assert len({r.line_no for r in out}) == 20
 
 
+def test_line_numbers_of_a_file_read_in_many_splits_match_the_file(spark):
+    work = tempfile.mkdtemp(prefix="driftlog-split-")
+    folder = f"{work}/root/source_system=s/table_name=t"
+    os.makedirs(folder)
+    source = [("" if i % 17 == 0 else f"line {i} " + "é" * (i % 5)) for i in range(3000)]
+    for name, lines in (("part-00000.txt", source), ("part-00001.txt", source[:7])):
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    schema = "line string, source_system string, table_name string"
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        out = numbered_lines(spark, f"{work}/root", ["source_system", "table_name"], schema)
+        got = sorted((r.line_no, r.line) for r in out.collect())
+        splits = out.rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert splits > 1
+    want = sorted(list(enumerate(source, 1)) + list(enumerate(source[:7], 1)))
+    assert got == want
+
+
 def test_bounded_landing_caps_lines_per_file_and_keeps_order(spark):
     p = paths()
     data = [("t", part, o, "hot_route", f"{part}:{o}") for part in (0, 1) for o in range(23)]
