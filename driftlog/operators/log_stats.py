@@ -113,27 +113,25 @@ def duplicate_deliveries(log: DataFrame) -> DataFrame:
 def partition_skew(log: DataFrame) -> DataFrame:
     """How unevenly messages spread over each topic's partitions, with each top key."""
     per_key = distinct_messages(log, ["msg_key"]).groupBy(*PARTITION, "msg_key").count()
-    pick = Window.partitionBy(*PARTITION).orderBy(
-        F.col("count").desc(), F.col("msg_key").asc_nulls_last()
-    )
-    per_part = per_key.groupBy(*PARTITION).agg(F.sum("count").alias("n_messages"))
-    top = (
-        per_key.withColumn("_r", F.row_number().over(pick))
-        .where("_r = 1")
-        .select(*PARTITION, F.col("msg_key").alias("top_key"), F.col("count").alias("_top_n"))
+    # The smallest (-count, key is null, key) is the most frequent key, ties to the
+    # smallest non-null key; an aggregate, so a partition with many keys is not sorted.
+    first = F.min(F.struct(
+        F.negative("count").alias("neg_n"), F.col("msg_key").isNull().alias("no_key"), F.col("msg_key").alias("key")
+    ))
+    per_part = per_key.groupBy(*PARTITION).agg(
+        F.sum("count").alias("n_messages"), first.alias("_top")
     )
     topic_w = Window.partitionBy("topic")
     topic_total = F.sum("n_messages").over(topic_w)
     topic_parts = F.count("*").over(topic_w)
     return (
-        per_part.join(top, PARTITION)
-        .select(
+        per_part.select(
             *PARTITION,
             "n_messages",
             (F.col("n_messages") / topic_total).alias("share"),
             (F.col("n_messages") / (topic_total / topic_parts)).alias("ratio_to_mean"),
-            "top_key",
-            (F.col("_top_n") / F.col("n_messages")).alias("top_key_share"),
+            F.col("_top.key").alias("top_key"),
+            (F.negative("_top.neg_n") / F.col("n_messages")).alias("top_key_share"),
         )
     )
 
