@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from driftlog.functions.routing import bare_destination, key_problem, route_columns, with_route
 from driftlog.functions.text import char_length, minute_stamp, utf8_bytes
-from driftlog.operators.messages import PARTITION, distinct_messages
+from driftlog.operators.messages import PARTITION, bounded_broadcast, distinct_messages
 
 ROUTE = ["source_system", "table_name"]
 
@@ -189,13 +189,15 @@ def key_merges(log: DataFrame) -> DataFrame:
         .groupBy(*ROUTE, "msg_key")
         .agg(F.count("*").alias("n_messages"))
     )
-    w = Window.partitionBy(*ROUTE)
-    return (
-        per_key.withColumn("route_messages", F.sum("n_messages").over(w))
-        .withColumn("_keys", F.count("*").over(w))
+    # Route totals are one row per route, joined back so a route with very many raw keys
+    # is not gathered into one task as a window over the route would.
+    totals = (
+        per_key.groupBy(*ROUTE)
+        .agg(F.sum("n_messages").alias("route_messages"), F.count("*").alias("_keys"))
         .where("_keys > 1")
         .drop("_keys")
     )
+    return per_key.join(bounded_broadcast(totals), ROUTE).select(*per_key.columns, "route_messages")
 
 
 def destination_paths(log: DataFrame, root: str, stamp: str) -> DataFrame:

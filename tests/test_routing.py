@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from driftlog.functions.routing import bare_destination, key_problem, reject_reason, route_columns
+from tests.helpers import log
 
 CASES = [
     ("crm_users", "crm", "users", None),
@@ -67,3 +68,24 @@ def test_recommended_settings_are_plain_strings():
     assert conf["spark.sql.shuffle.partitions"] == "64"
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert all(isinstance(v, str) for v in conf.values())
+
+
+def test_key_merges_over_many_raw_keys_match_brute_force(spark):
+    from collections import Counter
+
+    from driftlog.operators.routes import key_merges
+
+    keys = [f"crm_users_{i % 40}" for i in range(200)] + ["'crm_users'"] * 3 + ["shop_orders"] * 5 + [None, "solo"]
+    rows = [("t", i % 3, i, k, f"v{i}") for i, k in enumerate(keys)]
+    rows.append(rows[0])
+    got = sorted(tuple(r) for r in key_merges(log(spark, rows)).collect())
+    per_key = Counter(k for k in keys if k is not None and k != "solo")
+    route = {k: tuple(k.replace("'", "").split("_")[:2]) for k in per_key}
+    totals = Counter()
+    for k, n in per_key.items():
+        totals[route[k]] += n
+    n_keys = Counter(route.values())
+    want = sorted(
+        (*route[k], k, n, totals[route[k]]) for k, n in per_key.items() if n_keys[route[k]] > 1
+    )
+    assert got == want
