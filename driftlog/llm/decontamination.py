@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlog.llm.arrow_text import LOWER, ByteHasher, blocks, mix, signed, whole_text, words
+from driftlog.llm.bitmaps import bitmap, may_hold
 
 #: Words that are units after a number.
 UNITS = (
@@ -30,8 +31,6 @@ UNITS = (
     "s sec min h hr hrs seconds minutes hours days weeks months years "
     "percent dollars cents euros usd eur w kw v a hz khz mhz ghz k c f degrees mph kmh"
 ).split()
-#: Bits of the bitmap, as a power of two (8 MB).
-BITMAP_BITS = 26
 
 _NUMBER, _NAME, _UNIT = 1, 2, 3
 _DIGIT = np.zeros(256, dtype=bool)
@@ -79,12 +78,11 @@ def template(hasher: ByteHasher, offsets: np.ndarray, data: np.ndarray) -> tuple
     return np.where(kind == 0, own, kind.astype(np.uint64)), own, kind, first
 
 
-def _windows(width: int, bitmap=None) -> Callable:
+def _windows(width: int, wanted=None) -> Callable:
     """Windows of each text: hash, first word's number, and what its placeholders held."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher(LOWER)
-        bits = None if bitmap is None else np.frombuffer(bitmap.value, np.uint8)
         for rows, offsets, data in blocks(batches):
             shape, own, kind, first = template(hasher, offsets, data)
             n = max(0, len(shape) - width + 1)
@@ -95,9 +93,8 @@ def _windows(width: int, bitmap=None) -> Callable:
             hashed = mix(hashed)
             doc = np.repeat(np.arange(rows.num_rows), np.diff(first))[:n]
             keep = (np.arange(n) + width <= first[doc + 1]) & (2 * plain >= width)
-            if bits is not None:
-                slot = hashed >> np.uint64(64 - BITMAP_BITS)
-                keep &= bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1
+            if wanted is not None:
+                keep &= may_hold(wanted.value, hashed)
             at = np.flatnonzero(keep)
             if not len(at):
                 continue
@@ -110,16 +107,6 @@ def _windows(width: int, bitmap=None) -> Callable:
     return run
 
 
-def _bitmap(windows: DataFrame) -> bytes:
-    """One bit for each possible start of a window hash."""
-    slot = F.shiftrightunsigned("window", 64 - BITMAP_BITS)
-    parts = windows.select(slot.alias("slot")).groupBy((F.col("slot") / 32768).cast("int").alias("part")).agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits"))
-    out = bytearray(1 << (BITMAP_BITS - 3))
-    for part in parts.toLocalIterator():
-        out[part.part * 4096 : (part.part + 1) * 4096] = part.bits
-    return bytes(out)
-
-
 def benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
 ) -> DataFrame:
@@ -132,8 +119,8 @@ def benchmark_leaks(
     """
     kind = "doc_id long, window long, at long, slots array<long>"
     items = whole_text(benchmark, item_col, item_text_col).where("doc_id is not null").mapInArrow(_windows(matching.width), kind).withColumnsRenamed({"doc_id": "item_id", "at": "item_at", "slots": "item_slots"}).distinct()
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(items))
-    ours = whole_text(docs, id_col, text_col).where("doc_id is not null").mapInArrow(_windows(matching.width, bitmap), kind)
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap(items, "window"))
+    ours = whole_text(docs, id_col, text_col).where("doc_id is not null").mapInArrow(_windows(matching.width, wanted), kind)
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("own"))
     copies = (
         ours.join(items, "window")

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftlog.llm.arrow_text import LOWER, ByteHasher, blocks, lists, mix, signed, whole_text, words
+from driftlog.llm.bitmaps import BITS, bitmap, may_hold
 from driftlog.llm.components import connected_components
 
 #: Sets below this size use each shingle as a partition.
@@ -175,12 +176,18 @@ def _signed_sets(like: Likeness) -> Callable:
     return run
 
 
-def _full_sets(like: Likeness) -> Callable:
-    """The whole set of each document."""
+def _id_hashes(ids: pa.Array) -> np.ndarray:
+    """The last bits of each id, as the keys of a bitmap."""
+    return ids.to_numpy().view(np.uint64) << np.uint64(64 - BITS)
+
+
+def _full_sets(like: Likeness, wanted) -> Callable:
+    """The whole set of each document that may be wanted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher(LOWER)
-        for rows, offsets, data in blocks(batches):
+        some = (b.filter(pa.array(may_hold(wanted.value, _id_hashes(b.column("doc_id"))))) for b in batches)
+        for rows, offsets, data in blocks(some):
             flat, at = shingle_sets(hasher, offsets, data, like.width)
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), lists(signed(flat), at, pa.int64())], ["doc_id", "shingles"])
 
@@ -217,16 +224,19 @@ def _candidates(text: DataFrame, classes: DataFrame, like: Likeness) -> DataFram
     rows = text.mapInArrow(_signed_sets(like), "doc_id long, signatures array<long>").select("doc_id", F.explode("signatures").alias("signature"))
     same = Window.partitionBy("signature")
     several = rows.withColumn("n", F.count("*").over(same)).where("n > 1").select("signature", "doc_id")
-    members = several.join(classes.select("doc_id", "class_id"), "doc_id").select("signature", F.col("class_id").alias("doc_id")).distinct()
+
     level = F.col("signature").bitwiseAND(F.lit((1 << LEVEL_BITS) - 1))
-    counted = members.withColumns({"n": F.count("*").over(same), "level": level}).where("n > 1")
-    sizes = classes.where("doc_id = class_id").select("doc_id", "n_shingles", F.explode(F.arrays_zip("levels", "counts")).alias("x")).select("doc_id", "n_shingles", "x.levels", "x.counts").withColumnRenamed("levels", "level")
     rest = 100 - like.percent
     missed = F.when(F.col("level") == 0, F.expr(f"n_shingles * {rest} div 100")).otherwise(F.expr(f"n_shingles * {rest} div {like.percent}"))
-    own = Window.partitionBy("doc_id", "level")
+    all_of_level = F.element_at("counts", F.array_position("levels", F.col("level")).cast("int"))
+    sized = several.join(classes, "doc_id").withColumn("level", level).select("signature", "doc_id", "class_id", "level", (missed + 1 - all_of_level).alias("spare"))
+    alive = sized.withColumn("shared", F.count("*").over(Window.partitionBy("doc_id", "level"))).where("shared + spare > 0")
+
+    members = alive.select("signature", "class_id", "level", "spare").distinct()
+    counted = members.withColumn("n", F.count("*").over(same)).where("n > 1")
+    own = Window.partitionBy("class_id", "level")
     ranked = counted.withColumns({"shared": F.count("*").over(own), "turn": F.row_number().over(own.orderBy("n", "signature"))})
-    rare = ranked.join(sizes, ["doc_id", "level"]).where(F.col("turn") <= missed + 1 - (F.col("counts") - F.col("shared")))
-    return rare.select("signature", "doc_id")
+    return ranked.where("turn <= shared + spare").select("signature", F.col("class_id").alias("doc_id"))
 
 
 def _across(groups: DataFrame, components: DataFrame) -> DataFrame:
@@ -259,7 +269,9 @@ def jaccard_components(docs: DataFrame, like: Likeness = Likeness(), id_col: str
     groups = groups.withColumn("hub", F.min("doc_id").over(Window.partitionBy("signature"))).checkpoint()
     first = groups.where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
     involved = first.select(F.col("a").alias("doc_id")).union(first.select("b")).distinct()
-    sets = text.join(involved, "doc_id", "left_semi").mapInArrow(_full_sets(like), "doc_id long, shingles array<long>").checkpoint()
+    hashed = involved.select(F.shiftleft("doc_id", 64 - BITS).alias("hash"))
+    wanted = text.sparkSession.sparkContext.broadcast(bitmap(hashed, "hash"))
+    sets = text.where("doc_id is not null").mapInArrow(_full_sets(like, wanted), "doc_id long, shingles array<long>").checkpoint()
     links = _linked(first, sets, like).checkpoint()
     components = connected_components(links)
     more = _linked(_across(groups, components), sets, like).checkpoint()
