@@ -15,7 +15,7 @@ partitions than they fill, so they share a signature; no link is lost:
   shingle as a partition of its own.
 
 Candidates are compared by their full sets.  In a group of sets that share a
-signature, all are first compared with its smallest member; after the components
+signature, all are first compared with the member that has least of its own; after the components
 are known, only members outside the group's largest component are compared with
 the rest, so a large group of near copies costs a few comparisons for each member.
 """
@@ -220,7 +220,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
 
 
 def _candidates(text: DataFrame, classes: DataFrame, like: Likeness) -> DataFrame:
-    """Groups (signature, doc_id) of sets that may have a partner, with rare signatures only."""
+    """Groups (signature, doc_id) of sets that may have a partner, with rare signatures only.
+
+    ``common`` is larger the fewer signatures of a set are its own.
+    """
     rows = text.mapInArrow(_signed_sets(like), "doc_id long, signatures array<long>").select("doc_id", F.explode("signatures").alias("signature"))
     same = Window.partitionBy("signature")
     several = rows.withColumn("n", F.count("*").over(same)).where("n > 1").select("signature", "doc_id")
@@ -232,11 +235,11 @@ def _candidates(text: DataFrame, classes: DataFrame, like: Likeness) -> DataFram
     sized = several.join(classes, "doc_id").withColumn("level", level).select("signature", "doc_id", "class_id", "level", (missed + 1 - all_of_level).alias("spare"))
     alive = sized.withColumn("shared", F.count("*").over(Window.partitionBy("doc_id", "level"))).where("shared + spare > 0")
 
-    members = alive.select("signature", "class_id", "level", "spare").distinct()
+    members = alive.select("signature", "class_id", "level", "spare").repartition("signature").distinct()
     counted = members.withColumn("n", F.count("*").over(same)).where("n > 1")
     own = Window.partitionBy("class_id", "level")
     ranked = counted.withColumns({"shared": F.count("*").over(own), "turn": F.row_number().over(own.orderBy("n", "signature"))})
-    return ranked.where("turn <= shared + spare").select("signature", F.col("class_id").alias("doc_id"))
+    return ranked.where("turn <= shared + spare").select("signature", F.col("class_id").alias("doc_id"), (F.col("shared") + F.col("spare")).alias("common"))
 
 
 def _across(groups: DataFrame, components: DataFrame) -> DataFrame:
@@ -266,8 +269,9 @@ def jaccard_components(docs: DataFrame, like: Likeness = Likeness(), id_col: str
     smallest = measured.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("class_id"))
     classes = measured.where("n_shingles > 0").join(smallest, digest).select("doc_id", "class_id", "n_shingles", "levels", "counts").checkpoint()
     groups = _candidates(text.where("doc_id is not null"), classes, like)
-    groups = groups.withColumn("hub", F.min("doc_id").over(Window.partitionBy("signature"))).checkpoint()
-    first = groups.where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    central = F.max_by("doc_id", F.struct("common", -F.col("doc_id"))).over(Window.partitionBy("signature"))
+    groups = groups.select("signature", "doc_id", central.alias("hub")).checkpoint()
+    first = groups.where("doc_id <> hub").select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
     involved = first.select(F.col("a").alias("doc_id")).union(first.select("b")).distinct()
     hashed = involved.select(F.shiftleft("doc_id", 64 - BITS).alias("hash"))
     wanted = text.sparkSession.sparkContext.broadcast(bitmap(hashed, "hash"))
