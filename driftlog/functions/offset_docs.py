@@ -11,7 +11,8 @@ Two formats exist:
   must be exactly ``P:O`` with no blanks; a repeated partition keeps its last
   offset.  A null document is valid and holds nothing; an empty one is not.
 
-Parsing is done with regular expressions and exact integer casts so that
+The patterns never go back over an entry (``*+``), so documents of any length
+are checked in one pass.  Parsing is done with regular expressions and exact integer casts so that
 whole tables of documents are checked and exploded on the executors.
 """
 
@@ -23,11 +24,11 @@ from pyspark.sql import functions as F
 _JSON_INT_KEY = r'"[+-]?[0-9]+"'
 _JSON_INT_VALUE = r"-?(?:0|[1-9][0-9]*)"
 _JSON_ENTRY = rf"\s*{_JSON_INT_KEY}\s*:\s*{_JSON_INT_VALUE}\s*"
-JSON_DOC_PATTERN = rf"^\s*\{{(?:{_JSON_ENTRY}(?:,{_JSON_ENTRY})*|\s*)\}}\s*$"
+JSON_DOC_PATTERN = rf"^\s*\{{(?:{_JSON_ENTRY}(?:,{_JSON_ENTRY})*+|\s*)\}}\s*\z"
 JSON_PAIR_PATTERN = r'"([+-]?[0-9]+)"\s*:\s*(-?[0-9]+)'
 
 _TEXT_PAIR = r"[+-]?[0-9]+:[+-]?[0-9]+"
-TEXT_DOC_PATTERN = rf"^{_TEXT_PAIR}(?:,{_TEXT_PAIR})*$"
+TEXT_DOC_PATTERN = rf"^{_TEXT_PAIR}(?:,{_TEXT_PAIR})*+\z"
 
 
 def _pairs_valid(pairs: Column) -> Column:
@@ -56,7 +57,7 @@ def json_positions(doc: Column) -> tuple[Column, Column]:
 
 def text_positions(doc: Column) -> tuple[Column, Column]:
     """(valid, positions) of a text document; positions is an array of (part_id, offset_value, pos)."""
-    trimmed = F.regexp_replace(doc, ",+$", "")
+    trimmed = F.regexp_replace(doc, r",+\z", "")
     pieces = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, ","))
     pairs = F.transform(
         pieces,

@@ -30,6 +30,12 @@ def has_non_ascii(text: Column) -> Column:
     return text.rlike("[^\\x00-\\x7F]")
 
 
+def utc_time(ts: Column) -> Column:
+    """The UTC wall clock of an instant, as a timestamp without zone, in any session time zone."""
+    seconds = F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
 def minute_stamp(ts: Column) -> Column:
-    """The ``yyyyMMddHHmm`` stamp of a timestamp in the session time zone."""
-    return F.date_format(ts, "yyyyMMddHHmm")
+    """The ``yyyyMMddHHmm`` stamp of an instant in UTC."""
+    return F.translate(F.substring(utc_time(ts).cast("string"), 1, 16), "-: ", "")

@@ -12,7 +12,6 @@ from driftlog.operators.messages import (
     PARTITION,
     blocked_next,
     blocked_previous_max,
-    bounded_broadcast,
     distinct_messages,
     partition_bounds,
 )
@@ -179,7 +178,7 @@ def empty_partitions(log: DataFrame, meta: DataFrame) -> DataFrame:
 def rate_limited_batches(log: DataFrame, cap: int) -> DataFrame:
     """Cut each partition into batches of at most ``cap`` offsets from its first offset."""
     distinct = distinct_messages(log, [])
-    starts = bounded_broadcast(partition_bounds(log).select(*PARTITION, "first_offset"))
+    starts = partition_bounds(log).select(*PARTITION, "first_offset")
     return (
         distinct.join(starts, PARTITION)
         .withColumn(

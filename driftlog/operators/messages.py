@@ -21,31 +21,15 @@ def distinct_messages(log: DataFrame, columns: Sequence[str | Column] | None = N
 
     Narrow derived columns (lengths, flags, routes) should be computed before
     calling this, so the de-duplicating shuffle carries as little as possible.
-    The shuffle is hashed on the full identity, which spreads even a hot
-    partition evenly over tasks.
+    Copies are identical in every column, so dropping equal rows is enough; it
+    needs no sort and spreads even a hot partition evenly over tasks.
     """
     if columns is not None:
         extra = [c for c in columns if not (isinstance(c, str) and c in MESSAGE_ID)]
-        log = log.select(*MESSAGE_ID, *extra)
+        return log.select(*MESSAGE_ID, *extra).distinct()
     return log.dropDuplicates(MESSAGE_ID)
 
 
-# Largest small side (per partition, per block or per range) that is broadcast to a join.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``small`` for a join when it has at most ``max_rows`` rows, else leave it to a shuffle join.
-
-    The table is cached and counted first, so the decision rests on its real
-    size and the join reuses the computed rows.
-    """
-    cached = small.cache()
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    return cached
-
-
 def in_topics(log: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     """Keep messages of the given topics (names compared exactly); None keeps all."""
     if topics is None:
@@ -95,9 +79,7 @@ def blocked_previous_max(
     carry_w = Window.partitionBy(*keys).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    carry = bounded_broadcast(
-        per_block.select(*keys, "_block", F.max("_block_max").over(carry_w).alias("_carry"))
-    )
+    carry = per_block.select(*keys, "_block", F.max("_block_max").over(carry_w).alias("_carry"))
     inner_w = Window.partitionBy(*keys, "_block").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -132,9 +114,7 @@ def blocked_next(
         *keys, "_block"
     ).agg(F.min(order_col).alias("_first"))
     following = Window.partitionBy(*keys).orderBy("_block")
-    carry = bounded_broadcast(
-        per_block.select(*keys, "_block", F.lead("_first").over(following).alias("_carry"))
-    )
+    carry = per_block.select(*keys, "_block", F.lead("_first").over(following).alias("_carry"))
     inner = Window.partitionBy(*keys, "_block").orderBy(order_col)
     return (
         blocked.join(carry, [*keys, "_block"], "left")

@@ -20,12 +20,13 @@ POSITION_COLUMNS = ["doc_id", "consumer", "topic", "part_id", "offset_value"]
 
 def _last_per_partition(pairs: Column) -> Column:
     """Keep, per partition, only its last entry (the last duplicate wins)."""
-    return F.filter(
-        pairs,
-        lambda p: ~F.exists(
-            pairs, lambda q: (q["part_id"] == p["part_id"]) & (q["pos"] > p["pos"])
-        ),
+    by_place = F.array_sort(
+        F.transform(pairs, lambda p: F.struct(p["part_id"].alias("part_id"), p["pos"].alias("pos"), p["offset_value"].alias("offset_value")))
     )
+    following = F.slice(F.transform(by_place, lambda p: p["part_id"]), 2, F.greatest(F.size(pairs), F.lit(1)))
+    beside = F.arrays_zip(by_place.alias("own"), following.alias("next"))
+    last = F.filter(beside, lambda x: x["next"].isNull() | (x["next"] != x["own"]["part_id"]))
+    return F.transform(last, lambda x: x["own"])
 
 
 def classify_docs(docs: DataFrame) -> DataFrame:

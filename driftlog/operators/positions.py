@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from driftlog.operators.messages import (
     MESSAGE_ID,
     PARTITION,
-    bounded_broadcast,
     distinct_messages,
     partition_bounds,
 )
@@ -25,13 +24,6 @@ COMMITTED = "committed"
 PLANNED = "planned"
 CONSUMER_PARTITION = ["consumer", "topic", "part_id"]
 
-# Upper bound on distinct consumers expanded against the partition list.
-MAX_CONSUMERS = 100_000
-# Largest range set turned into a literal filter that reaches the Parquet scan.
-MAX_LITERAL_RANGES = 256
-# Largest range table that is broadcast to the scan; beyond it the scan joins by shuffle.
-MAX_BROADCAST_RANGES = 1_000_000
-
 
 def committed(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("state") == COMMITTED)
@@ -59,22 +51,8 @@ def replay_starts(ledger: DataFrame) -> DataFrame:
 
 
 def consumer_partitions(ledger: DataFrame, partitions: DataFrame) -> DataFrame:
-    """Every consumer of the ledger paired with every given partition.
-
-    The consumer list is a small configuration fact, so it is expanded as a
-    literal array on each partition row instead of a join without keys.
-    """
-    names = [
-        r[0]
-        for r in ledger.select("consumer").distinct().limit(MAX_CONSUMERS + 1).collect()
-    ]
-    if len(names) > MAX_CONSUMERS:
-        raise ValueError(f"more than {MAX_CONSUMERS} consumers in the ledger")
-    if not names:
-        return partitions.select(F.lit(None).cast("string").alias("consumer"), "*").limit(0)
-    return partitions.select(
-        F.explode(F.array(*[F.lit(n) for n in sorted(names)])).alias("consumer"), "*"
-    )
+    """Every consumer of the ledger paired with every given partition, which is what a lag report lists."""
+    return ledger.select("consumer").distinct().join(partitions)
 
 
 def consumer_ranges(ledger: DataFrame, log: DataFrame) -> DataFrame:
@@ -97,33 +75,31 @@ def consumer_ranges(ledger: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def count_in_ranges(log: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct messages inside each range ``[from_offset, until_offset)``, grouped by ``keys``.
+def count_from(log: DataFrame, starts: DataFrame) -> DataFrame:
+    """Distinct messages at or after each consumer's ``from_offset`` in its partition.
 
-    The ranges are per partition, so the join is an equi-join on the partition
-    with a range condition; the ranges side (consumers times partitions) is
-    broadcast when its counted size is within bound.  Message identities are
-    de-duplicated first on a hash of the full identity.
+    The start offsets of all consumers cut a partition into intervals.  Every
+    message is counted once, in its interval, however many consumers there are;
+    a consumer's count is the sum of the intervals from its start on.
     """
-    ids = distinct_messages(log, [])
-    r = bounded_broadcast(
-        ranges.select(*keys, *[c for c in PARTITION if c not in keys], "from_offset", "until_offset")
-        .withColumnsRenamed({"topic": "_t", "part_id": "_p"})
+    cuts = starts.groupBy(*PARTITION).agg(F.collect_set("from_offset").alias("cuts"))
+    cut = F.array_max(F.filter("cuts", lambda c: c <= F.col("msg_offset")))
+    intervals = (
+        distinct_messages(log, []).join(cuts, PARTITION).groupBy(*PARTITION, cut.alias("cut")).agg(F.count("*").alias("n"))
     )
-    joined = ids.join(
-        r,
-        (F.col("topic") == F.col("_t"))
-        & (F.col("part_id") == F.col("_p"))
-        & (F.col("msg_offset") >= F.col("from_offset"))
-        & (F.col("msg_offset") < F.col("until_offset")),
+    return (
+        starts.select(*CONSUMER_PARTITION, "from_offset")
+        .join(intervals, PARTITION)
+        .where(F.col("cut") >= F.col("from_offset"))
+        .groupBy(*CONSUMER_PARTITION)
+        .agg(F.sum("n").alias("n_messages"))
     )
-    return joined.groupBy(*keys).agg(F.count("*").alias("n_messages"))
 
 
 def pending_ranges(ledger: DataFrame, log: DataFrame) -> DataFrame:
     """Ranges each consumer still has to ingest, with their real message counts."""
     ranges = consumer_ranges(ledger, log).where(F.col("from_offset") < F.col("until_offset"))
-    counts = count_in_ranges(log, ranges, CONSUMER_PARTITION)
+    counts = count_from(log, ranges)
     return ranges.join(counts, CONSUMER_PARTITION, "left").select(
         *CONSUMER_PARTITION,
         "from_offset",
@@ -136,7 +112,7 @@ def consumer_lag(ledger: DataFrame, log: DataFrame) -> DataFrame:
     """How far each consumer is behind the log per topic, in offsets and messages."""
     ranges = consumer_ranges(ledger, log)
     behind = ranges.where(F.col("from_offset") < F.col("until_offset"))
-    counts = count_in_ranges(log, behind, CONSUMER_PARTITION)
+    counts = count_from(log, behind)
     return (
         ranges.join(counts, CONSUMER_PARTITION, "left")
         .groupBy("consumer", "topic")
@@ -184,33 +160,18 @@ def position_bounds_check(ledger: DataFrame, log: DataFrame) -> DataFrame:
 def select_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """Rows of the log inside the given ranges (repeated deliveries kept).
 
-    The range table has at most one row per partition.  Small range sets
-    become a literal filter, which Catalyst pushes into the Parquet scan so
-    row groups outside the ranges are skipped.  Larger sets push a coarse
-    per-topic lower bound and join the exact ranges, broadcast while their
-    number is within bounds and by shuffle beyond.
+    The range table has at most one row per partition.  The lowest and highest
+    offset per topic are pushed into the scan as literals, so row groups outside
+    them are skipped; the exact ranges are joined.
     """
-    few = ranges.limit(MAX_LITERAL_RANGES + 1).collect()
-    if len(few) <= MAX_LITERAL_RANGES:
-        exact = None
-        for r in few:
-            cond = (
-                (F.col("topic") == r.topic)
-                & (F.col("part_id") == r.part_id)
-                & (F.col("msg_offset") >= r.from_offset)
-                & (F.col("msg_offset") < r.until_offset)
-            )
-            exact = cond if exact is None else exact | cond
-        return log.where(exact if exact is not None else F.lit(False))
-    coarse = None
-    for r in ranges.groupBy("topic").agg(F.min("from_offset").alias("low")).collect():
-        cond = (F.col("topic") == r.topic) & (F.col("msg_offset") >= r.low)
-        coarse = cond if coarse is None else coarse | cond
+    outer = ranges.groupBy("topic").agg(F.min("from_offset").alias("low"), F.max("until_offset").alias("high")).collect()
+    pushed = F.lit(False)
+    for r in outer:
+        pushed = pushed | ((F.col("topic") == r.topic) & (F.col("msg_offset") >= r.low) & (F.col("msg_offset") < r.high))
     bounds = ranges.select(
         F.col("topic").alias("_t"), F.col("part_id").alias("_p"), "from_offset", "until_offset"
     )
-    bounds = bounded_broadcast(bounds, MAX_BROADCAST_RANGES)
-    return log.where(coarse).join(
+    return log.where(pushed).join(
         bounds,
         (F.col("topic") == F.col("_t"))
         & (F.col("part_id") == F.col("_p"))

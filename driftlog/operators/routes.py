@@ -7,14 +7,13 @@ never carries whole payloads unless the report returns them.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftlog.functions.routing import bare_destination, key_problem, route_columns, with_route
-from driftlog.functions.text import char_length, minute_stamp, utf8_bytes
-from driftlog.operators.messages import PARTITION, bounded_broadcast, distinct_messages
+from driftlog.functions.text import char_length, minute_stamp, utf8_bytes, utc_time
+from driftlog.operators.messages import PARTITION, distinct_messages
 
 ROUTE = ["source_system", "table_name"]
 
@@ -78,7 +77,7 @@ def route_daily_volume(log: DataFrame) -> DataFrame:
         routable(log),
         [
             *ROUTE,
-            F.to_date("msg_ts").alias("day"),
+            utc_time(F.col("msg_ts")).cast("date").alias("day"),
             F.coalesce(utf8_bytes(F.col("payload")), F.lit(0)).alias("_bytes"),
             F.col("payload").isNull().alias("_null"),
         ],
@@ -197,7 +196,7 @@ def key_merges(log: DataFrame) -> DataFrame:
         .where("_keys > 1")
         .drop("_keys")
     )
-    return per_key.join(bounded_broadcast(totals), ROUTE).select(*per_key.columns, "route_messages")
+    return per_key.join(totals, ROUTE).select(*per_key.columns, "route_messages")
 
 
 def destination_paths(log: DataFrame, root: str, stamp: str) -> DataFrame:
@@ -209,21 +208,21 @@ def destination_paths(log: DataFrame, root: str, stamp: str) -> DataFrame:
         .withColumn("path", bare_destination(root, F.col("source_system"), F.col("table_name"), stamp))
         .groupBy("path")
         .agg(
-            F.min("source_system").alias("source_system"),
-            F.min("table_name").alias("table_name"),
+            F.min(F.struct(*ROUTE)).alias("_route"),
             F.sum("_n").alias("n_messages"),
         )
+        .select("path", "_route.source_system", "_route.table_name", "n_messages")
     )
 
 
 def approx_distinct_payloads(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact message count and HyperLogLog++ estimate of distinct payloads per route."""
     rows = distinct_messages(
-        routable(log).where(F.col("payload").isNotNull()), [*ROUTE, "payload"]
+        routable(log).where(F.col("payload").isNotNull()), [*ROUTE, F.xxhash64("payload").alias("_payload")]
     )
     return rows.groupBy(*ROUTE).agg(
         F.count("*").alias("n_messages"),
-        F.approx_count_distinct("payload", rsd).alias("distinct_payloads"),
+        F.approx_count_distinct("_payload", rsd).alias("distinct_payloads"),
     )
 
 
@@ -276,7 +275,3 @@ def route_sample(log: DataFrame, k: int, seed: int = 17) -> DataFrame:
         .select(*ROUTE, *PARTITION, "msg_offset", "payload")
         .dropDuplicates(["topic", "part_id", "msg_offset"])
     )
-
-
-def suggested_files(n_messages: int, rows_per_file: int) -> int:
-    return math.ceil(n_messages / rows_per_file)

@@ -58,8 +58,16 @@ def broker_ingest_plan(spark: SparkSession, base_dir: str, consumer: str = BROKE
 
 def broker_ingest(spark: SparkSession, bootstrap: str, meta: DataFrame, paths: ingest.IngestPaths,
                   consumer: str, run_time: dt.datetime | None = None, cap: int | None = None) -> ingest.IngestRun:
-    """Fetch the planned ranges from the broker and land them like the table-based ingest."""
-    plan = broker_plan(ingest.read_ledger(spark, paths.ledger_path), meta, consumer, cap)
+    """Fetch the planned ranges from the broker and land them like the table-based ingest.
+
+    An unfinished plan is fetched and landed first, as it was made.
+    """
+    ledger = ingest.read_ledger(spark, paths.ledger_path)
+    unfinished = ingest.open_plan(ledger, consumer)
+    if unfinished is not None:
+        ranges = [(r.topic, r.part_id, r.from_offset, r.until_offset) for r in unfinished.collect()]
+        return ingest.run_ingest(spark, kafka.read_ranges(spark, bootstrap, ranges), paths, consumer, run_time)
+    plan = broker_plan(ledger, meta, consumer, cap)
     if plan.where(F.col("status") == "ahead").take(1):
         raise ingest.PositionPastEnd(f"saved positions of {consumer!r} lie past the broker's end")
     todo = [

@@ -29,13 +29,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from driftlog.functions.routing import with_route
 from driftlog.operators.messages import PARTITION, in_topics, partition_bounds
 from driftlog.operators.positions import (
     COMMITTED,
-    MAX_LITERAL_RANGES,
     PLANNED,
     saved_positions,
     select_ranges,
@@ -50,6 +48,7 @@ from driftlog.sinks.files import (
 from driftlog.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA
 from driftlog.workspace import path_exists
 
+BOUNDS_SCHEMA = "topic string, part_id int, first_offset bigint, end_offset bigint"
 
 
 class PositionPastEnd(RuntimeError):
@@ -131,9 +130,8 @@ def _new_data_filter(saved_rows: list) -> Column | None:
     A partition saved at ``s`` only needs offsets from ``s - 1`` on: if offset
     ``s - 1`` or later exists, the largest of them is the partition's largest;
     if none exists, the partition ends before ``s``.  Partitions without a
-    saved position are read whole, because their first offset is needed.
-    With many positions the bound is taken per topic (its smallest saved
-    position), which reads more but still skips what lies below it.
+    saved position are read whole, because their first offset is needed.  The
+    bound is taken per topic (its smallest saved position).
     Returns None (read everything) when there is no saved position.
     """
     if not saved_rows:
@@ -141,19 +139,20 @@ def _new_data_filter(saved_rows: list) -> Column | None:
     by_topic: dict[str, list] = {}
     for r in saved_rows:
         by_topic.setdefault(r.topic, []).append(r)
-    exact = len(saved_rows) <= MAX_LITERAL_RANGES
     keep = ~F.col("topic").isin(list(by_topic))
     for topic, rows in by_topic.items():
         in_topic = F.col("topic") == topic
         keep = keep | (in_topic & ~F.col("part_id").isin([r.part_id for r in rows]))
-        if exact:
-            for r in rows:
-                keep = keep | (in_topic & (F.col("part_id") == r.part_id) & (F.col("msg_offset") >= r.saved - 1))
-        else:
-            keep = keep | (in_topic & (F.col("msg_offset") >= min(r.saved for r in rows) - 1))
+        keep = keep | (in_topic & (F.col("msg_offset") >= min(r.saved for r in rows) - 1))
     return keep
 
 
+def rows_past_saved(log: DataFrame, saved_rows: list) -> DataFrame:
+    """The rows of the log that planning has to read, given the saved positions."""
+    keep = _new_data_filter(saved_rows)
+    return log if keep is None else log.where(keep)
+
+
 def plan_ranges(
     ledger: DataFrame,
     log: DataFrame,
@@ -172,25 +171,15 @@ def plan_ranges(
         saved_positions(ledger.where(F.col("consumer") == consumer))
         .select(*PARTITION, F.col("resume_offset").alias("saved"))
     )
-    # One row per partition the consumer has saved, a bounded set.
+    # Positions and bounds have one row per partition.  The bounds are taken once and
+    # become the plan, so files that arrive meanwhile are left to the next run.
     saved_rows = saved.collect()
-    keep = _new_data_filter(saved_rows)
-    bounds = partition_bounds(log if keep is None else log.where(keep))
-    if keep is not None:
-        # One row per partition: kept so the bounds are computed once for the check and the plan.
-        bounds = bounds.cache()
-        seen = {(r.topic, r.part_id) for r in bounds.select(*PARTITION).collect()}
-        missing = [r for r in saved_rows if (r.topic, r.part_id) not in seen]
-        if len(missing) > MAX_LITERAL_RANGES:
-            # Too many for a literal filter: pick their rows with a semi join instead.
-            gone = saved.select(*PARTITION).join(bounds.select(*PARTITION), PARTITION, "left_anti")
-            bounds = bounds.unionByName(partition_bounds(log.join(gone, PARTITION, "left_semi")))
-        elif missing:
-            older = None
-            for r in missing:
-                cond = (F.col("topic") == r.topic) & (F.col("part_id") == r.part_id)
-                older = cond if older is None else older | cond
-            bounds = bounds.unionByName(partition_bounds(log.where(older)))
+    found = partition_bounds(rows_past_saved(log, saved_rows)).collect()
+    seen = {(r.topic, r.part_id) for r in found}
+    if any((r.topic, r.part_id) not in seen for r in saved_rows):
+        ended = saved.select(*PARTITION).join(log.sparkSession.createDataFrame(found, BOUNDS_SCHEMA), PARTITION, "left_anti")
+        found += partition_bounds(log.join(ended, PARTITION, "left_semi")).collect()
+    bounds = log.sparkSession.createDataFrame(found, BOUNDS_SCHEMA)
     start = F.coalesce("saved", "first_offset")
     until = F.col("end_offset") if cap is None else F.least(F.col("end_offset"), start + F.lit(cap))
     return bounds.join(saved, PARTITION, "left").select(
@@ -262,20 +251,20 @@ def prepare_landing(rows: DataFrame, batch_id: int, batch_ts: str, keep_suffix:
 
 
 def land_batch(clustered: DataFrame, paths: IngestPaths, max_records_per_file: int | None = None) -> None:
-    """Write the landed text, its manifest and the rejects of one clustered batch."""
-    clustered = clustered.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = clustered.where(F.col("reason").isNull())
-        write_routed_text(good, paths.landing_root, max_records_per_file)
-        write_manifest(good, paths.landing_root)
-        write_rejects(
-            clustered.where(F.col("reason").isNotNull()).select(
-                "topic", "part_id", "msg_offset", "msg_key", "reason", "batch_ts", "batch_id"
-            ),
-            paths.rejects_root,
-        )
-    finally:
-        clustered.unpersist()
+    """Write the landed text, its manifest and the rejects of one clustered batch.
+
+    Payloads are moved and written once and not kept: the manifest and the
+    rejects come from scans of their own, without payloads.
+    """
+    good = clustered.where(F.col("reason").isNull())
+    write_routed_text(good, paths.landing_root, max_records_per_file)
+    write_manifest(good, paths.landing_root)
+    write_rejects(
+        clustered.where(F.col("reason").isNotNull()).select(
+            "topic", "part_id", "msg_offset", "msg_key", "reason", "batch_ts", "batch_id"
+        ),
+        paths.rejects_root,
+    )
 
 
 def run_ingest(
@@ -290,9 +279,12 @@ def run_ingest(
     before_commit: Callable[[IngestRun], None] | None = None,
     slice_offsets: int = DEFAULT_SLICE_OFFSETS,
 ) -> IngestRun:
-    """Run one ingest of ``log`` for ``consumer``; see the module docstring."""
+    """Run one ingest of ``log`` for ``consumer``; see the module docstring.
+
+    ``topics`` and ``cap`` shape a new plan.  A repeated plan is landed as it was
+    made, whatever this run's topics and cap are, because all of it is committed.
+    """
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
-    log = in_topics(log, topics)
     ledger = read_ledger(spark, paths.ledger_path)
 
     state = consumer_state(ledger, consumer)
@@ -305,15 +297,11 @@ def run_ingest(
         reused = False
         batch_id = (state.last or 0) + 1
         batch_ts = utc_stamp(run_time)
-        # The plan is one row per partition; it is kept so the log's bounds are computed once.
-        plan = plan_ranges(ledger, log, consumer, cap).persist()
-        try:
-            if not _check_positions(plan, consumer):
-                return IngestRun(consumer, None, None, False, False)
-            todo = plan.where(F.col("from_offset") < F.col("until_offset"))
-            append_ledger(_ledger_rows(todo, consumer, batch_id, batch_ts, PLANNED, run_time), paths.ledger_path)
-        finally:
-            plan.unpersist()
+        plan = plan_ranges(ledger, in_topics(log, topics), consumer, cap)
+        if not _check_positions(plan, consumer):
+            return IngestRun(consumer, None, None, False, False)
+        todo = plan.where(F.col("from_offset") < F.col("until_offset"))
+        append_ledger(_ledger_rows(todo, consumer, batch_id, batch_ts, PLANNED, run_time), paths.ledger_path)
 
     ranges = _planned_ranges(spark, paths.ledger_path, consumer, batch_id)
     rows = select_ranges(log, ranges)

@@ -24,7 +24,7 @@ from driftlog.plans import ingest
 from driftlog.plans.ingest import IngestPaths, PositionPastEnd, copy_ledger, read_ledger
 from driftlog.sinks import files
 from driftlog.sources import landed, tables
-from driftlog.workspace import fresh_dir, path_exists
+from driftlog.workspace import fresh_dir, path_exists, read_written
 
 UTC = dt.timezone.utc
 RUN_TIME = dt.datetime(2025, 3, 29, 0, 0, tzinfo=UTC)
@@ -121,7 +121,7 @@ def ingest_rejects(spark: SparkSession, base_dir: str, consumer: str = REJECTS_C
         ),
         f"{work}/rejects",
     )
-    return spark.read.parquet(f"{work}/rejects").select(
+    return read_written(spark, f"{work}/rejects", files.REJECTS_SCHEMA).select(
         "topic", "part_id", "msg_offset", "msg_key", "reason"
     )
 
@@ -171,11 +171,7 @@ def capped_catchup_ingest(spark: SparkSession, base_dir: str, consumer: str = LA
         .agg(F.count_distinct("commit_seq").alias("n_runs"), F.max("until_offset").alias("final_position"))
     )
     landed_ids = landed.read_manifest(spark, paths.landing_root).select(*MESSAGE_ID)
-    rejected_ids = (
-        spark.read.parquet(paths.rejects_root).select(*MESSAGE_ID)
-        if path_exists(spark, paths.rejects_root)
-        else landed_ids.limit(0)
-    )
+    rejected_ids = read_written(spark, paths.rejects_root, files.REJECTS_SCHEMA).select(*MESSAGE_ID)
     counts = landed_ids.unionByName(rejected_ids).distinct().groupBy(*PARTITION).agg(
         F.count("*").alias("n_messages")
     )

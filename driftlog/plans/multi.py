@@ -12,7 +12,7 @@ from driftlog.operators.subscriptions import topic_entries
 from driftlog.plans import ingest
 from driftlog.plans.ingest import IngestPaths, PositionPastEnd, copy_ledger
 from driftlog.sources import landed
-from driftlog.workspace import path_exists
+from driftlog.workspace import read_written
 
 REPORT_SCHEMA = "consumer string, topic string, known boolean, n_landed bigint, n_rejected bigint"
 
@@ -71,9 +71,7 @@ def ingest_all_subscribed(
 
 
 def _count_by_topic(spark: SparkSession, path: str, name: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], f"topic string, {name} bigint")
     return (
-        spark.read.parquet(path).select(*MESSAGE_ID).distinct()
+        read_written(spark, path, "topic string, part_id int, msg_offset bigint").distinct()
         .groupBy("topic").agg(F.count("*").alias(name))
     )

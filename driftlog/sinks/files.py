@@ -87,6 +87,12 @@ def manifest_path(root: str) -> str:
     return f"{root.rstrip('/')}/_manifest"
 
 
+#: Columns of the rejects as read back.
+REJECTS_SCHEMA = (
+    "topic string, part_id int, msg_offset bigint, msg_key string, reason string, batch_ts string, batch_id bigint"
+)
+
+
 def write_rejects(rows: DataFrame, root: str) -> None:
     """Write rejected messages with their reason as Parquet partitioned by batch."""
     (

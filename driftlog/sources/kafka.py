@@ -47,7 +47,7 @@ def read_ranges(spark: SparkSession, bootstrap: str, ranges: list[tuple[str, int
         .option("assign", json.dumps(_assignments(ranges)))
         .option("startingOffsets", offsets_json((t, p, f) for t, p, f, _ in ranges))
         .option("endingOffsets", offsets_json((t, p, u) for t, p, _, u in ranges))
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", "true")
     )
     for k, v in (options or {}).items():
         reader = reader.option(k, v)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlog.sinks.files import AVRO_FORMAT, manifest_path
+from driftlog.workspace import read_written
 
 # Partition values are read as written: source '007' stays '007', stamps stay strings.
 LANDED_TEXT_SCHEMA = (
@@ -24,7 +25,7 @@ def read_landed_text(spark: SparkSession, root: str) -> DataFrame:
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Identities of the messages landed under ``root``, per batch."""
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path(root))
+    return read_written(spark, manifest_path(root), MANIFEST_SCHEMA)
 
 
 def read_committed_text(spark: SparkSession, root: str, ledger: DataFrame, consumer: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -64,3 +64,10 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(hadoop_conf)
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows that a job wrote under ``path``; none when it had nothing to write."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from driftlog.operators.messages import partition_bounds
+from driftlog.operators.positions import saved_positions
 from driftlog.plans import ingest
 from driftlog.sources import landed
 from tests.helpers import T0, log, paths
@@ -155,10 +157,10 @@ def test_saved_positions_on_other_logs_are_ignored_and_bounds_scan_is_pushed(spa
     stored = tempfile.mkdtemp(prefix="driftlog-log-") + "/messages.parquet"
     df.write.parquet(stored)
     ledger = ingest.read_ledger(spark, p.ledger_path)
-    # Planning caches the bounds, so their scan text is fixed when the plan is made.
+    saved = saved_positions(ledger).select("topic", "part_id", F.col("resume_offset").alias("saved")).collect()
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     try:
-        plan = ingest.plan_ranges(ledger, spark.read.parquet(stored), "c")
+        plan = partition_bounds(ingest.rows_past_saved(spark.read.parquet(stored), saved))
         scan = plan._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
@@ -186,9 +188,9 @@ def test_reports_run_without_python_udfs(spark, sf001):
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
 
 
-def test_plan_with_more_saved_partitions_than_literal_ranges_matches_brute_force(spark):
+def test_plan_with_many_saved_partitions_matches_brute_force(spark):
     p = paths()
-    n = ingest.MAX_LITERAL_RANGES + 44
+    n = 300
     first = [row for part in range(n) for row in _rows(3, part=part)]
     ingest.run_ingest(spark, log(spark, first), p, "c", T0)
     grown = [row for part in range(n) for row in _rows(3 + part % 4, part=part)]
@@ -202,7 +204,7 @@ def test_plan_with_more_saved_partitions_than_literal_ranges_matches_brute_force
 
 def test_many_partitions_ending_before_their_saved_positions_fail_the_run(spark):
     p = paths()
-    n = ingest.MAX_LITERAL_RANGES + 10
+    n = 266
     ingest.run_ingest(spark, log(spark, [row for part in range(n) for row in _rows(5, part=part)]), p, "c", T0)
     shrunk = [row for part in range(n) for row in _rows(2, part=part)]
     with pytest.raises(ingest.PositionPastEnd):
