@@ -29,6 +29,8 @@ from driftlog.llm.arrow_text import ByteHasher, blocks, mix, signed, whole_text
 
 #: Contexts that one step decides at once; a larger group of one gram is decided alone.
 STEP_ROWS = 5_000
+#: Strings that one step compares at once.
+STEP_KEYS = 600_000
 
 
 @dataclass(frozen=True)
@@ -111,32 +113,62 @@ def _contexts(depth: Depth) -> Callable:
     return run
 
 
-def _repeated(table: pa.Table, hasher: ByteHasher, depth: Depth) -> pa.RecordBatch:
-    """For contexts with their whole groups: the stretch that repeated strings through the gram cover."""
-    around = table["around"].combine_chunks().cast(pa.large_binary())
+def _around(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets and bytes of the contexts."""
+    around = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).cast(pa.large_binary())
     offsets = np.frombuffer(around.buffers()[1], np.int64)[around.offset : around.offset + len(around) + 1]
     data = np.frombuffer(around.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-    before, at = table["before"].to_numpy(), table["at"].to_numpy()
-    windows = np.maximum(0, np.diff(offsets) - depth.rest + 1)
-    row = np.repeat(np.arange(len(around)), windows)
-    step = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-    start = offsets[row] + step
-    back = before[row] - step
-    inside = (back >= 0) & (back <= depth.rest)
-    row, start, back = row[inside], start[inside], back[inside]
-    gram = mix(table["gram"].to_numpy().view(np.uint64))
-    key = mix(hasher.ranges(hasher.sums(data), start, start + depth.rest) ^ (gram[row] + back.astype(np.uint64)))
-    order = np.argsort(key)
-    same = key[order][1:] == key[order][:-1]
-    twice = np.zeros(len(key), dtype=bool)
-    twice[order[1:]] |= same
-    twice[order[:-1]] |= same
-    row, begin = row[twice], (at[row] - back)[twice]
-    head = np.flatnonzero(np.diff(row, prepend=-1))
-    last = np.append(head[1:], len(row)) - 1 if len(row) else head
-    ids = table["doc_id"].combine_chunks().take(pa.array(row[head]))
-    return pa.RecordBatch.from_arrays([ids, pa.array(begin[head]), pa.array(begin[last] + depth.length)], ["doc_id", "start", "end"])
+    return offsets - offsets[0], data
+
+
+def _hashed(hasher: ByteHasher, offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Running sums over a bounded number of contexts at a time, with their offsets in them."""
+    for a in range(0, len(offsets) - 1, STEP_ROWS):
+        own = offsets[a : a + STEP_ROWS + 1]
+        yield slice(a, a + len(own) - 1), own - own[0], hasher.sums(data[own[0] : own[-1]])
+
+
+def _repeated(table: pa.Table, hasher: ByteHasher, depth: Depth) -> pa.RecordBatch:
+    """For contexts with their whole groups: the stretch that repeated strings through the gram cover.
+
+    Equal contexts count as one that is repeated throughout.  The others are
+    compared by how far a string reaches back from its gram, some reaches at a
+    time, so memory is in proportion to the contexts and not to their strings.
+    """
+    rest = depth.rest
+    offsets, data = _around(table["around"])
+    gram, before, at = mix(table["gram"].to_numpy().view(np.uint64)), table["before"].to_numpy(), table["at"].to_numpy()
+    whole = np.empty(len(at), dtype=np.uint64)
+    for part, own, sums in _hashed(hasher, offsets, data):
+        whole[part] = hasher.ranges(sums, own[:-1], own[1:])
+    _, first, context, count = np.unique(mix(whole ^ (gram + before.astype(np.uint64))), return_index=True, return_inverse=True, return_counts=True)
+    offsets, data = _around(table["around"].combine_chunks().take(pa.array(first)))
+    gram, before = gram[first], before[first]
+    most, least = np.minimum(before, rest), np.maximum(0, before - (np.diff(offsets) - rest))
+    far, near = np.where(count > 1, most, -1), np.where(count > 1, least, rest + 1)
+    width = max(1, STEP_KEYS // len(first))
+    for low in range(0, rest + 1, width):
+        back = np.arange(low, min(low + width, rest + 1))
+        inside = (back >= least[:, None]) & (back <= most[:, None])
+        row, column = np.nonzero(inside)
+        reach = back[column]
+        key = np.empty(len(row), dtype=np.uint64)
+        for part, own, sums in _hashed(hasher, offsets, data):
+            a, b = np.searchsorted(row, (part.start, part.stop))
+            start = own[row[a:b] - part.start] + before[row[a:b]] - reach[a:b]
+            key[a:b] = hasher.ranges(sums, start, start + rest)
+        key = mix(key ^ (gram[row] + reach.astype(np.uint64)))
+        order = np.argsort(key)
+        same = key[order][1:] == key[order][:-1]
+        twice = np.zeros(len(key), dtype=bool)
+        twice[order[1:]] |= same
+        twice[order[:-1]] |= same
+        np.maximum.at(far, row[twice], reach[twice])
+        np.minimum.at(near, row[twice], reach[twice])
+    found = np.flatnonzero((far >= near)[context])
+    ids = table["doc_id"].combine_chunks().take(pa.array(found))
+    start, end = at[found] - far[context[found]], at[found] - near[context[found]] + depth.length
+    return pa.RecordBatch.from_arrays([ids, pa.array(start), pa.array(end)], ["doc_id", "start", "end"])
 
 
 def _last_digits(depth: Depth) -> Callable:
