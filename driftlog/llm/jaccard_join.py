@@ -14,7 +14,10 @@ partitions than they fill, so they share a signature; no link is lost:
 * sets too small, or too crowded in few partitions, for that bound use every
   shingle as a partition of its own.
 
-Candidates are compared by their full sets.  In a group of sets that share a
+Each set has a sketch, the parity of its members in each of 512 cells.  Two sets
+differ in at least as many members as their sketches in cells, so most candidates
+that are not similar enough go before any set is sent.  The others are compared
+by their full sets.  In a group of sets that share a
 signature, all are first compared with the member that has least of its own; after the components
 are known, only members outside the group's largest component are compared with
 the rest, so a large group of near copies costs a few comparisons for each member.
@@ -25,10 +28,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftlog.llm.arrow_text import LOWER, ByteHasher, blocks, lists, mix, signed, whole_text, words
@@ -41,6 +45,8 @@ SMALL = 20
 FILL = 1.2
 #: The level of a signature stands in its last bits; 0: a partition for each shingle.
 LEVEL_BITS = 6
+#: 64-bit words of a sketch, as a power of two.
+SKETCH_BITS = 3
 
 
 @dataclass(frozen=True)
@@ -127,8 +133,20 @@ def _sums(flat: np.ndarray, at: np.ndarray) -> np.ndarray:
     return total[1:] - total[:-1]
 
 
+def _sketches(flat: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each set, the parity of the number of members in each cell; flat words."""
+    size = np.diff(at)
+    out = np.zeros(len(size) << SKETCH_BITS, dtype=np.uint64)
+    if len(flat):
+        word = np.repeat(np.arange(len(size)), size) << SKETCH_BITS | (flat >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+        heads = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        cell = np.uint64(1) << (flat >> np.uint64(58 - SKETCH_BITS) & np.uint64(63))
+        out[word[heads]] = np.bitwise_xor.reduceat(cell, heads)
+    return out
+
+
 def _measured(like: Likeness) -> Callable:
-    """For each document: set size, a 128-bit digest of its set, and how many signatures it has by level."""
+    """For each document: set size, a 128-bit digest of its set, its sketch, and how many signatures it has by level."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher(LOWER)
@@ -143,10 +161,11 @@ def _measured(like: Likeness) -> Callable:
                     rows.column("doc_id"),
                     pa.array(size, pa.int64()),
                     *(pa.array(signed(_sums(flat ^ np.uint64(salt), at))) for salt in (0x5BD1E995, 0x27D4EB2F)),
+                    lists(signed(_sketches(flat, at)), np.arange(len(at)) << SKETCH_BITS, pa.int64()),
                     lists(levels & ((1 << LEVEL_BITS) - 1), ends, pa.int64()),
                     lists(n, ends, pa.int64()),
                 ],
-                ["doc_id", "n_shingles", "digest_a", "digest_b", "levels", "counts"],
+                ["doc_id", "n_shingles", "digest_a", "digest_b", "sketch", "levels", "counts"],
             )
 
     return run
@@ -194,6 +213,13 @@ def _full_sets(like: Likeness, wanted) -> Callable:
     return run
 
 
+def _may_link(a: str, b: str, like: Likeness) -> Column:
+    """Whether two sets, as structs of size and sketch, may be similar enough."""
+    cells = [F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(1 << SKETCH_BITS)]
+    both_sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return (100 + like.percent) * reduce(Column.__add__, cells) <= (100 - like.percent) * both_sizes
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     with_b = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -242,14 +268,14 @@ def _candidates(text: DataFrame, classes: DataFrame, like: Likeness) -> DataFram
     return ranked.where("turn <= shared + spare").select("signature", F.col("class_id").alias("doc_id"), (F.col("shared") + F.col("spare")).alias("common"))
 
 
-def _across(groups: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs within a group that are in different components and not yet compared."""
+def _across(groups: DataFrame, components: DataFrame, sketches: DataFrame, like: Likeness) -> DataFrame:
+    """Pairs within a group that are in different components, not yet compared, and may link."""
     placed = groups.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     parts = placed.groupBy("signature", "component").count()
     largest = parts.groupBy("signature").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    members = placed.join(largest, "signature").where("doc_id <> hub")
-    outside = members.where("component <> largest").select("signature", F.col("doc_id").alias("other"), F.col("component").alias("apart"))
-    pairs = members.join(outside, "signature").where("component <> apart")
+    members = placed.join(largest, "signature").where("doc_id <> hub").join(sketches, "doc_id")
+    outside = members.where("component <> largest").select("signature", F.col("doc_id").alias("other"), F.col("component").alias("apart"), F.col("set").alias("other_set"))
+    pairs = members.join(outside, "signature").where((F.col("component") != F.col("apart")) & _may_link("set", "other_set", like))
     return pairs.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
 
 
@@ -264,21 +290,23 @@ def jaccard_components(docs: DataFrame, like: Likeness = Likeness(), id_col: str
     come back alone, with a null component.
     """
     text = whole_text(docs, id_col, text_col)
-    measured = text.mapInArrow(_measured(like), "doc_id long, n_shingles long, digest_a long, digest_b long, levels array<long>, counts array<long>").checkpoint()
+    measured = text.mapInArrow(_measured(like), "doc_id long, n_shingles long, digest_a long, digest_b long, sketch array<long>, levels array<long>, counts array<long>").checkpoint()
     digest = ["digest_a", "digest_b"]
     smallest = measured.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("class_id"))
-    classes = measured.where("n_shingles > 0").join(smallest, digest).select("doc_id", "class_id", "n_shingles", "levels", "counts").checkpoint()
+    classes = measured.where("n_shingles > 0").join(smallest, digest).select("doc_id", "class_id", "n_shingles", "sketch", "levels", "counts").checkpoint()
     groups = _candidates(text.where("doc_id is not null"), classes, like)
     central = F.max_by("doc_id", F.struct("common", -F.col("doc_id"))).over(Window.partitionBy("signature"))
     groups = groups.select("signature", "doc_id", central.alias("hub")).checkpoint()
-    first = groups.where("doc_id <> hub").select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
-    involved = first.select(F.col("a").alias("doc_id")).union(first.select("b")).distinct()
-    hashed = involved.select(F.shiftleft("doc_id", 64 - BITS).alias("hash"))
+    sketches = classes.where("doc_id = class_id").select("doc_id", F.struct("n_shingles", "sketch").alias("set"))
+    with_hub = groups.where("doc_id <> hub").select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
+    sketched = with_hub.join(sketches.toDF("a", "set_a"), "a").join(sketches.toDF("b", "set_b"), "b")
+    first = sketched.where(_may_link("set_a", "set_b", like)).select("a", "b").checkpoint()
+    hashed = groups.select("doc_id").distinct().select(F.shiftleft("doc_id", 64 - BITS).alias("hash"))
     wanted = text.sparkSession.sparkContext.broadcast(bitmap(hashed, "hash"))
     sets = text.where("doc_id is not null").mapInArrow(_full_sets(like, wanted), "doc_id long, shingles array<long>").checkpoint()
     links = _linked(first, sets, like).checkpoint()
     components = connected_components(links)
-    more = _linked(_across(groups, components), sets, like).checkpoint()
+    more = _linked(_across(groups, components, sketches, like), sets, like).checkpoint()
     if not more.isEmpty():
         components = connected_components(links.union(more))
     classed = classes.select("doc_id", "class_id").join(components.withColumnRenamed("node", "class_id"), "class_id", "left")
