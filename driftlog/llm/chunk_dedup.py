@@ -2,8 +2,9 @@
 
 A gear hash rolls over the bytes of each text and cuts where its top bits are
 zero.  A cut depends on the 32 bytes before it alone, so the chunks inside a
-passage are the same wherever the passage stands.  Chunks with equal digests are
-copies; a passage is a run of neighbouring copied chunks of some length.
+passage are the same wherever the passage stands.  From each chunk on, the fewest
+chunks that reach the length of a passage form a window.  Windows with equal
+digests are copies, and the first of them stays whole.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from driftlog.llm.arrow_text import ByteHasher, blocks, signed, whole_text
 _GEAR = np.random.default_rng(19937).integers(0, 2**32, 256, dtype=np.uint32)
 #: Bytes that a 32-bit gear hash depends on.
 REACH = 32
+#: Places in a text need no more bits; the number of the text stands above them.
+_TEXT_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -33,76 +36,80 @@ class Chunking:
 
 
 def chunk_ends(offsets: np.ndarray, data: np.ndarray, mean_bits: int) -> np.ndarray:
-    """Ends of all chunks of a block; the end of a text ends its last chunk."""
+    """Ends of all chunks of a block, never inside a character; the end of a text ends its last chunk."""
     h = _GEAR[data]
     for step in (1, 2, 4, 8, 16):
         h[step:] = h[step:] + (h[:-step] << np.uint32(step))
     cut = h >> np.uint32(32 - mean_bits) == 0
     early = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets)) < REACH - 1
     cut[early] = False
+    cut[:-1] &= data[1:] & 0xC0 != 0x80
     cut[offsets[1:][np.diff(offsets) > 0] - 1] = True
     return np.flatnonzero(cut) + 1
 
 
-def _chunked(mean_bits: int) -> Callable:
+def _windows(chunking: Chunking) -> Callable:
+    """The windows of each text that begin at a chunk and just reach the length of a passage."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher()
         for rows, offsets, data in blocks(batches):
-            ends = chunk_ends(offsets, data, mean_bits)
-            starts = np.append(0, ends[:-1])[: len(ends)]
+            chunks = chunk_ends(offsets, data, chunking.mean_bits)
+            starts = np.append(0, chunks[:-1])[: len(chunks)]
+            doc = np.searchsorted(offsets, starts, side="right") - 1
+            last = np.searchsorted(chunks, starts + chunking.passage)
+            whole = np.flatnonzero(starts + chunking.passage <= offsets[doc + 1])
+            starts, ends, doc = starts[whole], chunks[last[whole]], doc[whole]
             digest = hasher.ranges(hasher.sums(data), starts, ends)
-            first = np.searchsorted(ends, offsets, side="right")
-            doc = np.repeat(offsets[:-1], np.diff(first))
-            chunks = pa.StructArray.from_arrays([pa.array(signed(digest)), pa.array(starts - doc), pa.array(ends - doc)], ["digest", "start", "end"])
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), chunks)], ["doc_id", "chunks"])
+            first = np.searchsorted(doc, np.arange(rows.num_rows + 1))
+            windows = pa.StructArray.from_arrays([pa.array(signed(digest)), pa.array(starts - offsets[doc]), pa.array(ends - offsets[doc])], ["digest", "start", "end"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), windows)], ["doc_id", "windows"])
 
     return run
 
 
-def _passages(least: int) -> Callable:
-    """Runs of neighbouring copied chunks; of those, what is not the first copy goes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64()] * 3 + [pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))]
-        names = ["doc_id", "n_repeated", "n_removed", "removed"]
-        for batch in batches:
-            out = []
-            for doc, chunks in zip(batch.column("doc_id").to_pylist(), batch.column("chunks").to_pylist()):
-                runs: list[list[tuple]] = []
-                for chunk in sorted((c["start"], c["end"], c["original"]) for c in chunks):
-                    if runs and runs[-1][-1][1] == chunk[0]:
-                        runs[-1].append(chunk)
-                    else:
-                        runs.append([chunk])
-                runs = [r for r in runs if r[-1][1] - r[0][0] >= least]
-                removed: list[dict] = []
-                for start, end, _ in (c for r in runs for c in r if not c[2]):
-                    if removed and removed[-1]["end"] == start:
-                        removed[-1]["end"] = end
-                    else:
-                        removed.append({"start": start, "end": end})
-                if runs:
-                    out.append((doc, sum(r[-1][1] - r[0][0] for r in runs), sum(s["end"] - s["start"] for s in removed), removed))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
-
-    return run
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the copied windows of each text cover; of that, what no first copy covers goes."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        windows = batch.column("windows")
+        flat, n = windows.flatten(), batch.num_rows
+        shift = np.repeat(np.arange(n), windows.value_lengths().to_numpy()) << _TEXT_BITS
+        original = flat.field("original").to_numpy(zero_copy_only=False)
+        bounds, at = np.unique(np.concatenate([flat.field(f).to_numpy() + shift for f in ("start", "end")]), return_inverse=True)
+        begins, ends = at[: len(shift)], at[len(shift) :]
+
+        def covered(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            return np.cumsum(np.bincount(begins, minlength=len(bounds)) - np.bincount(ends, minlength=len(bounds))) > 0
+
+        repeated = covered(begins, ends)
+        gone = repeated & ~covered(begins[original], ends[original])
+        length, doc = np.diff(bounds, append=bounds[-1]), bounds >> _TEXT_BITS
+        before = np.append(False, gone[:-1])
+        start, end = bounds[gone & ~before], bounds[before & ~gone]
+        counts = [np.bincount(doc[x], length[x], n).astype(np.int64) for x in (repeated, gone)]
+        first = np.searchsorted(start >> _TEXT_BITS, np.arange(n + 1)).astype(np.int32)
+        spans = pa.StructArray.from_arrays([pa.array(x & ((1 << _TEXT_BITS) - 1)) for x in (start, end)], ["start", "end"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), *map(pa.array, counts), pa.ListArray.from_arrays(pa.array(first), spans)], ["doc_id", "n_repeated", "n_removed", "removed"]
+        )
 
 
 def repeated_passages(docs: DataFrame, chunking: Chunking = Chunking(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that hold a repeated passage, the one with its first copy included.
 
     Returns doc_id, n_repeated (bytes in repeated passages), n_removed and removed
-    (the byte spans to cut so that one copy stays, the one with the smallest id and
-    place).  Documents without such a passage, empty and null texts do not appear,
-    nor do rows with a null id.  Up to a chunk at either end of a passage stays.
+    (the byte spans to cut so that one copy stays whole, the one with the smallest
+    id and place).  Documents without such a passage, empty and null texts do not
+    appear, nor do rows with a null id.  Up to a chunk at either end of a passage stays.
     """
     text = whole_text(docs, id_col, text_col).where("doc_id is not null")
-    chunks = text.mapInArrow(_chunked(chunking.mean_bits), "doc_id long, chunks array<struct<digest: long, start: long, end: long>>").select("doc_id", F.inline("chunks"))
-    copied = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first")).where("n > 1").select("digest", "first")
-    found = chunks.join(copied, "digest").select("doc_id", F.struct("start", "end", (F.struct("doc_id", "start") == F.col("first")).alias("original")).alias("chunk"))
-    by_doc = found.groupBy("doc_id").agg(F.collect_list("chunk").alias("chunks"))
-    return by_doc.mapInArrow(_passages(chunking.passage), "doc_id long, n_repeated long, n_removed long, removed array<struct<start: long, end: long>>")
+    windows = text.mapInArrow(_windows(chunking), "doc_id long, windows array<struct<digest: long, start: long, end: long>>").select("doc_id", F.inline("windows"))
+    copied = windows.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first")).where("n > 1").select("digest", "first")
+    found = windows.join(copied, "digest").select("doc_id", F.struct("start", "end", (F.struct("doc_id", "start") == F.col("first")).alias("original")).alias("window"))
+    by_doc = found.groupBy("doc_id").agg(F.collect_list("window").alias("windows"))
+    return by_doc.mapInArrow(_passages, "doc_id long, n_repeated long, n_removed long, removed array<struct<start: long, end: long>>")
 
 
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -11,6 +12,7 @@ from driftlog.llm.components import connected_components
 from driftlog.llm.exact_dedup import content_sort
 from driftlog.llm.jaccard_join import jaccard_components
 from driftlog.llm.repeated_substrings import without_repeats
+from tests.llm.conftest import prose
 
 
 def test_equal_texts(spark, odd_docs, odd_texts, no_docs):
@@ -75,3 +77,18 @@ def test_repeated_passages(odd_docs, odd_texts, no_docs):
     assert sum(got[i].n_removed == 0 for i in sharing) == 1
     assert not {3, 4, 5, 6, 7, 8, max(odd_texts)} & set(got)
     assert repeated_passages(no_docs).count() == 0
+
+
+def test_the_first_copy_of_a_passage_stays_whole(spark):
+    """Short pieces of the passages also stand in many earlier texts."""
+    rng = random.Random(8)
+    passages = [prose(rng, 60).replace("e", "é").replace("o", "界") for _ in range(20)]
+    pieces = [p[k : k + 12] for p in passages for k in range(0, len(p), 5)]
+    rows = [(i, " ".join(rng.sample(pieces, 40))) for i in range(100)]
+    rows += [(100 + i, f"{prose(rng, 20)}{passages[i % 20]}{chr(0x4E00 + i)}{prose(rng, 20)}") for i in range(60)]
+    got = {r.doc_id: r for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i].n_removed == 0 < got[i].n_repeated for i in range(100, 120))
+    assert all(got[i].n_removed == got[i].n_repeated > 0 and len(got[i].removed) == 1 for i in range(120, 160))
+    for i, text in rows[120:]:
+        start, end = got[i].removed[0]
+        assert text.encode()[start:end].decode() in passages[i % 20]
