@@ -1,7 +1,8 @@
 """Licences named or quoted in texts.
 
-Every sentence is normalised (lower case, single blanks, no punctuation) and
-looked up among known licence sentences.  A licence is recognised by a rule: its
+Texts are normalised (lower case, single blanks, no punctuation) with a mark where
+a line or a sentence ends.  Known licence sentences are found from mark to mark,
+with any marks in between, so they may be wrapped or hold full stops.  A licence is recognised by a rule: its
 sentences, in order, with anything in between.  All work is done by SQL
 expressions, without Python in the tasks.
 """
@@ -59,21 +60,23 @@ RULES = {
 #: Every known sentence holds one of these; texts without any are not split.
 TELLTALE = r"(?i)licen[sc]e|permi|redistribut|copyright|warrant"
 
-#: Ends of sentences in running text, and the same with every line as a sentence.
-_SENTENCE_END = r"(?<=[.:;!?])\s+|\n\s*\n"
-_LINE_END = r"(?<=[.:;!?])\s+|\n"
+#: Ends of sentences and lines.
+_END = r"(?<=[.:;!?])\s+|\n"
 
 
 def normalised(sentence: str) -> str:
-    """What the SQL expression of the same name makes of a sentence."""
+    """A sentence without marks, as it is compared."""
     return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
-def _known(text: Column, end: str, known: dict[str, str]) -> Column:
-    """Identifiers of the known sentences of a text, in order."""
+def _known(text: Column, known: dict[str, str]) -> Column:
+    """Identifiers of the known sentences of a text, in order; of those that begin at one place, the longest."""
     names = F.map_from_arrays(F.array(*map(F.lit, known)), F.array(*map(F.lit, known.values())))
-    sentences = F.transform(F.split(text, end), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    return F.transform(F.filter(sentences, lambda s: F.array_contains(F.map_keys(names), s)), lambda s: F.element_at(names, s))
+    marked = F.regexp_replace(F.regexp_replace(F.lower(text), _END, "\n"), "[^a-z0-9\n]+", " ")
+    marked = F.trim(F.regexp_replace(marked, "[ \n]*\n[ \n]*", "\n"))
+    any_of = "|".join(s.replace(" ", "[ \n]") for s in sorted(known, key=len, reverse=True))
+    found = F.regexp_extract_all(marked, F.lit(rf"(?<![^\n])(?:{any_of})(?![^\n])"), F.lit(0))
+    return F.transform(found, lambda s: F.element_at(names, F.translate(s, "\n", " ")))
 
 
 def licences(
@@ -93,8 +96,7 @@ def licences(
     known = {normalised(s): name for name, s in (sentences or SENTENCES).items()}
     rules = rules or RULES
     text = whole_text(docs, id_col, text_col).where(F.col("text").rlike(telltale))
-    found = text.select("doc_id", _known(F.col("text"), _LINE_END, known).alias("lines"), _known(F.col("text"), _SENTENCE_END, known).alias("running"))
-    ordered = found.select("doc_id", F.when(F.size("running") > F.size("lines"), F.col("running")).otherwise(F.col("lines")).alias("sentences"))
+    ordered = text.select("doc_id", _known(F.col("text"), known).alias("sentences"))
     sequence = F.concat(F.lit("<"), F.array_join("sentences", "><"), F.lit(">"))
 
     def holds(ways: tuple[tuple[str, ...], ...]) -> Column:

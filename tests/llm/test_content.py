@@ -6,7 +6,7 @@ import random
 import re
 
 from driftlog.llm.decontamination import benchmark_leaks
-from driftlog.llm.licences import SENTENCES, TELLTALE, licences
+from driftlog.llm.licences import RULES, SENTENCES, TELLTALE, licences
 from driftlog.llm.personal_data import KINDS, personal_spans, sanitised
 from driftlog.llm.toxicity import model_of, score
 from tests.llm.conftest import prose
@@ -72,3 +72,15 @@ def test_licences(spark, odd_docs, no_docs):
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
     assert sorted((r.doc_id, r.licence) for r in licences(docs).collect()) == [(0, "MIT"), (1, "MIT")]
     assert licences(odd_docs).count() == licences(no_docs).count() == 0
+
+
+def test_every_licence_is_found_by_its_own_text(spark):
+    ways = [(licence, " ".join(SENTENCES[name] for name in way)) for licence, ways in RULES.items() for way in ways]
+    texts = [t for _, text in ways for t in (text, f"Some words\n{text}\nmore", "# " + text.replace(" ", "\n# "))]
+    got = licences(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == [(3 * i + k, licence) for i, (licence, _) in enumerate(ways) for k in range(3)]
+
+
+def test_licences_on_one_line_and_over_several(spark):
+    text = "words\nReleased under the MIT License.\n\nLicensed under the Apache License,\nVersion 2.0."
+    assert {r.licence for r in licences(spark.createDataFrame([(1, text)], DOCS)).collect()} == {"MIT", "Apache-2.0"}
