@@ -65,6 +65,14 @@ def test_benchmark_items_also_with_other_numbers(spark, odd_docs, no_docs):
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_items_of_numbers(spark):
+    items = ["What is the capital of France?", "Add 12 34 56 78 90 11 22 33 44 and 55", "2 plus 2"]
+    asked = [f"some words before {items[0]} Paris", f"they said: {items[1]} now", f"so {items[2]} is", "what is the capital", "Add 12 34 56 99 90 11 22 34 44 and 55", "2 plus 3"]
+    docs, benchmark = (spark.createDataFrame(list(enumerate(t)), DOCS) for t in (asked, items))
+    got = benchmark_leaks(docs, benchmark.withColumnRenamed("doc_id", "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_licences(spark, odd_docs, no_docs):
     assert all(re.search(TELLTALE, s) for s in SENTENCES.values())
     wrapped = SENTENCES["permission-mit"].replace(" the ", "\nthe ") + "\n\n" + SENTENCES["keep-notice-mit"]
