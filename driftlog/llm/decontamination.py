@@ -4,8 +4,9 @@ Texts become templates: numbers, names and units after numbers are typed
 placeholders, other words are lower-cased without punctuation around them.
 Windows of words are joined by hash with those of the benchmark, by their exact
 words and, where enough words are plain, as templates.  What stood in the
-placeholders decides over a match: within one copy of an item, each value of the
-item must always have become the same value.  An item shorter than a window is
+placeholders decides over a match: windows with the item's own values count in
+any case, and among the others of one copy each value of the item must always
+have become the same value.  An item shorter than a window is
 one window of its own length.
 
 A bitmap of fixed size with the benchmark's window hashes drops most windows of
@@ -143,7 +144,7 @@ def benchmark_leaks(
     ours = whole_text(docs, id_col, text_col).where("doc_id is not null").mapInArrow(_windows(matching.width, widths, wanted), kind).drop("width")
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("own"))
     window = F.struct("item_at", F.col("slots").isNotNull().alias("shaped"))
-    changed = F.col("slots").isNotNull()
+    changed = ~F.col("slots").eqNullSafe(F.col("item_slots"))
     copies = (
         ours.join(items, "window")
         .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))

@@ -73,6 +73,13 @@ def test_short_items_and_items_of_numbers(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 0), (1, 1), (2, 2)]
 
 
+def test_an_item_with_one_of_two_equal_numbers_changed(spark):
+    item = "There are 12 red birds on the old roof and after a while 12 more come from the wide field behind the house to sit there"
+    docs = spark.createDataFrame([(1, item.replace("12 more", "15 more"))], DOCS)
+    got = benchmark_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [r.doc_id for r in got] == [1]
+
+
 def test_licences(spark, odd_docs, no_docs):
     assert all(re.search(TELLTALE, s) for s in SENTENCES.values())
     wrapped = SENTENCES["permission-mit"].replace(" the ", "\nthe ") + "\n\n" + SENTENCES["keep-notice-mit"]
