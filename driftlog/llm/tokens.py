@@ -20,11 +20,13 @@ _STOP = np.zeros(256, dtype=bool)
 _STOP[[ord(c) for c in ".,;:!?|"]] = True
 
 
-def _cuts(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+def _cuts(offsets: np.ndarray, data: np.ndarray, added: list[bytes]) -> np.ndarray:
     """Starts of the pieces of a block; where a piece starts, a pre-tokenizer starts a new token too.
 
     That holds before a blank that precedes a visible character, around a lone
-    line break, and between an ASCII letter and a punctuation mark.
+    line break, and between an ASCII letter and a punctuation mark.  The strings of
+    ``added`` tokens stay in one piece, with a blank before them: white space that
+    ends there is one run.
     """
     cut = np.zeros(len(data), dtype=bool)
     solid, newline = _SOLID[data], data == _NEWLINE
@@ -33,19 +35,25 @@ def _cuts(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     cut[1:-1] |= lone
     cut[2:] |= lone
     cut[1:] |= _LETTER[data[:-1]] & _STOP[data[1:]]
+    text = data.tobytes()
+    for token in added:
+        at = text.find(token)
+        while at >= 0:
+            cut[max(0, at - 1) : at + len(token)] = False
+            at = text.find(token, at + 1)
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     return np.flatnonzero(cut)
 
 
 class WordEncoder:
-    """Encodes blocks of texts as the tokenizer encodes each text, without special tokens.
+    """Encodes blocks of texts as the tokenizer encodes each text, without adding special tokens.
 
-    Strings of special tokens in a text are ordinary text.
+    The string of a special token in a text is that token, as the tokenizer has it.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.largest_id = max(self._tokenizer.get_vocab(with_added_tokens=True).values())
         self._forget()
 
@@ -70,7 +78,7 @@ class WordEncoder:
         """Ids of all texts of a block, and the offsets of each text in them."""
         if not len(data):
             return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
-        starts = _cuts(offsets, data)
+        starts = _cuts(offsets, data, self._added)
         bounds = np.append(starts, len(data)).astype(np.int64)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
         distinct = pieces.dictionary.to_pylist()

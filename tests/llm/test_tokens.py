@@ -22,21 +22,19 @@ ENCODERS = {name: WordEncoder(read_definition(path)) for name, path in FILES.ite
 
 
 def _reference(name, text):
-    tokenizer = Tokenizer.from_file(FILES[name])
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    return Tokenizer.from_file(FILES[name]).encode(text, add_special_tokens=False).ids
 
 
+SPECIAL = ["<|endoftext|>", "<|startoftext|>"]
 LIBRARY = {name: Tokenizer.from_file(path) for name, path in FILES.items()}
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.text(st.sampled_from(list("aéß Zz's'tre019.,;:!?|-_()\n\t\r  　́Σςσ×÷界𝒳\x1c\x7f<|>")), max_size=30), min_size=1, max_size=4))
+@given(st.lists(st.lists(st.sampled_from([*SPECIAL, *"aéß Zz's'tre019.,;:!?|-_()\n\t\r  　́Σςσ×÷界𝒳\x1c\x7f<|>"]), max_size=30).map("".join), min_size=1, max_size=4))
 def test_pieces_encode_like_whole_texts(texts):
     data = [t.encode() for t in texts]
     offsets = np.append(0, np.cumsum([len(d) for d in data])).astype(np.int64)
     for name, encoder in ENCODERS.items():
-        LIBRARY[name].encode_special_tokens = True
         ids, at = encoder.encode(offsets, np.frombuffer(b"".join(data), np.uint8))
         assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [LIBRARY[name].encode(t, add_special_tokens=False).ids for t in texts]
 
@@ -69,3 +67,10 @@ def test_token_files_give_back_every_id(spark, odd_docs, odd_texts, no_docs):
     assert rows.schema.field("ids").type == pa.list_(pa.uint16(), 128)
     write_token_files(no_docs, f"{folder}/none", FILES["byte_bpe_50k.json"], 2)
     assert read_token_files(spark, f"{folder}/none").count() == 0
+
+
+def test_quoted_special_tokens_are_one_id():
+    data = b"a  <|endoftext|> b"
+    for name, special in (("word_bpe_49k.json", 49407), ("byte_bpe_50k.json", 50256)):
+        ids, _ = ENCODERS[name].encode(np.array([0, len(data)]), np.frombuffer(data, np.uint8))
+        assert ids.tolist() == _reference(name, data.decode()) and special in ids
