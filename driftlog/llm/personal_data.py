@@ -2,10 +2,10 @@
 
 Addresses, numbers and the like are found by pattern.  A term near them can
 reveal them as well, such as a name beside a mail address.  How strongly it does
-is estimated from the corpus: among all contexts of personal data that hold the
-term, the share that belongs to one entity, and how much more that is than the
-entity's share of all contexts.  Terms above the thresholds are spans too, and
-are removed with the rest.
+is estimated from the corpus: among all documents that hold the term, the share
+in which it stands near one entity, and how much more that is than the entity's
+share of all documents.  Terms above the thresholds are spans too, wherever they
+stand in the documents that hold the entity, and are removed with the rest.
 
 All work is done by SQL expressions, without Python in the tasks.
 """
@@ -32,7 +32,7 @@ _PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-_TERM = r"\p{L}{4,}+"
+_TERM = r"\p{L}++"
 _SPANS = "array<struct<start: int, end: int, value: string>>"
 
 
@@ -42,8 +42,8 @@ class Disclosure:
 
     ``reach``: characters before and after it that are its context; ``contexts``:
     contexts of the entity that must hold the term, counting equal ones once;
-    ``share``: of the term's contexts that must be the entity's; ``bits``: by how
-    much the term must raise the entity's probability.
+    ``share``: of the documents with the term in which it must stand near the entity;
+    ``bits``: by how much the term must raise the entity's probability.
     """
 
     reach: int = 60
@@ -52,7 +52,7 @@ class Disclosure:
     bits: float = 3.0
 
 
-def _located(text: Column, found: Column, pattern: str) -> Column:
+def _located(text: Column, found: Column, pattern: str | Column) -> Column:
     """Start, end and value of the matches; what stands between them gives their places."""
     gaps = F.split(text, pattern, -1)
 
@@ -104,7 +104,7 @@ def _base_spans(text: DataFrame) -> DataFrame:
 
 
 def _terms_near(span: Column, reach: int) -> Column:
-    """Lower-cased words of the span's context with their places, those cut by its border left out."""
+    """Lower-cased words of the span's context, those cut by its border left out."""
     text = F.col("text")
     left = F.greatest(span["start"] - reach, F.lit(0))
 
@@ -116,18 +116,20 @@ def _terms_near(span: Column, reach: int) -> Column:
     after = inside(F.substring(text, span["end"] + 1, F.lit(reach)), span["end"])
     right = span["end"] + reach
     size = F.length(text)
-    return F.filter(F.concat(before, after), lambda t: ((t["start"] > left) | (left == 0)) & ((t["end"] < right) | (right >= size)))
-
-
-def _disclosing(near: DataFrame, rule: Disclosure) -> DataFrame:
-    """Pairs of entity and term where the term reveals the entity."""
-    contexts = near.select("entity", F.xxhash64(F.col("terms.term")).alias("context"), F.array_distinct("terms.term").alias("terms")).dropDuplicates(["entity", "context"])
-    total = contexts.agg(F.count("*").alias("total"))
-    by_entity = contexts.groupBy("entity").agg(F.count("*").alias("of_entity"))
-    terms = contexts.select("entity", F.explode("terms").alias("term"))
-    both = terms.groupBy("entity", "term").agg(F.count("*").alias("both"))
-    by_term = both.groupBy("term").agg(F.sum("both").alias("of_term"))
-    strong = both.where(F.col("both") >= rule.contexts).join(by_term, "term").where(F.col("both") >= rule.share * F.col("of_term"))
+    whole = F.filter(F.concat(before, after), lambda t: ((t["start"] > left) | (left == 0)) & ((t["end"] < right) | (right >= size)))
+    return F.transform(whole, lambda t: t["term"])
+
+
+def _disclosing(near: DataFrame, words: DataFrame, total: DataFrame, rule: Disclosure) -> DataFrame:
+    """Pairs of entity and term where the term reveals the entity.
+
+    ``near`` has the terms of each context with its row and entity, ``words`` the
+    number of documents with each term, and ``total`` that of all documents.
+    """
+    by_entity = near.groupBy("entity").agg(F.count_distinct("row").alias("of_entity"))
+    terms = near.select("row", "entity", F.xxhash64("terms").alias("context"), F.explode(F.array_distinct("terms")).alias("term"))
+    both = terms.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("both"))
+    strong = both.where(F.col("contexts") >= rule.contexts).join(words, "term").where(F.col("both") >= rule.share * F.col("of_term"))
     raised = F.log2(F.col("both") * F.col("total") / (F.col("of_term") * F.col("of_entity")))
     return strong.join(by_entity, "entity").join(F.broadcast(total)).where(raised >= rule.bits).select("entity", "term")
 
@@ -137,20 +139,26 @@ def personal_spans(docs: DataFrame, rule: Disclosure = Disclosure(), id_col: str
 
     ``base`` holds the matches of the patterns, ``spans`` also the disclosing terms,
     each as (start, kind, end) with the kind's place in ``KINDS``.  A null text is
-    empty and has none.  Rows with a null id get base spans only; ids are expected
-    to be unique, and rows that share one also share their terms' spans.
+    empty and has none.
     """
     entity = lambda s: F.xxhash64(s["kind"], F.lower(s["value"]))
-    spans = _base_spans(whole_text(docs, id_col, text_col))
+    text = whole_text(docs, id_col, text_col)
+    spans = _base_spans(text)
     near = F.transform("spans", lambda s: F.struct(entity(s).alias("entity"), _terms_near(s, rule.reach).alias("terms")))
     placed = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    found = spans.select("doc_id", placed.alias("base"), near.alias("near")).checkpoint()
-    contexts = found.select("doc_id", F.inline("near"))
-    terms = contexts.select("doc_id", "entity", F.inline("terms")).join(_disclosing(contexts, rule), ["entity", "term"])
+    holding = F.when(F.size("spans") > 0, F.col("text")).alias("text")
+    found = spans.select(F.monotonically_increasing_id().alias("row"), "doc_id", holding, placed.alias("base"), near.alias("near")).checkpoint()
+    contexts = found.select("row", F.inline("near"))
+    words = text.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term")).groupBy("term").agg(F.count("*").alias("of_term"))
+    disclosing = _disclosing(contexts, words, found.agg(F.count("*").alias("total")), rule)
+    terms = contexts.select("row", "entity").distinct().join(disclosing, "entity").groupBy("row").agg(F.array_join(F.collect_set("term"), "|").alias("terms"))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("terms"), F.lit(r")(?!\p{L})"))
+    places = _located(F.col("text"), F.regexp_extract_all("text", pattern, F.lit(0)), pattern)
     kind = F.lit(KINDS.index("term"))
-    added = terms.groupBy("doc_id").agg(F.collect_set(F.struct("start", kind.alias("kind"), "end")).alias("added"))
+    added = F.transform(places, lambda s: F.struct(s["start"].alias("start"), kind.alias("kind"), s["end"].alias("end")))
+    marked = found.select("row", "text").where("text is not null").join(terms, "row").select("row", added.alias("added"))
     everything = F.when(F.col("added").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "added")))
-    return found.select("doc_id", "base").join(added, "doc_id", "left").select("doc_id", "base", everything.alias("spans"))
+    return found.select("row", "doc_id", "base").join(marked, "row", "left").select("doc_id", "base", everything.alias("spans"))
 
 
 def sanitised(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -41,6 +41,18 @@ def test_terms_that_give_an_address_away(spark):
     assert all("mail somebody at [EMAIL]" in texts[i] for i in range(6, 80))
 
 
+def test_terms_are_weighed_by_the_corpus_and_marked_everywhere(spark):
+    """Invented people and addresses: a short name also goes far from its address, an everyday word stays."""
+    rng = random.Random(4)
+    rows = [(i, f"Ada {prose(rng, 40)} usually mail Ada at q@x.org {prose(rng, 40)} with ADA.") for i in range(6)]
+    rows += [(i, f"{prose(rng, 20)} usually mail at {prose(rng, 20)}") for i in range(6, 200)]
+    docs = spark.createDataFrame(rows, DOCS)
+    texts = {r.doc_id: r.text for r in sanitised(docs, personal_spans(docs)).collect()}
+    for i in range(6):
+        assert texts[i].startswith("[TERM] ") and texts[i].endswith("with [TERM].")
+        assert "usually mail [TERM] at [EMAIL]" in texts[i]
+
+
 def test_toxicity_is_learnt_and_holds_on_unseen_texts(spark, no_docs):
     """Invented prose; made-up insults mark the toxic texts."""
     rng = random.Random(9)
