@@ -9,6 +9,9 @@ of that length.
    place, so about one suffix in fifty takes part.
 2. Suffixes whose gram is unique are done.  The others bring the text around
    their gram, and the remaining digits decide every string through that gram.
+   Small groups of one gram are decided side by side in a task.  Of large ones,
+   equal contexts become one row and every string through the gram is counted by
+   its hash, so no task holds such a group.
 
 Copies of a whole text are found by their digest and pass as one text.
 """
@@ -27,6 +30,8 @@ from pyspark.sql import functions as F
 
 from driftlog.llm.arrow_text import ByteHasher, blocks, mix, signed, whole_text
 
+#: Places of one gram above which its group is spread over all tasks.
+LARGE_GROUP = 2_000
 #: Contexts that one step decides at once; a larger group of one gram is decided alone.
 STEP_ROWS = 5_000
 #: Strings that one step compares at once.
@@ -128,6 +133,20 @@ def _hashed(hasher: ByteHasher, offsets: np.ndarray, data: np.ndarray) -> Iterat
         yield slice(a, a + len(own) - 1), own - own[0], hasher.sums(data[own[0] : own[-1]])
 
 
+def _strings(hasher: ByteHasher, depth: Depth, gram: np.ndarray, before: np.ndarray, around: tuple[np.ndarray, np.ndarray], back: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context, reach and hash of the strings that reach back from their gram by one of ``back``."""
+    offsets, data = around
+    most, least = np.minimum(before, depth.rest), np.maximum(0, before - (np.diff(offsets) - depth.rest))
+    row, column = np.nonzero((back >= least[:, None]) & (back <= most[:, None]))
+    reach = back[column]
+    key = np.empty(len(row), dtype=np.uint64)
+    for part, own, sums in _hashed(hasher, offsets, data):
+        a, b = np.searchsorted(row, (part.start, part.stop))
+        start = own[row[a:b] - part.start] + before[row[a:b]] - reach[a:b]
+        key[a:b] = hasher.ranges(sums, start, start + depth.rest)
+    return row, reach, mix(key ^ (gram[row] + reach.astype(np.uint64)))
+
+
 def _repeated(table: pa.Table, hasher: ByteHasher, depth: Depth) -> pa.RecordBatch:
     """For contexts with their whole groups: the stretch that repeated strings through the gram cover.
 
@@ -149,15 +168,7 @@ def _repeated(table: pa.Table, hasher: ByteHasher, depth: Depth) -> pa.RecordBat
     width = max(1, STEP_KEYS // len(first))
     for low in range(0, rest + 1, width):
         back = np.arange(low, min(low + width, rest + 1))
-        inside = (back >= least[:, None]) & (back <= most[:, None])
-        row, column = np.nonzero(inside)
-        reach = back[column]
-        key = np.empty(len(row), dtype=np.uint64)
-        for part, own, sums in _hashed(hasher, offsets, data):
-            a, b = np.searchsorted(row, (part.start, part.stop))
-            start = own[row[a:b] - part.start] + before[row[a:b]] - reach[a:b]
-            key[a:b] = hasher.ranges(sums, start, start + rest)
-        key = mix(key ^ (gram[row] + reach.astype(np.uint64)))
+        row, reach, key = _strings(hasher, depth, gram, before, (offsets, data), back)
         order = np.argsort(key)
         same = key[order][1:] == key[order][:-1]
         twice = np.zeros(len(key), dtype=bool)
@@ -198,6 +209,32 @@ def _last_digits(depth: Depth) -> Callable:
     return run
 
 
+def _every_string(depth: Depth) -> Callable:
+    """All strings through the grams of the contexts, by their hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, step = ByteHasher(), max(1, STEP_KEYS // (depth.rest + 1))
+        for batch in batches:
+            for a in range(0, batch.num_rows, step):
+                rows = batch.slice(a, step)
+                gram, before = mix(rows.column("gram").to_numpy().view(np.uint64)), rows.column("before").to_numpy()
+                row, reach, key = _strings(hasher, depth, gram, before, _around(rows.column("around")), np.arange(depth.rest + 1))
+                of = pa.array(row)
+                yield pa.RecordBatch.from_arrays([rows.column("context").take(of), rows.column("n").take(of), pa.array(reach), pa.array(signed(key))], ["context", "n", "reach", "string"])
+
+    return run
+
+
+def _of_large_groups(contexts: DataFrame, depth: Depth) -> DataFrame:
+    """The stretches that repeated strings cover, as ``_last_digits`` gives them."""
+    keyed = contexts.withColumn("context", F.xxhash64("gram", "before", "around"))
+    merged = keyed.groupBy("context", "gram", "before", "around").agg(F.count("*").alias("n"))
+    strings = merged.mapInArrow(_every_string(depth), "context long, n long, reach long, string long")
+    repeated = strings.groupBy("string").agg(F.sum("n").alias("n")).where("n > 1").select("string")
+    reaches = strings.join(repeated, "string").groupBy("context").agg(F.min("reach").alias("near"), F.max("reach").alias("far"))
+    return keyed.select("doc_id", "at", "context").join(reaches, "context").select("doc_id", (F.col("at") - F.col("far")).alias("start"), (F.col("at") - F.col("near") + depth.length).alias("end"))
+
+
 def _without(depth: Depth) -> Callable:
     """Spans to remove, merged, and the digest of what is left."""
 
@@ -245,10 +282,14 @@ def without_repeats(docs: DataFrame, depth: Depth = Depth(), id_col: str = "doc_
 
     anchors = text.mapInArrow(_first_digits(depth), "doc_id long, anchors array<struct<gram: long, at: long>>").select("doc_id", F.inline("anchors"))
     several = anchors.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
-    by_doc = several.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "at")).alias("anchors"))
-    contexts = text.join(by_doc, "doc_id").mapInArrow(_contexts(depth), "doc_id long, gram long, at long, before long, around binary")
-    grouped = contexts.repartition("gram").sortWithinPartitions("gram")
-    stretches = grouped.mapInArrow(_last_digits(depth), "doc_id long, start long, end long")
+
+    def contexts(grams: DataFrame) -> DataFrame:
+        by_doc = grams.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "at")).alias("anchors"))
+        return text.join(by_doc, "doc_id").mapInArrow(_contexts(depth), "doc_id long, gram long, at long, before long, around binary")
+
+    grouped = contexts(several.where(F.col("n") <= LARGE_GROUP)).repartition("gram").sortWithinPartitions("gram")
+    small = grouped.mapInArrow(_last_digits(depth), "doc_id long, start long, end long")
+    stretches = small.unionByName(_of_large_groups(contexts(several.where(F.col("n") > LARGE_GROUP)), depth))
     spans = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     marked = spans.join(copied, "doc_id", "full_outer")
     return text.join(marked, "doc_id", "left").mapInArrow(

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from driftlog.llm import repeated_substrings
 from driftlog.llm.chunk_dedup import repeated_passages
 from driftlog.llm.components import connected_components
 from driftlog.llm.exact_dedup import content_sort
@@ -70,6 +71,14 @@ def test_repeated_strings(odd_docs, odd_texts, no_docs):
     assert without_repeats(no_docs).count() == 0
 
 
+def test_large_groups_of_one_gram_are_spread(odd_docs, monkeypatch):
+    """Whole groups never reach the step that decides them within a task."""
+    want = sorted(map(str, without_repeats(odd_docs).collect()))
+    monkeypatch.setattr(repeated_substrings, "LARGE_GROUP", 1)
+    monkeypatch.setattr(repeated_substrings, "_last_digits", lambda depth: lambda batches: (1 // 0 for b in batches if b.num_rows))
+    assert sorted(map(str, without_repeats(odd_docs).collect())) == want
+
+
 def test_repeated_passages(odd_docs, odd_texts, no_docs):
     got = {r.doc_id: r for r in repeated_passages(odd_docs).collect()}
     sharing = [i for i, t in odd_texts.items() if i in range(14, 18)]
