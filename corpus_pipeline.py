@@ -4,8 +4,8 @@ Each stage works on all that the one before it kept: toxic documents go, then
 exact copies, then near duplicates (one document of each group stays), then
 documents that hold benchmark items; the rest is packed into sequences.  A stage
 takes and returns the columns of ``documents``; the last returns the pieces.
-Documents are told apart by ``doc_id``: rows without one go in the second stage,
-and of rows that share one, one stays.
+Documents are told apart by ``doc_id`` and text together, so those without an id and
+different ones that share an id are judged each by its own text.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftlog.llm.arrow_text import white_space_folded
 from driftlog.llm.decontamination import benchmark_leaks
 from driftlog.llm.exact_dedup import content_sort
 from driftlog.llm.jaccard_join import jaccard_components
@@ -23,29 +24,40 @@ from driftlog.llm.toxicity import model_of, score
 from driftlog.workspace import fresh_dir
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """With a key that only equal rows share."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, learnt from ``labels``, calls toxic."""
     model = model_of(docs, spark.read.parquet(os.path.join(sf_dir, "labels.parquet")))
-    toxic = score(docs, model).where("score >= 0.5 and doc_id is not null").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    toxic = score(_keyed(docs), model, id_col="row_key").where("score >= 0.5").select(F.col("doc_id").alias("row_key"))
+    return _keyed(docs).join(toxic, "row_key", "left_anti").select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of equal texts."""
-    kept = content_sort(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of each group of equal texts, that with the smallest id if any has one."""
+    key = lambda sha: F.concat_ws(":", sha, F.col("doc_id").cast("string")).alias("text_key")
+    kept = content_sort(docs).where("kept").select(key(F.col("text_sha256")))
+    own = F.sha2(white_space_folded(F.coalesce("text", F.lit(""))), 256)
+    return docs.select("*", key(own)).join(kept, "text_key", "left_semi").dropDuplicates(["text_key"]).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each component of near duplicates."""
-    others = jaccard_components(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each component of near duplicates, that with the smallest id if any has one."""
+    keyed = _keyed(docs)
+    groups = jaccard_components(keyed, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    members = groups.join(keyed.select("row_key", "doc_id"), "row_key")
+    first = members.groupBy("component_id").agg(F.count("*").alias("n"), F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "row_key")).alias("first"))
+    others = members.join(first.where("n > 1"), "component_id").where("row_key <> first.row_key").select("row_key")
+    return keyed.join(others, "row_key", "left_anti").select(docs.columns)
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of ``benchmark``."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = benchmark_leaks(_keyed(docs), spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet")), id_col="row_key").select(F.col("doc_id").alias("row_key"))
+    return _keyed(docs).join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
