@@ -11,7 +11,7 @@ of that length.
    their gram, and the remaining digits decide every string through that gram.
    Small groups of one gram are decided side by side in a task.  Of large ones,
    equal contexts become one row and every string through the gram is counted by
-   its hash, so no task holds such a group.
+   its hash, so no task holds the contexts of such a group.
 
 Copies of a whole text are found by their digest and pass as one text.
 """
@@ -25,7 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftlog.llm.arrow_text import ByteHasher, blocks, mix, signed, whole_text
@@ -281,7 +281,7 @@ def without_repeats(docs: DataFrame, depth: Depth = Depth(), id_col: str = "doc_
     copied = digests.join(copies.select("digest"), "digest", "left_semi").select("doc_id", F.lit(True).alias("copied")).distinct()
 
     anchors = text.mapInArrow(_first_digits(depth), "doc_id long, anchors array<struct<gram: long, at: long>>").select("doc_id", F.inline("anchors"))
-    several = anchors.join(anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "gram")
+    several = anchors.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
 
     def contexts(grams: DataFrame) -> DataFrame:
         by_doc = grams.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "at")).alias("anchors"))
