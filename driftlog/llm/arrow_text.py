@@ -29,7 +29,7 @@ def whole_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches with their text as (rows, offsets, bytes); offsets start at 0."""
     for batch in batches:
         if not batch.num_rows:
@@ -39,7 +39,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         data = np.frombuffer(text.buffers()[2] or b"", dtype=np.uint8)
         at = 0
         while at < len(text):
-            end = int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, side="right")) - 1
+            end = int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1
             end = min(max(end, at + 1), len(text))
             yield batch.slice(at, end - at), offsets[at : end + 1] - offsets[at], data[offsets[at] : offsets[end]]
             at = end

@@ -45,6 +45,11 @@ def _cuts(offsets: np.ndarray, data: np.ndarray, added: list[bytes]) -> np.ndarr
     return np.flatnonzero(cut)
 
 
+def surely_visible(data: np.ndarray) -> np.ndarray:
+    """Which first bytes of characters surely begin a visible one."""
+    return _SOLID[data]
+
+
 class WordEncoder:
     """Encodes blocks of texts as the tokenizer encodes each text, without adding special tokens.
 
