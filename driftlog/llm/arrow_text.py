@@ -90,9 +90,9 @@ class ByteHasher:
         return mix((sums[length:] - sums[:n]) * self._inverse[:n])
 
 
-def words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(offsets: np.ndarray, data: np.ndarray, in_word: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words of a block, and where each document's words begin in them."""
-    inside = IS_WORD[data]
+    inside = in_word[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()

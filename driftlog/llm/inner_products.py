@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from driftlog.llm.top_scores import TopScores
+
 #: Vectors and queries that meet at once.
 VECTOR_ROWS, QUERY_ROWS = 4096, 512
 #: Shares of the lists that are read before bounds are compared; the last reads them whole.
@@ -80,31 +82,9 @@ def candidates(vectors: np.ndarray, fronts: np.ndarray, own: np.ndarray, queries
             return
 
 
-class _Best:
-    """The ``k`` best vectors so far of each query of a block."""
-
-    def __init__(self, ids: np.ndarray, k: int):
-        self.ids, self.k = ids, k
-        self.query, self.vector, self.score = (np.empty(0, np.int64) for _ in range(3))
-        self.reached = np.full(len(ids), -(1 << 62))
-
-    def add(self, query: np.ndarray, vector: np.ndarray, score: np.ndarray) -> None:
-        query, vector, score = (np.append(x, y) for x, y in ((self.query, query), (self.vector, vector), (self.score, score)))
-        order = np.lexsort((vector, -score, query))
-        query, vector, score = query[order], vector[order], score[order]
-        place = np.arange(len(query)) - np.searchsorted(query, query)
-        keep = place < self.k
-        self.query, self.vector, self.score = query[keep], vector[keep], score[keep]
-        full = place == self.k - 1
-        self.reached[query[full]] = score[full]
-
-    def rows(self) -> pa.RecordBatch:
-        return pa.record_batch({"query_id": pa.array(self.ids[self.query]), "vec_id": pa.array(self.vector), "score": pa.array(self.score)})
-
-
 def _met(k: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[int, _Best] = {}
+        best: dict[int, TopScores] = {}
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
             size = row.column("size")[0].as_py()
             ids, vectors, fronts, query_ids, queries = (row.column(c).flatten().to_numpy() for c in ("ids", "vectors", "fronts", "query_ids", "queries"))
@@ -112,13 +92,13 @@ def _met(k: int) -> Callable:
             block = row.column("query_block")[0].as_py()
             if block not in best:
                 if len(best) == REMEMBERED:
-                    yield from (b.rows() for b in best.values())
+                    yield from (b.rows("query_id", "vec_id") for b in best.values())
                     best.clear()
-                best[block] = _Best(query_ids, k)
+                best[block] = TopScores(query_ids, k)
             own = ids[:, None] == query_ids[None, :]
             for found, query, score in candidates(vectors, fronts, own, queries, k, best[block].reached):
                 best[block].add(query, ids[found], score)
-        yield from (b.rows() for b in best.values())
+        yield from (b.rows("query_id", "vec_id") for b in best.values())
 
     return run
 
