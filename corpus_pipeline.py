@@ -25,15 +25,15 @@ from driftlog.workspace import fresh_dir
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """With a key that only equal rows share."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    """Whole rows as ``row``, apart from any names of their own, beside a key that only equal documents share."""
+    return docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, learnt from ``labels``, calls toxic."""
     model = model_of(docs, spark.read.parquet(os.path.join(sf_dir, "labels.parquet")))
-    toxic = score(_keyed(docs), model, id_col="row_key").where("score >= 0.5").select(F.col("doc_id").alias("row_key"))
-    return _keyed(docs).join(toxic, "row_key", "left_anti").select(docs.columns)
+    toxic = score(_keyed(docs), model, id_col="row_key", text_col="row.text").where("score >= 0.5").select(F.col("doc_id").alias("row_key"))
+    return _keyed(docs).join(toxic, "row_key", "left_anti").select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,23 +41,24 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     key = lambda sha: F.concat_ws(":", sha, F.col("doc_id").cast("string")).alias("text_key")
     kept = content_sort(docs).where("kept").select(key(F.col("text_sha256")))
     own = F.sha2(white_space_folded(F.coalesce("text", F.lit(""))), 256)
-    return docs.select("*", key(own)).join(kept, "text_key", "left_semi").dropDuplicates(["text_key"]).select(docs.columns)
+    return docs.select(F.struct("*").alias("row"), key(own)).join(kept, "text_key", "left_semi").dropDuplicates(["text_key"]).select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each component of near duplicates, that with the smallest id if any has one."""
     keyed = _keyed(docs)
-    groups = jaccard_components(keyed, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
-    members = groups.join(keyed.select("row_key", "doc_id"), "row_key")
+    groups = jaccard_components(keyed, id_col="row_key", text_col="row.text").select(F.col("doc_id").alias("row_key"), "component_id")
+    members = groups.join(keyed.select("row_key", "row.doc_id"), "row_key")
     first = members.groupBy("component_id").agg(F.count("*").alias("n"), F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "row_key")).alias("first"))
     others = members.join(first.where("n > 1"), "component_id").where("row_key <> first.row_key").select("row_key")
-    return keyed.join(others, "row_key", "left_anti").select(docs.columns)
+    return keyed.join(others, "row_key", "left_anti").select("row.*")
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of ``benchmark``."""
-    leaks = benchmark_leaks(_keyed(docs), spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet")), id_col="row_key").select(F.col("doc_id").alias("row_key"))
-    return _keyed(docs).join(leaks, "row_key", "left_anti").select(docs.columns)
+    items = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
+    leaks = benchmark_leaks(_keyed(docs), items, id_col="row_key", text_col="row.text").select(F.col("doc_id").alias("row_key"))
+    return _keyed(docs).join(leaks, "row_key", "left_anti").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
