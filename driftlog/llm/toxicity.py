@@ -61,58 +61,83 @@ def _present(bucket: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return both & ((1 << BUCKET_BITS) - 1), both >> BUCKET_BITS
 
 
-def _fit(buckets: list[np.ndarray], labels: np.ndarray, settings: Settings) -> tuple[float, np.ndarray]:
-    """Intercept and a weight for each bucket."""
-    weights = np.zeros(1 << BUCKET_BITS, dtype=np.float32)
-    positives, n = int(labels.sum()), len(labels)
-    prior = float(np.log((positives + 0.5) / (n - positives + 0.5)))
-    if not 0 < positives < n:
-        return prior, weights
-    flat = np.concatenate(buckets)
-    row = np.repeat(np.arange(n), [len(b) for b in buckets])
-    toxic = np.bincount(flat[labels[row] == 1], minlength=len(weights)) + 1.0
-    clean = np.bincount(flat[labels[row] == 0], minlength=len(weights)) + 1.0
-    ratio = np.log(toxic / (positives + 2)) - np.log(clean / (n - positives + 2))
-    use = (toxic + clean - 2 >= settings.least_texts) & (np.abs(ratio) >= settings.least_errors * np.sqrt(1 / toxic + 1 / clean))
-    kept = use[flat]
-    column = (np.cumsum(use) - 1)[flat[kept]]
-    row, scale = row[kept], ratio[use]
-    value = scale[column]
-    w, b = np.zeros(len(scale)), prior
+def _fit(columns: np.ndarray, row: np.ndarray, ratio: np.ndarray, labels: np.ndarray, settings: Settings) -> tuple[float, np.ndarray]:
+    """Intercept, and a weight for each feature, from the features that each row holds."""
+    n, prior = len(labels), _prior(int(labels.sum()), len(labels))
+    value = ratio[columns]
+    w, b = np.zeros(len(ratio)), prior
     mean, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, settings.steps + 1):
-        margin = b + np.bincount(row, weights=w[column] * value, minlength=n)
+        margin = b + np.bincount(row, weights=w[columns] * value, minlength=n)
         error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels
-        slope = np.append(np.bincount(column, weights=error[row] * value, minlength=len(w)) + settings.penalty * w, error.sum()) / n
+        slope = np.append(np.bincount(columns, weights=error[row] * value, minlength=len(w)) + settings.penalty * w, error.sum()) / n
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         move = 0.02 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         w, b = w - move[:-1], b - move[-1]
-    weights[use] = w * scale
-    return float(b), weights
+    return float(b), w * ratio
+
 
+def _prior(positives: int, n: int) -> float:
+    return float(np.log((positives + 0.5) / (n - positives + 0.5)))
 
-def train(labelled: DataFrame, settings: Settings = Settings(), sample_rows: int = SAMPLE_ROWS) -> tuple[float, bytes]:
-    """Fit on at most ``sample_rows`` rows (doc_id, text, label 0 or 1).
 
-    Without rows of both labels, every text scores the share of the label 1.
+def _telling(labelled: DataFrame, positives: int, n: int, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that enough texts hold and whose log-count ratio is surely not zero, with that ratio."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
+        for rows, _, _ in blocks(batches):
+            bucket, row = _present(*_grams(rows, settings.lengths))
+            label = rows.column("label").to_numpy()[row]
+            for kind in (0, 1):
+                texts[kind] += np.bincount(bucket[label == kind], minlength=texts.shape[1])
+        held = np.flatnonzero(texts.any(axis=0))
+        yield pa.record_batch({"bucket": pa.array(held.astype(np.int32)), "clean": pa.array(texts[0, held]), "toxic": pa.array(texts[1, held])})
+
+    counts = labelled.mapInArrow(counted, "bucket int, clean long, toxic long").groupBy("bucket").agg((F.sum("clean") + 1).alias("clean"), (F.sum("toxic") + 1).alias("toxic"))
+    ratio = F.log(F.col("toxic") / (positives + 2)) - F.log(F.col("clean") / (n - positives + 2))
+    sure = F.abs("ratio") >= settings.least_errors * F.sqrt(1 / F.col("toxic") + 1 / F.col("clean"))
+    found = counts.where(F.col("toxic") + F.col("clean") - 2 >= settings.least_texts).withColumn("ratio", ratio).where(sure)
+    found = found.select("bucket", "ratio").toArrow().sort_by("bucket")
+    return found.column("bucket").to_numpy(), found.column("ratio").to_numpy()
+
+
+def train(labelled: DataFrame, settings: Settings = Settings()) -> tuple[float, bytes]:
+    """Fit on a sample of bounded size (doc_id, text, label 0 or 1).
+
+    All tasks count n-grams; only those that tell the labels apart, at most one for each
+    bucket, go to the task that weighs them.  Without rows of both labels, every text scores
+    the share of the label 1.
     """
+    n, positives = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    weights = np.zeros(1 << BUCKET_BITS, dtype=np.float32)
+    if not 0 < positives < n:
+        return _prior(positives, n), weights.tobytes()
+    chosen, ratio = _telling(labelled, positives, n, settings)
+    shared = labelled.sparkSession.sparkContext.broadcast((chosen, ratio))
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        feature = np.full(1 << BUCKET_BITS, -1, dtype=np.int32)
+        feature[shared.value[0]] = np.arange(len(shared.value[0]))
         for rows, _, _ in blocks(batches):
-            bucket, row = _present(*_grams(rows, settings.lengths))
+            bucket, row = _grams(rows, settings.lengths)
+            known = feature[bucket] >= 0
+            bucket, row = _present(bucket[known], row[known])
             ends = np.searchsorted(row, np.arange(rows.num_rows + 1))
-            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(bucket.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("label"), lists], ["doc_id", "label", "buckets"])
+            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(feature[bucket]))
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("label"), lists], ["doc_id", "label", "features"])
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [(x.as_py(), y.as_py(), z.values.to_numpy()) for b in batches for x, y, z in zip(b.column("doc_id"), b.column("label"), b.column("buckets"))]
-        found.sort(key=lambda x: (x[0] is None, x[0] or 0, x[1], len(x[2])))
-        intercept, weights = _fit([f[2] for f in found], np.array([f[1] for f in found], dtype=np.int64), settings)
-        yield pa.record_batch({"intercept": pa.array([intercept]), "weights": pa.array([weights.tobytes()], pa.binary())})
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        size = pc.list_value_length(rows["features"]).to_numpy()
+        columns, row = rows["features"].combine_chunks().flatten().to_numpy(), np.repeat(np.arange(len(size), dtype=np.int32), size)
+        intercept, weighed = _fit(columns, row, shared.value[1], rows["label"].to_numpy(), settings)
+        yield pa.record_batch({"intercept": pa.array([intercept]), "weights": pa.array([weighed.astype(np.float32).tobytes()], pa.binary())})
 
-    rows = labelled.limit(sample_rows).mapInArrow(featured, "doc_id long, label int, buckets array<int>")
-    model = rows.repartition(1).mapInArrow(fitted, "intercept double, weights binary").first()
-    return model.intercept, bytes(model.weights)
+    rows = labelled.mapInArrow(featured, "doc_id long, label int, features array<int>")
+    model = rows.repartition(1).sortWithinPartitions("doc_id", "label", F.size("features")).mapInArrow(fitted, "intercept double, weights binary").first()
+    weights[chosen] = np.frombuffer(model.weights, dtype=np.float32)
+    return model.intercept, weights.tobytes()
 
 
 def score(docs: DataFrame, model: tuple[float, bytes], settings: Settings = Settings(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -145,7 +170,7 @@ def model_of(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS)
     known = labels.where("toxic in (0, 1) and doc_id is not null").where(fold(F.col("doc_id")) != 0)
     sample = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     text = whole_text(docs, "doc_id", "text")
-    return train(text.join(F.broadcast(sample), "doc_id"), sample_rows=sample_rows)
+    return train(text.join(F.broadcast(sample), "doc_id").checkpoint())
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
