@@ -3,13 +3,13 @@
 ``sign`` makes an index: documents of similar size share a table of bit slices, in
 which slice j tells for each of them whether one of its terms hashes to bit j.  The
 slices of a term, ANDed, show every document that holds it and a few that do not.
-Terms that a document holds twice, four and eight times are hashed again for each of
+Terms that a document holds twice, three times and so on are hashed again for each of
 these counts, so the slices also bound how often it holds them.
 
 ``search`` adds up the weights of the slices, which gives each document an upper bound
 of its score.  The documents with the highest bounds are scored exactly; their last
-score is the bar for all others, and every document whose bound reaches it is scored
-exactly too.
+score is the bar for all others, and every document whose bound reaches that of some
+item is scored exactly.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftlog.llm.arrow_text import LOWER, ByteHasher, blocks, mix, whole_text, words
@@ -30,21 +31,22 @@ from driftlog.workspace import fresh_dir
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 IS_TERM = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 #: Counts of a term that have hashes of their own.
-COUNTS = (1, 2, 4, 8)
+COUNTS = np.array([1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256])
 #: Least bits of a signature for each hashed count, and bits that each of them sets.
 BITS_EACH, BITS_SET = 12, 4
-#: Bytes of text that are signed at once, and items that meet the slices at once.
-SIGNED_BYTES, ITEMS_AT_ONCE = 8 << 20, 256
+#: Bytes of text that are signed or scored at once, and items that meet them.
+TEXT_BYTES, ITEMS_AT_ONCE = 4 << 20, 256
 #: Weight of document length in the score, in hundredths.
 LENGTH_SHARE = 50
 _INDEX = "doc_id array<long>, n_terms array<long>, bits int, slices binary, terms array<string>, holders array<long>"
+_COUNTED = "doc_id array<long>, n_terms array<long>, terms array<string>, doc array<int>, term array<int>, times array<long>"
 
 
-def _bits(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """The bits of a signature of 2**``bits`` that hashed terms set, for each count: (term, count, bit)."""
-    own = mix(hashes[:, None] + np.arange(len(COUNTS), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+def _bits(hashes: np.ndarray, level: np.ndarray | int, bits: int) -> np.ndarray:
+    """The bits of a signature of 2**``bits`` that terms set for having a count of some level."""
+    own = mix(hashes + np.asarray(level).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     step = (own >> np.uint64(32)) | np.uint64(1)
-    return ((own[:, :, None] + np.arange(BITS_SET, dtype=np.uint64) * step[:, :, None]) & np.uint64((1 << bits) - 1)).astype(np.int64)
+    return ((own[:, None] + np.arange(BITS_SET, dtype=np.uint64) * step[:, None]) & np.uint64((1 << bits) - 1)).astype(np.int64)
 
 
 def _hashes(terms: pa.Array, hasher: ByteHasher) -> np.ndarray:
@@ -55,43 +57,45 @@ def _hashes(terms: pa.Array, hasher: ByteHasher) -> np.ndarray:
     return hasher.ranges(sums, at[:-1], at[1:])
 
 
-def _slices(bits: int, terms: np.ndarray, docs: np.ndarray, counts: np.ndarray, n_docs: int) -> bytes:
-    """The bit slices of documents from their hashed terms; each slice has one bit for each document."""
-    table = np.zeros((1 << bits, -(-n_docs // 8)), dtype=np.uint8)
-    for level, least in enumerate(COUNTS):
-        for place in range(8):
-            mine = (counts >= least) & (docs % 8 == place)
-            at = _bits(terms[mine], bits)[:, level]
-            table[at, (docs[mine] // 8)[:, None]] |= np.uint8(0x80 >> place)
-    return table.tobytes()
+def _counts(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Terms of each text, distinct terms of all, and how often which text holds which: (text, term, times)."""
+    starts, ends, at = words(offsets, data, IS_TERM)
+    bounds, text = np.append(0, np.cumsum(ends - starts)), LOWER[data[IS_TERM[data]]]
+    coded = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(text)]).dictionary_encode()
+    n_terms = np.diff(at)
+    held, times = np.unique(np.repeat(np.arange(len(n_terms)), n_terms) << 32 | coded.indices.to_numpy(), return_counts=True)
+    return n_terms, coded.dictionary, held >> 32, held & 0xFFFFFFFF, times
+
+
+def _row(schema: str, *values) -> pa.RecordBatch:
+    """One row of lists and single values, typed as ``schema`` says."""
+    kinds = {"array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32()), "array<string>": pa.list_(pa.string()), "int": pa.int32(), "binary": pa.binary()}
+    fields = [f.split() for f in schema.split(", ")]
+    return pa.record_batch([pa.array([v], kinds[kind]) for v, (_, kind) in zip(values, fields)], names=[name for name, _ in fields])
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = ByteHasher()
-    for rows, offsets, data in blocks(batches, size=SIGNED_BYTES):
-        starts, ends, at = words(offsets, data, IS_TERM)
-        if not len(starts):
+    for rows, offsets, data in blocks(batches, size=TEXT_BYTES):
+        n_terms, terms, doc, term, times = _counts(offsets, data)
+        if not len(terms):
             continue
-        bounds, text = np.append(0, np.cumsum(ends - starts)), LOWER[data[IS_TERM[data]]]
-        coded = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(text)]).dictionary_encode()
-        n_terms = np.diff(at)
-        held, count = np.unique(np.repeat(np.arange(len(n_terms)), n_terms) << 32 | coded.indices.to_numpy(), return_counts=True)
-        doc, term = held >> 32, held & 0xFFFFFFFF
-        hashes, holders = _hashes(coded.dictionary, hasher)[term], np.bincount(term)
-        hashed = np.bincount(doc, weights=np.searchsorted(COUNTS, count, "right"), minlength=len(n_terms))
-        size = np.where(n_terms > 0, np.ceil(np.log2(np.maximum(hashed, 1) * BITS_EACH)), -1).astype(int)
-        terms, ids = coded.dictionary.cast(pa.large_string()).to_pylist(), rows.column("doc_id")
-        for bits in np.unique(size[size >= 0]):
-            chosen = np.flatnonzero(size == bits)
-            inside = size[doc] == bits
-            table = _slices(bits, hashes[inside], np.searchsorted(chosen, doc[inside]), count[inside], len(chosen))
-            columns = [[ids.take(pa.array(chosen)).to_pylist()], [n_terms[chosen]], [bits], [table], [terms], [holders]]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, _KINDS)], names=_NAMES)
-            terms, holders = [], np.zeros(0, np.int64)
-
-
-_NAMES = ["doc_id", "n_terms", "bits", "slices", "terms", "holders"]
-_KINDS = [pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.int64())]
+        holders, levels = np.bincount(term), np.searchsorted(COUNTS, times, "right")
+        first = np.cumsum(levels) - levels
+        hashes, doc = np.repeat(_hashes(terms, hasher)[term], levels), np.repeat(doc, levels)
+        level = np.arange(len(doc)) - np.repeat(first, levels)
+        hashed = np.bincount(doc, minlength=len(n_terms))
+        size = np.where(hashed > 0, np.ceil(np.log2(np.maximum(hashed, 1) * BITS_EACH)), -1).astype(int)
+        terms, ids = terms.cast(pa.large_string()).to_pylist(), rows.column("doc_id")
+        for bits in np.unique(size[size >= 0]).tolist():
+            chosen, inside = np.flatnonzero(size == bits), size[doc] == bits
+            place, slots = np.searchsorted(chosen, doc[inside]), _bits(hashes[inside], level[inside], bits)
+            table = np.zeros((1 << bits, -(-len(chosen) // 8)), dtype=np.uint8)
+            for k in range(8):
+                mine = place % 8 == k
+                table[slots[mine], (place[mine] // 8)[:, None]] |= np.uint8(0x80 >> k)
+            yield _row(_INDEX, ids.take(pa.array(chosen)).to_pylist(), n_terms[chosen], bits, table.tobytes(), terms, holders)
+            terms, holders = [], []
 
 
 def sign(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -103,62 +107,101 @@ def sign(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "te
     whole_text(docs, id_col, text_col).mapInArrow(_signed, _INDEX).write.parquet(path)
 
 
-def _bounded(n_docs: int, n_terms: int, keep: int | None) -> Callable:
-    """Upper bounds of the scores of an index row for a block of items.
+class _Asked:
+    """The terms of a block of items, with their weights."""
+
+    def __init__(self, asked: pa.StructArray):
+        item = asked.field("item").to_numpy()
+        order = np.argsort(item, kind="stable")
+        coded = asked.field("term").dictionary_encode()
+        self.items, self._first = np.unique(item[order], return_index=True)
+        self.terms, self._term = coded.dictionary, coded.indices.to_numpy()[order]
+        self._weight, self.bar = asked.field("weight").to_numpy()[order, None], asked.field("bar").to_numpy()[order][self._first]
+
+    def totals(self, worth: np.ndarray) -> np.ndarray:
+        """The score of each item for each document, from the worth of (term, document)."""
+        return np.add.reduceat(worth[self._term] * self._weight, self._first, axis=0)
+
+
+def _sizes(n_terms: np.ndarray, all_docs: int, all_terms: int) -> np.ndarray:
+    return 100 - LENGTH_SHARE + LENGTH_SHARE * n_terms * all_docs // all_terms
 
-    With ``keep``, the documents with the ``keep`` highest bounds of a task for each item,
-    else all that reach the item's bar.
+
+def _bounds(table: np.ndarray, bits: int, hashes: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The most that each term can be worth for each document, from the bit slices."""
+    worth, left, found = np.zeros((len(hashes), len(size))), np.arange(len(hashes)), np.uint8(0xFF)
+    before = np.zeros(len(size))
+    for level in range(len(COUNTS)):
+        found = np.bitwise_and.reduce(table[_bits(hashes[left], level, bits)], axis=1) & found
+        some = found.any(axis=1)
+        left, found = left[some], found[some]
+        if not len(left):
+            break
+        times = COUNTS[level + 1] - 1 if level + 1 < len(COUNTS) else None
+        most = 10**9 * times // (1000 * times + 20 * size) if times else np.full(len(size), 10**6)
+        worth[left] += np.unpackbits(found, axis=1, count=len(size)) * (most - before)
+        before = most
+    return worth
+
+
+def _bounded(all_docs: int, all_terms: int, keep: int | None) -> Callable:
+    """Documents of the index whose bounds are among the ``keep`` highest of an item in a task.
+
+    Without ``keep``, those that reach the bar of an item.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, best = ByteHasher(), {}
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            ids, length, asked = row.column("doc_id").flatten(), row.column("n_terms").flatten().to_numpy(), row.column("asked").flatten()
-            item, weight, bar = (asked.field(f).to_numpy() for f in ("item", "weight", "bar"))
-            order = np.argsort(item, kind="stable")
-            items, first = np.unique(item[order], return_index=True)
-            coded = asked.field("term").dictionary_encode()
+            ids, asked = row.column("doc_id").flatten(), _Asked(row.column("asked").flatten())
             bits = row.column("bits")[0].as_py()
             table = np.frombuffer(row.column("slices")[0].as_buffer(), np.uint8).reshape(1 << bits, -1)
-            found = np.bitwise_and.reduce(table[_bits(_hashes(coded.dictionary, hasher), bits)], axis=2)
-            found = np.unpackbits(np.bitwise_and.accumulate(found, axis=1), axis=2, count=len(ids))
-            size = 100 - LENGTH_SHARE + LENGTH_SHARE * length * n_docs // n_terms
-            most = [10**9 * tf // (1000 * tf + 20 * size) for tf in (np.array(COUNTS[1:]) - 1)[:, None]] + [np.full((1, len(ids)), 10**6)]
-            gain = np.diff(np.concatenate([np.zeros((1, len(ids))), *(m.reshape(1, -1) for m in most)]), axis=0)
-            each = np.einsum("tcd,cd->td", found, gain)
-            bound = np.add.reduceat(each[coded.indices.to_numpy()[order]] * weight[order][:, None], first, axis=0)
+            size = _sizes(row.column("n_terms").flatten().to_numpy(), all_docs, all_terms)
+            bound = asked.totals(_bounds(table, bits, _hashes(asked.terms, hasher), size)).astype(np.int64)
             if keep is None:
-                which, doc = np.nonzero(bound >= bar[order][first][:, None])
-                yield pa.record_batch({"item": pa.array(items[which]), "doc_id": ids.take(pa.array(doc)), "score": pa.array(bound[which, doc].astype(np.int64))})
+                yield pa.record_batch({"doc_id": ids.filter(pa.array((bound >= asked.bar[:, None]).any(axis=0)))})
                 continue
-            block = row.column("item_block")[0].as_py()
-            if block not in best:
-                best[block] = TopScores(items, keep)
-            usable = ids.is_valid().to_numpy(zero_copy_only=False)
-            which, doc = np.nonzero((bound > np.maximum(best[block].reached, 0)[:, None]) & usable)
-            best[block].add(which, ids.fill_null(0).to_numpy()[doc], bound[which, doc].astype(np.int64))
+            top = best.setdefault(row.column("item_block")[0].as_py(), TopScores(asked.items, keep))
+            item, doc = np.nonzero((bound > np.maximum(top.reached, 0)[:, None]) & ids.is_valid().to_numpy(zero_copy_only=False))
+            top.add(item, ids.fill_null(0).to_numpy()[doc], bound[item, doc])
+        yield from (b.rows("item", "doc_id").select(["doc_id"]) for b in best.values())
+
+    return run
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, offsets, data in blocks(batches, size=TEXT_BYTES):
+        n_terms, terms, doc, term, times = _counts(offsets, data)
+        yield _row(_COUNTED, rows.column("doc_id").to_pylist(), n_terms, terms.cast(pa.large_string()).to_pylist(), doc, term, times)
+
+
+def _scored(all_docs: int, all_terms: int, keep: int) -> Callable:
+    """The ``keep`` highest exact scores of a task for each item."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, TopScores] = {}
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            asked = _Asked(row.column("asked").flatten())
+            ids, n_terms, doc, term, times = (row.column(c).flatten().to_numpy() for c in ("doc_id", "n_terms", "doc", "term", "times"))
+            known = pc.index_in(row.column("terms").flatten(), asked.terms).fill_null(-1).to_numpy()[term]
+            doc, known, times = doc[known >= 0], known[known >= 0], times[known >= 0]
+            worth = np.zeros((len(asked.terms), len(ids)), dtype=np.int64)
+            worth[known, doc] = 10**9 * times // (1000 * times + 20 * _sizes(n_terms, all_docs, all_terms)[doc])
+            score = asked.totals(worth)
+            top = best.setdefault(row.column("item_block")[0].as_py(), TopScores(asked.items, keep))
+            item, doc = np.nonzero(score >= np.maximum(top.reached, 1)[:, None])
+            top.add(item, ids[doc], score[item, doc])
         yield from (b.rows("item", "doc_id") for b in best.values())
 
     return run
 
 
-def _terms(text) -> "F.Column":
+def _terms(text: Column) -> Column:
     """The terms of a text in order, A to Z in lower case."""
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return F.regexp_extract_all(F.translate(text, capitals, capitals.lower()), F.lit(TERM), F.lit(0))
 
 
-def _scored(docs: DataFrame, chosen: DataFrame, asked: DataFrame, n_docs: int, n_terms: int) -> DataFrame:
-    """Exact scores of the chosen documents (item, doc_id): item, doc_id, score."""
-    needed = docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.xxhash64("text").alias("version"), _terms(F.col("text")).alias("terms"))
-    size = F.expr(f"{100 - LENGTH_SHARE} + ({LENGTH_SHARE} * size(terms) * {n_docs}L) div {n_terms}L").alias("size")
-    held = needed.dropDuplicates(["doc_id", "version"]).select("doc_id", "version", size, F.explode("terms").alias("term"))
-    held = held.join(asked.select("term").distinct(), "term", "left_semi").groupBy("doc_id", "version", "size", "term").agg(F.count("*").alias("tf"))
-    worth = F.expr("weight * ((1000000000 * tf) div (1000 * tf + 20 * size))")
-    matches = held.join(chosen.select("item", "doc_id").distinct(), "doc_id").join(asked, ["item", "term"])
-    return matches.groupBy("item", "doc_id", "version").agg(F.sum(worth).alias("score")).where("score > 0").drop("version")
-
-
 def search(docs: DataFrame, index: str, items: DataFrame, k: int = 50, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """The ``k`` highest-scoring documents of each item: item_id, rank (from 1), doc_id and score.
 
@@ -166,8 +209,8 @@ def search(docs: DataFrame, index: str, items: DataFrame, k: int = 50, id_col: s
     an item; its weight falls with the share of documents that hold it, and its worth for a
     document rises with its count there and falls with the document's length.  Scores are
     above 0; equal ones are in ascending order of doc_id.  Texts that are null or hold no term
-    find nothing and are not found.  Rows that repeat an id and its text are one item or one
-    result, but count each in the statistics; documents without an id only count there.
+    find nothing and are not found.  Repeated items are one; repeated documents are one result
+    each.  Documents without an id only count in the statistics.
     """
     spark = docs.sparkSession
     signed = spark.read.schema(_INDEX).parquet(index)
@@ -185,27 +228,29 @@ def search(docs: DataFrame, index: str, items: DataFrame, k: int = 50, id_col: s
         return spark.read.parquet(f"{work}/{name}")
 
     asked = kept(wanted.join(holders, "term").select("item", "term", weight.alias("weight")).where("weight > 0"), "asked")
-    texts = whole_text(docs, id_col, text_col)
+    texts = whole_text(docs, id_col, text_col).where("doc_id is not null")
     item_blocks = -(-items.count() // ITEMS_AT_ONCE) or 1
-    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slots, totals = int(spark.conf.get("spark.sql.shuffle.partitions")), (sizes.docs, sizes.terms or 1)
 
-    def candidates(bars: DataFrame | None) -> DataFrame:
-        """Documents whose bounds are among the highest, or reach the bars."""
+    def met(rows: DataFrame, bars: DataFrame | None = None) -> DataFrame:
+        """Rows that hold many documents, each beside every block of items."""
         terms = asked.withColumn("bar", F.lit(1).cast("long")) if bars is None else asked.join(bars, "item", "left").fillna(1, "bar")
         packed = terms.groupBy(F.pmod("item", F.lit(item_blocks)).alias("item_block")).agg(F.collect_list(F.struct("item", "term", "weight", "bar")).alias("asked"))
         packed = packed.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-        rows = signed.select("doc_id", "n_terms", "bits", "slices", F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int").alias("slot"))
-        bounded = _bounded(sizes.docs, sizes.terms or 1, k if bars is None else None)
-        return rows.join(packed, "slot").mapInArrow(bounded, "item long, doc_id long, score long")
+        return rows.withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int")).join(packed, "slot")
 
-    def ranked(scores: DataFrame) -> DataFrame:
+    def ranked(chosen: DataFrame) -> DataFrame:
+        """The best exact scores among the chosen documents."""
+        counted = texts.join(chosen.distinct(), "doc_id", "left_semi").mapInArrow(_counted, _COUNTED)
+        scores = met(counted).mapInArrow(_scored(*totals, k), "item long, doc_id long, score long")
         order = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
         return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-    first = _scored(texts, kept(ranked(candidates(None)), "first"), asked, sizes.docs, sizes.terms or 1)
-    bars = kept(ranked(first).where(F.col("rank") == k).select("item", F.col("score").alias("bar")), "bars")
-    found = _scored(texts, kept(candidates(bars), "candidates"), asked, sizes.docs, sizes.terms or 1)
-    return ranked(found).join(items.select("item", "item_id"), "item").select("item_id", "rank", "doc_id", "score")
+    slices = signed.select("doc_id", "n_terms", "bits", "slices")
+    likely = kept(met(slices).mapInArrow(_bounded(*totals, k), "doc_id long").distinct(), "likely")
+    bars = kept(ranked(likely).where(F.col("rank") == k).select("item", F.col("score").alias("bar")), "bars")
+    possible = kept(met(slices, bars).mapInArrow(_bounded(*totals, None), "doc_id long").distinct(), "possible")
+    return ranked(possible).join(items.select("item", "item_id"), "item").select("item_id", "rank", "doc_id", "score")
 
 
 def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:

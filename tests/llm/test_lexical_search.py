@@ -69,4 +69,4 @@ def test_repeated_and_missing_documents(spark, no_docs):
     assert search(no_docs, f"{path}/none", asked).count() == 0
     rows = spark.createDataFrame([(1, "one"), (1, "one"), (2, "two"), (2, "one two"), (3, "six"), (4, "seven")], "doc_id long, text string")
     sign(rows, f"{path}/some")
-    assert [(r.rank, r.doc_id) for r in search(rows, f"{path}/some", asked).orderBy("rank").collect()] == [(1, 2), (2, 2), (3, 1)]
+    assert [(r.rank, r.doc_id) for r in search(rows, f"{path}/some", asked).orderBy("rank").collect()] == [(1, 2), (2, 2), (3, 1), (4, 1)]
