@@ -43,6 +43,39 @@ def unfinished_plans(ledger: DataFrame) -> DataFrame:
     return planned.join(done, keys, "left_anti")
 
 
+def open_runs(ledger: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Ranges that runs which stopped before or during their commit have to land again.
+
+    A planned range is open while its consumer has no commit of that partition with
+    the same or a later run number.  A run with an open range is repeated with all its
+    planned ranges that are open or that it committed itself; those that only a later run
+    committed stay out.  Rows that repeat a range with another note or time count once.
+    Only the given partitions are looked at, since a ledger may serve several logs.
+
+    Returns consumer, batch_id (the run number), batch_ts, topic, part_id, from_offset,
+    until_offset and was_open.
+    """
+    here = ledger.join(partitions.select("topic", "part_id").distinct(), ["topic", "part_id"], "left_semi")
+    planned = here.where(F.col("state") == PLANNED).select(
+        *CONSUMER_PARTITION, "commit_seq", "from_offset", "until_offset", "batch_ts"
+    ).distinct()
+    done = here.where(F.col("state") == COMMITTED)
+    last = done.groupBy(*CONSUMER_PARTITION).agg(F.max("commit_seq").alias("last_seq"))
+    own = done.select(*CONSUMER_PARTITION, "commit_seq").distinct().withColumn("own", F.lit(True))
+    ranges = (
+        planned.join(last, CONSUMER_PARTITION, "left")
+        .join(own, [*CONSUMER_PARTITION, "commit_seq"], "left")
+        .withColumn("was_open", F.coalesce(F.col("last_seq") < F.col("commit_seq"), F.lit(True)))
+    )
+    run = Window.partitionBy("consumer", "commit_seq")
+    return (
+        ranges.withColumn("_repeat", F.max("was_open").over(run))
+        .where(F.col("_repeat") & (F.col("was_open") | F.col("own").isNotNull()))
+        .select("consumer", F.col("commit_seq").alias("batch_id"), "batch_ts", "topic", "part_id",
+                "from_offset", "until_offset", "was_open")
+    )
+
+
 def compact_ledger(ledger: DataFrame) -> DataFrame:
     """Each distinct ledger row once; rows differing in any column are all kept."""
     return ledger.distinct()

@@ -9,7 +9,9 @@ the largest offset (a rewind moves it back).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftlog.operators.messages import (
@@ -79,21 +81,31 @@ def count_from(log: DataFrame, starts: DataFrame) -> DataFrame:
     """Distinct messages at or after each consumer's ``from_offset`` in its partition.
 
     The start offsets of all consumers cut a partition into intervals.  Every
-    message is counted once, in its interval, however many consumers there are;
-    a consumer's count is the sum of the intervals from its start on.
+    message is counted once, in its interval, found by binary search; sums from the
+    last interval back then give the count for every start, so the work grows with
+    the messages and the consumers, not with pairs of either.
     """
-    cuts = starts.groupBy(*PARTITION).agg(F.collect_set("from_offset").alias("cuts"))
-    cut = F.array_max(F.filter("cuts", lambda c: c <= F.col("msg_offset")))
+    cuts = starts.groupBy(*PARTITION).agg(F.array_sort(F.collect_set("from_offset")).alias("cuts"))
     intervals = (
-        distinct_messages(log, []).join(cuts, PARTITION).groupBy(*PARTITION, cut.alias("cut")).agg(F.count("*").alias("n"))
-    )
-    return (
-        starts.select(*CONSUMER_PARTITION, "from_offset")
-        .join(intervals, PARTITION)
-        .where(F.col("cut") >= F.col("from_offset"))
-        .groupBy(*CONSUMER_PARTITION)
-        .agg(F.sum("n").alias("n_messages"))
+        distinct_messages(log, [])
+        .join(cuts, PARTITION)
+        .where(F.col("msg_offset") >= F.col("cuts")[0])
+        .groupBy(*PARTITION, _last_not_above("cuts", "msg_offset").alias("from_offset"))
+        .agg(F.count("*").alias("n"))
     )
+    later = Window.partitionBy(*PARTITION).orderBy(F.desc("from_offset"))
+    each = starts.select(*PARTITION, "from_offset").distinct().join(intervals, [*PARTITION, "from_offset"], "left")
+    sums = each.select(*PARTITION, "from_offset", F.coalesce(F.sum("n").over(later), F.lit(0)).alias("n_messages"))
+    return starts.select(*CONSUMER_PARTITION, "from_offset").join(sums, [*PARTITION, "from_offset"]).select(*CONSUMER_PARTITION, "n_messages")
+
+
+def _last_not_above(cuts: str, value: str) -> Column:
+    """The largest of the sorted ``cuts`` that is not above ``value``, which is at least the first."""
+    halves = F.sequence(F.lit(0), F.ceil(F.log2(F.size(cuts))).cast("int"))
+    # Each step goes on by a power of two if the value there is still not above; past the end it is null.
+    steps = F.transform(F.reverse(halves), lambda k: F.pow(F.lit(2), k).cast("int"))
+    at = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step) <= F.col(value), at + step).otherwise(at))
+    return F.get(cuts, at)
 
 
 def pending_ranges(ledger: DataFrame, log: DataFrame) -> DataFrame:
@@ -157,21 +169,38 @@ def position_bounds_check(ledger: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+#: Offset bounds that one filter holds at most.
+BOUND_GROUPS = 16
+
+
+def within_bounds(bounds: Sequence[tuple[str, int, int | None]]) -> Column:
+    """Literal filter for the rows of topics from a lowest to below a highest offset (None: no end).
+
+    Topics with similar bounds share one term, so the filter stays small however many topics
+    there are.  It may let rows of other ranges through, which a join on the exact ranges drops.
+    """
+    ordered = sorted(bounds, key=lambda b: (b[1], b[0]))
+    size = -(-len(ordered) // BOUND_GROUPS) or 1
+    keep = F.lit(False)
+    for group in (ordered[at : at + size] for at in range(0, len(ordered), size)):
+        term = F.col("topic").isin([topic for topic, _, _ in group]) & (F.col("msg_offset") >= min(low for _, low, _ in group))
+        highs = [high for _, _, high in group]
+        keep = keep | (term if None in highs else term & (F.col("msg_offset") < max(highs)))
+    return keep
+
+
 def select_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """Rows of the log inside the given ranges (repeated deliveries kept).
 
     The range table has at most one row per partition.  The lowest and highest
-    offset per topic are pushed into the scan as literals, so row groups outside
+    offsets of the topics are pushed into the scan as literals, so row groups outside
     them are skipped; the exact ranges are joined.
     """
     outer = ranges.groupBy("topic").agg(F.min("from_offset").alias("low"), F.max("until_offset").alias("high")).collect()
-    pushed = F.lit(False)
-    for r in outer:
-        pushed = pushed | ((F.col("topic") == r.topic) & (F.col("msg_offset") >= r.low) & (F.col("msg_offset") < r.high))
     bounds = ranges.select(
         F.col("topic").alias("_t"), F.col("part_id").alias("_p"), "from_offset", "until_offset"
     )
-    return log.where(pushed).join(
+    return log.where(within_bounds([(r.topic, r.low, r.high) for r in outer])).join(
         bounds,
         (F.col("topic") == F.col("_t"))
         & (F.col("part_id") == F.col("_p"))

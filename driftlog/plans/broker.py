@@ -63,7 +63,7 @@ def broker_ingest(spark: SparkSession, bootstrap: str, meta: DataFrame, paths: i
     An unfinished plan is fetched and landed first, as it was made.
     """
     ledger = ingest.read_ledger(spark, paths.ledger_path)
-    unfinished = ingest.open_plan(ledger, consumer)
+    unfinished = ingest.open_plan(meta, ledger, consumer)
     if unfinished is not None:
         ranges = [(r.topic, r.part_id, r.from_offset, r.until_offset) for r in unfinished.collect()]
         return ingest.run_ingest(spark, kafka.read_ranges(spark, bootstrap, ranges), paths, consumer, run_time)

@@ -15,10 +15,10 @@ One run of ``run_ingest``:
    rejected rows with a reason (dynamic overwrite of this batch only);
 6. appends ``committed`` ledger rows.
 
-A run that finds a plan newer than the consumer's last commit (a run that
-failed between write and commit) repeats exactly that plan with the same batch
-id and stamp, so its folders are overwritten rather than duplicated.  A run
-with nothing pending adds nothing.
+A run that finds an earlier one unfinished (it stopped before its commit, or while
+its committed rows were written) repeats that one with the same batch id and
+stamp, so its folders are overwritten rather than duplicated.  A run with nothing
+pending adds nothing.
 """
 
 from __future__ import annotations
@@ -31,12 +31,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlog.functions.routing import with_route
+from driftlog.operators.ledger import open_runs, unfinished_plans
+from driftlog.operators.log_index import extend_index, in_range_files, indexed_bounds
 from driftlog.operators.messages import PARTITION, in_topics, partition_bounds
 from driftlog.operators.positions import (
     COMMITTED,
     PLANNED,
     saved_positions,
     select_ranges,
+    within_bounds,
 )
 from driftlog.sinks.files import (
     DEFAULT_SLICE_OFFSETS,
@@ -49,6 +52,10 @@ from driftlog.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA
 from driftlog.workspace import path_exists
 
 BOUNDS_SCHEMA = "topic string, part_id int, first_offset bigint, end_offset bigint"
+OPEN_SCHEMA = (
+    "consumer string, batch_id bigint, batch_ts string, topic string, part_id int, "
+    "from_offset bigint, until_offset bigint, was_open boolean"
+)
 
 
 class PositionPastEnd(RuntimeError):
@@ -95,62 +102,48 @@ def copy_ledger(spark: SparkSession, source: DataFrame, ledger_path: str) -> Non
     source.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(ledger_path)
 
 
-def consumer_state(ledger: DataFrame, consumer: str):
-    """Last committed run, newest planned run and largest run number of a consumer, in one pass."""
-    return (
-        ledger.where(F.col("consumer") == consumer)
-        .agg(
-            F.max(F.when(F.col("state") == COMMITTED, F.col("commit_seq"))).alias("done"),
-            F.max(F.when(F.col("state") == PLANNED, F.col("commit_seq"))).alias("planned"),
-            F.max("commit_seq").alias("last"),
-        )
-        .first()
-    )
-
-
-def open_plan(ledger: DataFrame, consumer: str, state=None) -> DataFrame | None:
-    """Planned rows of the consumer's newest run if that run has no committed row yet."""
-    last = state if state is not None else consumer_state(ledger, consumer)
-    if last.planned is None or last.planned <= (last.done or 0):
+def open_plan(log: DataFrame, ledger: DataFrame, consumer: str) -> DataFrame | None:
+    """Ranges of the consumer's unfinished runs (see ``open_runs``), or None when all are finished."""
+    own = ledger.where(F.col("consumer") == consumer)
+    unfinished = unfinished_plans(own).select("topic").distinct().collect()
+    if not unfinished:
         return None
-    return (
-        ledger.where(
-            (F.col("consumer") == consumer)
-            & (F.col("state") == PLANNED)
-            & (F.col("commit_seq") == last.planned)
-        )
-        .select("topic", "part_id", "from_offset", "until_offset", "commit_seq", "batch_ts")
-        .distinct()
-    )
+    partitions = in_topics(log, [r.topic for r in unfinished]).select(*PARTITION).distinct()
+    ranges = log.sparkSession.createDataFrame(open_runs(own, partitions).collect(), OPEN_SCHEMA)
+    return None if ranges.isEmpty() else ranges
 
 
-def _new_data_filter(saved_rows: list) -> Column | None:
-    """Literal filter for the rows that can move a partition's end past its saved position.
+def rows_past_saved(log: DataFrame, saved_rows: list) -> DataFrame:
+    """The rows of the log that can move a partition's end past its saved position.
 
     A partition saved at ``s`` only needs offsets from ``s - 1`` on: if offset
     ``s - 1`` or later exists, the largest of them is the partition's largest;
-    if none exists, the partition ends before ``s``.  Partitions without a
-    saved position are read whole, because their first offset is needed.  The
-    bound is taken per topic (its smallest saved position).
-    Returns None (read everything) when there is no saved position.
+    if none exists, the partition ends before ``s``.
     """
-    if not saved_rows:
-        return None
-    by_topic: dict[str, list] = {}
+    lowest: dict[str, int] = {}
     for r in saved_rows:
-        by_topic.setdefault(r.topic, []).append(r)
-    keep = ~F.col("topic").isin(list(by_topic))
-    for topic, rows in by_topic.items():
-        in_topic = F.col("topic") == topic
-        keep = keep | (in_topic & ~F.col("part_id").isin([r.part_id for r in rows]))
-        keep = keep | (in_topic & (F.col("msg_offset") >= min(r.saved for r in rows) - 1))
-    return keep
+        lowest[r.topic] = min(r.saved - 1, lowest.get(r.topic, r.saved))
+    return log.where(within_bounds([(topic, low, None) for topic, low in lowest.items()]))
 
 
-def rows_past_saved(log: DataFrame, saved_rows: list) -> DataFrame:
-    """The rows of the log that planning has to read, given the saved positions."""
-    keep = _new_data_filter(saved_rows)
-    return log if keep is None else log.where(keep)
+def _bounds(log: DataFrame, saved_rows: list) -> list:
+    """First and end offset of every partition in the log, for planning.
+
+    Without saved positions the offsets are read once.  Otherwise the end of a saved
+    partition comes from the rows past its position, which Parquet finds by skipping row
+    groups when the log is stored in offset order; only new partitions, and those that end
+    before their position, are read whole.
+    """
+    if not saved_rows:
+        return partition_bounds(log).collect()
+    saved = {(r.topic, r.part_id) for r in saved_rows}
+    found = [r for r in partition_bounds(rows_past_saved(log, saved_rows)).collect() if (r.topic, r.part_id) in saved]
+    seen = {(r.topic, r.part_id) for r in found}
+    rest = [r for r in log.select(*PARTITION).distinct().collect() if (r.topic, r.part_id) not in seen]
+    if rest:
+        whole = log.sparkSession.createDataFrame(rest, "topic string, part_id int")
+        found += partition_bounds(in_topics(log, sorted({r.topic for r in rest})).join(whole, PARTITION, "left_semi")).collect()
+    return found
 
 
 def plan_ranges(
@@ -158,27 +151,19 @@ def plan_ranges(
     log: DataFrame,
     consumer: str,
     cap: int | None = None,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Per log partition: saved position, end, and the capped range to take next.
 
-    The log's bounds are computed only from rows that can matter (see
-    ``_new_data_filter``), which Parquet turns into skipped row groups when the
-    log is stored in offset order.  A saved partition with no such rows either
-    has no messages at all (it is then left out) or ends before its saved
-    position (it is then reported with its real end, so the run fails).
+    Positions and bounds have one row per partition.  The bounds are taken once and
+    become the plan, so files that arrive meanwhile are left to the next run.  An
+    ``index`` of the log's files (see ``operators.log_index``) gives them without a scan.
     """
     saved = (
         saved_positions(ledger.where(F.col("consumer") == consumer))
         .select(*PARTITION, F.col("resume_offset").alias("saved"))
     )
-    # Positions and bounds have one row per partition.  The bounds are taken once and
-    # become the plan, so files that arrive meanwhile are left to the next run.
-    saved_rows = saved.collect()
-    found = partition_bounds(rows_past_saved(log, saved_rows)).collect()
-    seen = {(r.topic, r.part_id) for r in found}
-    if any((r.topic, r.part_id) not in seen for r in saved_rows):
-        ended = saved.select(*PARTITION).join(log.sparkSession.createDataFrame(found, BOUNDS_SCHEMA), PARTITION, "left_anti")
-        found += partition_bounds(log.join(ended, PARTITION, "left_semi")).collect()
+    found = indexed_bounds(index).collect() if index is not None else _bounds(log, saved.collect())
     bounds = log.sparkSession.createDataFrame(found, BOUNDS_SCHEMA)
     start = F.coalesce("saved", "first_offset")
     until = F.col("end_offset") if cap is None else F.least(F.col("end_offset"), start + F.lit(cap))
@@ -225,19 +210,6 @@ def _ledger_rows(ranges: DataFrame, consumer: str, batch_id: int, batch_ts: str,
     )
 
 
-def _planned_ranges(spark: SparkSession, ledger_path: str, consumer: str, batch_id: int) -> DataFrame:
-    return (
-        read_ledger(spark, ledger_path)
-        .where(
-            (F.col("consumer") == consumer)
-            & (F.col("commit_seq") == batch_id)
-            & (F.col("state") == PLANNED)
-        )
-        .select("topic", "part_id", "from_offset", "until_offset")
-        .distinct()
-    )
-
-
 def prepare_landing(rows: DataFrame, batch_id: int, batch_ts: str, keep_suffix: bool = False,
                     slice_offsets: int = DEFAULT_SLICE_OFFSETS) -> DataFrame:
     """Route rows, attach the batch and cluster them for writing, de-duplicated."""
@@ -278,43 +250,81 @@ def run_ingest(
     keep_suffix: bool = False,
     before_commit: Callable[[IngestRun], None] | None = None,
     slice_offsets: int = DEFAULT_SLICE_OFFSETS,
+    index_path: str | None = None,
 ) -> IngestRun:
     """Run one ingest of ``log`` for ``consumer``; see the module docstring.
 
     ``topics`` and ``cap`` shape a new plan.  A repeated plan is landed as it was
     made, whatever this run's topics and cap are, because all of it is committed.
+
+    With ``index_path``, planning reads the index of the log's files that is kept there,
+    and the batch opens only files that hold its ranges.
     """
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
     ledger = read_ledger(spark, paths.ledger_path)
+    index = extend_index(spark, log, index_path) if index_path else None
+
+    plan = plan_ranges(ledger, in_topics(log, topics), consumer, cap, None if index is None else in_topics(index, topics))
+    pending = _check_positions(plan, consumer)
+    unfinished = open_plan(log, ledger, consumer)
+    if unfinished is not None:
+        return _finish_runs(spark, log, paths, consumer, unfinished, keep_suffix, before_commit, slice_offsets, index)[-1]
+    if not pending:
+        return IngestRun(consumer, None, None, False, False)
+    batch_id, batch_ts = _next_seq(ledger, consumer), utc_stamp(run_time)
+    ranges = plan.where(F.col("from_offset") < F.col("until_offset")).select(*PARTITION, "from_offset", "until_offset")
+    append_ledger(_ledger_rows(ranges, consumer, batch_id, batch_ts, PLANNED, run_time), paths.ledger_path)
+    run = IngestRun(consumer, batch_id, batch_ts, False, True)
+    _land_run(spark, log, paths, run, ranges, ranges, keep_suffix, before_commit, slice_offsets, index)
+    return run
+
 
-    state = consumer_state(ledger, consumer)
-    reopened = open_plan(ledger, consumer, state)
-    if reopened is not None:
-        stamp = reopened.agg(F.min("batch_ts"), F.min("commit_seq")).first()
-        batch_ts, batch_id = stamp[0], stamp[1]
-        reused = True
-    else:
-        reused = False
-        batch_id = (state.last or 0) + 1
-        batch_ts = utc_stamp(run_time)
-        plan = plan_ranges(ledger, in_topics(log, topics), consumer, cap)
-        if not _check_positions(plan, consumer):
-            return IngestRun(consumer, None, None, False, False)
-        todo = plan.where(F.col("from_offset") < F.col("until_offset"))
-        append_ledger(_ledger_rows(todo, consumer, batch_id, batch_ts, PLANNED, run_time), paths.ledger_path)
-
-    ranges = _planned_ranges(spark, paths.ledger_path, consumer, batch_id)
-    rows = select_ranges(log, ranges)
-    land_batch(prepare_landing(rows, batch_id, batch_ts, keep_suffix, slice_offsets), paths)
-
-    run = IngestRun(consumer, batch_id, batch_ts, reused, True)
+def _land_run(spark, log, paths, run, ranges, to_commit, keep_suffix=False, before_commit=None,
+              slice_offsets=DEFAULT_SLICE_OFFSETS, index=None) -> None:
+    """Land the ranges of a run in its own folders, then commit ``to_commit`` of them."""
+    rows = select_ranges(log if index is None else in_range_files(log, index, ranges), ranges)
+    land_batch(prepare_landing(rows, run.batch_id, run.batch_ts, keep_suffix, slice_offsets), paths)
     if before_commit is not None:
         before_commit(run)
     done_at = dt.datetime.now(dt.timezone.utc)
-    append_ledger(
-        _ledger_rows(ranges, consumer, batch_id, batch_ts, COMMITTED, done_at), paths.ledger_path
-    )
-    return run
+    append_ledger(_ledger_rows(to_commit, run.consumer, run.batch_id, run.batch_ts, COMMITTED, done_at), paths.ledger_path)
+
+
+def _finish_runs(spark, log, paths, consumer, unfinished, keep_suffix=False, before_commit=None,
+                 slice_offsets=DEFAULT_SLICE_OFFSETS, index=None) -> list[IngestRun]:
+    """Land unfinished runs again under their own batch ids and stamps, oldest first."""
+    runs = []
+    for batch in unfinished.select("batch_id", "batch_ts").distinct().orderBy("batch_id").collect():
+        ranges = unfinished.where(F.col("batch_id") == batch.batch_id)
+        run = IngestRun(consumer, batch.batch_id, batch.batch_ts, True, True)
+        _land_run(spark, log, paths, run, ranges, ranges.where("was_open"), keep_suffix, before_commit, slice_offsets, index)
+        runs.append(run)
+    return runs
+
+
+def recover_open_runs(spark: SparkSession, log: DataFrame, paths: IngestPaths, consumer: str) -> DataFrame:
+    """Finish every run of ``consumer`` that stopped before or during its commit.
+
+    Each is landed again in place, with the ranges that ``open_runs`` names, and only its
+    open ranges are committed, after the write.  Returns those ranges; none when there was
+    nothing to do.
+    """
+    unfinished = open_plan(log, read_ledger(spark, paths.ledger_path), consumer)
+    if unfinished is None:
+        return spark.createDataFrame([], OPEN_SCHEMA)
+    _finish_runs(spark, log, paths, consumer, unfinished)
+    return unfinished
+
+
+def run_until_new(spark: SparkSession, log: DataFrame, paths: IngestPaths, consumer: str,
+                  run_time: dt.datetime | None = None, **options) -> list[IngestRun]:
+    """Finish what earlier runs left open, then take the new messages; the runs that landed."""
+    runs = []
+    while (run := run_ingest(spark, log, paths, consumer, run_time, **options)).landed:
+        runs.append(run)
+        if not run.reused_plan:
+            break
+    return runs
 
 
 def run_until_caught_up(

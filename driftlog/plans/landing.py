@@ -17,7 +17,7 @@ from driftlog.functions.text import decode_utf8
 from driftlog.operators import ledger as ledger_ops
 from driftlog.operators.messages import MESSAGE_ID, PARTITION, distinct_messages
 from driftlog.operators.offset_exchange import import_json_docs, import_text_docs, latest_valid_docs
-from driftlog.operators.positions import COMMITTED, select_ranges
+from driftlog.operators.positions import COMMITTED, saved_positions, select_ranges
 from driftlog.operators.reconcile import landing_reconciliation as reconcile
 from driftlog.operators.subscriptions import DEFAULT_CAP, rate_cap, topic_entries
 from driftlog.plans import ingest
@@ -77,14 +77,14 @@ def landed_rows(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
     return manifest.join(payloads, MESSAGE_ID).select(*INGEST_COLUMNS)
 
 
-def batch_ranges(spark: SparkSession, ledger_path: str, consumer: str, batch_id: int) -> DataFrame:
-    """The ranges a committed batch of ``consumer`` covers, from the ledger."""
+def batch_ranges(spark: SparkSession, ledger_path: str, consumer: str, batch_ids: list[int]) -> DataFrame:
+    """The range that committed batches of ``consumer`` cover in each partition, from the ledger."""
     return (
         read_ledger(spark, ledger_path)
-        .where((F.col("consumer") == consumer) & (F.col("commit_seq") == batch_id)
+        .where((F.col("consumer") == consumer) & F.col("commit_seq").isin(batch_ids)
                & (F.col("state") == COMMITTED))
-        .select(*PARTITION, "from_offset", "until_offset")
-        .distinct()
+        .groupBy(*PARTITION)
+        .agg(F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"))
     )
 
 
@@ -93,11 +93,15 @@ def incremental_ingest(spark: SparkSession, base_dir: str, consumer: str = LANDI
     """Land everything new for ``consumer`` and return the landed messages."""
     paths = workspace(spark, base_dir, "incremental_ingest")
     log = tables.messages(spark, base_dir)
-    run = ingest.run_ingest(spark, log, paths, consumer, run_time)
-    if not run.landed:
+    start = saved_positions(read_ledger(spark, paths.ledger_path).where(F.col("consumer") == consumer))
+    runs = ingest.run_until_new(spark, log, paths, consumer, run_time)
+    if not runs:
         return spark.createDataFrame([], INGEST_SCHEMA)
-    read = select_ranges(log, batch_ranges(spark, paths.ledger_path, consumer, run.batch_id))
-    return landed_rows(spark, read, paths.landing_root)
+    # A repeated run may land messages again that it had committed; they are not new.
+    read = select_ranges(log, batch_ranges(spark, paths.ledger_path, consumer, [r.batch_id for r in runs]))
+    landed_now = landed_rows(spark, read, paths.landing_root)
+    before = spark.createDataFrame(start.select(*PARTITION, "resume_offset").collect(), "topic string, part_id int, resume_offset bigint")
+    return landed_now.join(before, PARTITION, "left").where("resume_offset is null or msg_offset >= resume_offset").select(*INGEST_COLUMNS)
 
 
 def ingest_rejects(spark: SparkSession, base_dir: str, consumer: str = REJECTS_CONSUMER,

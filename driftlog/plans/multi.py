@@ -49,8 +49,8 @@ def ingest_all_subscribed(
         root = f"{work_root}/consumers/{plan.consumer}/{plan.landing_root.strip('/')}"
         paths = IngestPaths(f"{root}/landing", ledger_path, f"{root}/rejects")
         try:
-            ingest.run_ingest(spark, log, paths, plan.consumer, run_time,
-                              topics=list(plan.topics), keep_suffix=bool(plan.keep_suffix))
+            ingest.run_until_new(spark, log, paths, plan.consumer, run_time,
+                                 topics=list(plan.topics), keep_suffix=bool(plan.keep_suffix))
         except PositionPastEnd:
             pass
         topics = spark.createDataFrame([(plan.consumer, t, t in known) for t in plan.topics],
