@@ -105,10 +105,11 @@ def copy_ledger(spark: SparkSession, source: DataFrame, ledger_path: str) -> Non
 def open_plan(log: DataFrame, ledger: DataFrame, consumer: str) -> DataFrame | None:
     """Ranges of the consumer's unfinished runs (see ``open_runs``), or None when all are finished."""
     own = ledger.where(F.col("consumer") == consumer)
-    unfinished = unfinished_plans(own).select("topic").distinct().collect()
-    if not unfinished:
+    unfinished = unfinished_plans(own).select("commit_seq").distinct()
+    topics = own.join(unfinished, "commit_seq", "left_semi").select("topic").distinct().collect()
+    if not topics:
         return None
-    partitions = in_topics(log, [r.topic for r in unfinished]).select(*PARTITION).distinct()
+    partitions = in_topics(log, [r.topic for r in topics]).select(*PARTITION).distinct()
     ranges = log.sparkSession.createDataFrame(open_runs(own, partitions).collect(), OPEN_SCHEMA)
     return None if ranges.isEmpty() else ranges
 

@@ -88,6 +88,34 @@ def batch_ranges(spark: SparkSession, ledger_path: str, consumer: str, batch_ids
     )
 
 
+def batch_totals(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Messages that each batch landed and rejected of each partition, from what it wrote."""
+    kinds = [("n_landed", landed.read_manifest(spark, paths.landing_root)), ("n_rejected", read_written(spark, paths.rejects_root, files.REJECTS_SCHEMA))]
+    counted = [rows.select("batch_id", *PARTITION, *(F.lit(int(name == n)).alias(n) for n in ("n_landed", "n_rejected"))) for name, rows in kinds]
+    return counted[0].unionByName(counted[1]).groupBy("batch_id", *PARTITION).agg(
+        F.sum("n_landed").alias("n_landed"), F.sum("n_rejected").alias("n_rejected")
+    )
+
+
+def open_run_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Finish every consumer's open runs; returns the repeated ranges with what they landed.
+
+    Each consumer lands in a root of its own, since batch numbers belong to a consumer.
+    """
+    paths = workspace(spark, base_dir, "open_run_recovery")
+    log = tables.messages(spark, base_dir)
+    ledger = read_ledger(spark, paths.ledger_path)
+    found = spark.createDataFrame([], f"{ingest.OPEN_SCHEMA}, n_landed bigint, n_rejected bigint")
+    for row in ledger_ops.unfinished_plans(ledger).select("consumer").distinct().collect():
+        own = IngestPaths(f"{paths.landing_root}/{row.consumer}", paths.ledger_path, f"{paths.rejects_root}/{row.consumer}")
+        repeated = ingest.recover_open_runs(spark, log, own, row.consumer)
+        if not ingest.recover_open_runs(spark, log, own, row.consumer).isEmpty():
+            raise RuntimeError(f"runs of {row.consumer!r} are still open after their recovery")
+        totals = batch_totals(spark, own)
+        found = found.unionByName(repeated.join(totals, ["batch_id", *PARTITION], "left").fillna(0, ["n_landed", "n_rejected"]))
+    return found.select("consumer", "batch_id", "batch_ts", *PARTITION, "from_offset", "until_offset", "was_open", "n_landed", "n_rejected")
+
+
 def incremental_ingest(spark: SparkSession, base_dir: str, consumer: str = LANDING_CONSUMER,
                        run_time: dt.datetime = RUN_TIME) -> DataFrame:
     """Land everything new for ``consumer`` and return the landed messages."""

@@ -9,6 +9,8 @@ after a failure overwrites that batch's folders and nothing else.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def offset_slice(slice_offsets: int = DEFAULT_SLICE_OFFSETS):
 
 
 def cluster_for_landing(
-    rows: DataFrame, slice_offsets: int = DEFAULT_SLICE_OFFSETS, dedup: bool = True
+    rows: DataFrame, slice_offsets: int = DEFAULT_SLICE_OFFSETS, dedup: bool = True, within: Sequence[str] = ()
 ) -> DataFrame:
     """One shuffle that both de-duplicates repeated deliveries and groups rows for writing.
 
@@ -39,9 +41,10 @@ def cluster_for_landing(
     de-duplication keys contain all of these, so Spark reuses the same
     partitioning for it instead of shuffling again.  Unroutable rows (null
     route) travel along and can be split off afterwards.  With ``dedup``
-    false every delivered copy is kept.
+    false every delivered copy is kept.  ``within`` names further columns that
+    choose a row's folder.
     """
-    keys = [*ROUTE, "topic", "part_id", "_slice"]
+    keys = [*ROUTE, *within, "topic", "part_id", "_slice"]
     clustered = rows.withColumn("_slice", offset_slice(slice_offsets)).repartition(*keys)
     if dedup:
         clustered = clustered.dropDuplicates([*keys, "msg_offset"])
