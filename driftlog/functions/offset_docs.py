@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 _JSON_INT_KEY = r'"[+-]?[0-9]+"'
 _JSON_INT_VALUE = r"-?(?:0|[1-9][0-9]*)"
-_JSON_ENTRY = rf"\s*{_JSON_INT_KEY}\s*:\s*{_JSON_INT_VALUE}\s*"
-JSON_DOC_PATTERN = rf"^\s*\{{(?:{_JSON_ENTRY}(?:,{_JSON_ENTRY})*+|\s*)\}}\s*\z"
-JSON_PAIR_PATTERN = r'"([+-]?[0-9]+)"\s*:\s*(-?[0-9]+)'
+_BLANKS = r"[ \t\r\n]*"  # JSON knows no other white space
+_JSON_ENTRY = rf"{_BLANKS}{_JSON_INT_KEY}{_BLANKS}:{_BLANKS}{_JSON_INT_VALUE}{_BLANKS}"
+JSON_DOC_PATTERN = rf"^{_BLANKS}\{{(?:{_JSON_ENTRY}(?:,{_JSON_ENTRY})*+|{_BLANKS})\}}{_BLANKS}\z"
+JSON_PAIR_PATTERN = rf'"([+-]?[0-9]+)"{_BLANKS}:{_BLANKS}(-?[0-9]+)'
 
 _TEXT_PAIR = r"[+-]?[0-9]+:[+-]?[0-9]+"
 TEXT_DOC_PATTERN = rf"^{_TEXT_PAIR}(?:,{_TEXT_PAIR})*+\z"

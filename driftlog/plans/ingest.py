@@ -34,6 +34,7 @@ from driftlog.functions.routing import with_route
 from driftlog.operators.ledger import open_runs, unfinished_plans
 from driftlog.operators.log_index import extend_index, in_range_files, indexed_bounds
 from driftlog.operators.messages import PARTITION, in_topics, partition_bounds
+from driftlog.plans.claims import sole_run
 from driftlog.operators.positions import (
     COMMITTED,
     PLANNED,
@@ -190,7 +191,8 @@ def _check_positions(ranges: DataFrame, consumer: str) -> int:
     return counts.todo
 
 
-def _next_seq(ledger: DataFrame, consumer: str) -> int:
+def next_run(ledger: DataFrame, consumer: str) -> int:
+    """The number after the consumer's last run, planned or committed."""
     row = ledger.where(F.col("consumer") == consumer).agg(F.max("commit_seq")).first()
     return (row[0] or 0) + 1
 
@@ -226,18 +228,16 @@ def prepare_landing(rows: DataFrame, batch_id: int, batch_ts: str, keep_suffix:
 def land_batch(clustered: DataFrame, paths: IngestPaths, max_records_per_file: int | None = None) -> None:
     """Write the landed text, its manifest and the rejects of one clustered batch.
 
-    Payloads are moved and written once and not kept: the manifest and the
-    rejects come from scans of their own, without payloads.
+    Payloads are moved and written once and not kept.  The manifest and the rejects
+    share a second scan without payloads, whose narrow rows are kept until both are written.
     """
-    good = clustered.where(F.col("reason").isNull())
-    write_routed_text(good, paths.landing_root, max_records_per_file)
-    write_manifest(good, paths.landing_root)
-    write_rejects(
-        clustered.where(F.col("reason").isNotNull()).select(
-            "topic", "part_id", "msg_offset", "msg_key", "reason", "batch_ts", "batch_id"
-        ),
-        paths.rejects_root,
-    )
+    write_routed_text(clustered.where(F.col("reason").isNull()), paths.landing_root, max_records_per_file)
+    narrow = clustered.select("topic", "part_id", "msg_offset", "msg_key", "source_system", "table_name", "reason", "batch_ts", "batch_id").persist()
+    try:
+        write_manifest(narrow.where(F.col("reason").isNull()), paths.landing_root)
+        write_rejects(narrow.where(F.col("reason").isNotNull()).drop("source_system", "table_name"), paths.rejects_root)
+    finally:
+        narrow.unpersist()
 
 
 def run_ingest(
@@ -258,26 +258,30 @@ def run_ingest(
     ``topics`` and ``cap`` shape a new plan.  A repeated plan is landed as it was
     made, whatever this run's topics and cap are, because all of it is committed.
 
+    Only one run of a consumer is at work at a time; a second one raises ``ConsumerBusy``
+    before it writes anything.
+
     With ``index_path``, planning reads the index of the log's files that is kept there,
     and the batch opens only files that hold its ranges.
     """
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
-    ledger = read_ledger(spark, paths.ledger_path)
-    index = extend_index(spark, log, index_path) if index_path else None
-
-    plan = plan_ranges(ledger, in_topics(log, topics), consumer, cap, None if index is None else in_topics(index, topics))
-    pending = _check_positions(plan, consumer)
-    unfinished = open_plan(log, ledger, consumer)
-    if unfinished is not None:
-        return _finish_runs(spark, log, paths, consumer, unfinished, keep_suffix, before_commit, slice_offsets, index)[-1]
-    if not pending:
-        return IngestRun(consumer, None, None, False, False)
-    batch_id, batch_ts = _next_seq(ledger, consumer), utc_stamp(run_time)
-    ranges = plan.where(F.col("from_offset") < F.col("until_offset")).select(*PARTITION, "from_offset", "until_offset")
-    append_ledger(_ledger_rows(ranges, consumer, batch_id, batch_ts, PLANNED, run_time), paths.ledger_path)
-    run = IngestRun(consumer, batch_id, batch_ts, False, True)
-    _land_run(spark, log, paths, run, ranges, ranges, keep_suffix, before_commit, slice_offsets, index)
-    return run
+    with sole_run(spark, paths.ledger_path, consumer):
+        ledger = read_ledger(spark, paths.ledger_path)
+        index = extend_index(spark, log, index_path) if index_path else None
+
+        plan = plan_ranges(ledger, in_topics(log, topics), consumer, cap, None if index is None else in_topics(index, topics))
+        pending = _check_positions(plan, consumer)
+        unfinished = open_plan(log, ledger, consumer)
+        if unfinished is not None:
+            return _finish_runs(spark, log, paths, consumer, unfinished, keep_suffix, before_commit, slice_offsets, index)[-1]
+        if not pending:
+            return IngestRun(consumer, None, None, False, False)
+        batch_id, batch_ts = next_run(ledger, consumer), utc_stamp(run_time)
+        ranges = plan.where(F.col("from_offset") < F.col("until_offset")).select(*PARTITION, "from_offset", "until_offset")
+        append_ledger(_ledger_rows(ranges, consumer, batch_id, batch_ts, PLANNED, run_time), paths.ledger_path)
+        run = IngestRun(consumer, batch_id, batch_ts, False, True)
+        _land_run(spark, log, paths, run, ranges, ranges, keep_suffix, before_commit, slice_offsets, index)
+        return run
 
 
 def _land_run(spark, log, paths, run, ranges, to_commit, keep_suffix=False, before_commit=None,
@@ -287,8 +291,13 @@ def _land_run(spark, log, paths, run, ranges, to_commit, keep_suffix=False, befo
     land_batch(prepare_landing(rows, run.batch_id, run.batch_ts, keep_suffix, slice_offsets), paths)
     if before_commit is not None:
         before_commit(run)
+    commit_ranges(to_commit, paths.ledger_path, run.consumer, run.batch_id, run.batch_ts)
+
+
+def commit_ranges(ranges: DataFrame, ledger_path: str, consumer: str, batch_id: int, batch_ts: str) -> None:
+    """Record ranges as landed by a run."""
     done_at = dt.datetime.now(dt.timezone.utc)
-    append_ledger(_ledger_rows(to_commit, run.consumer, run.batch_id, run.batch_ts, COMMITTED, done_at), paths.ledger_path)
+    append_ledger(_ledger_rows(ranges, consumer, batch_id, batch_ts, COMMITTED, done_at), ledger_path)
 
 
 def _finish_runs(spark, log, paths, consumer, unfinished, keep_suffix=False, before_commit=None,
@@ -310,11 +319,35 @@ def recover_open_runs(spark: SparkSession, log: DataFrame, paths: IngestPaths, c
     open ranges are committed, after the write.  Returns those ranges; none when there was
     nothing to do.
     """
-    unfinished = open_plan(log, read_ledger(spark, paths.ledger_path), consumer)
-    if unfinished is None:
-        return spark.createDataFrame([], OPEN_SCHEMA)
-    _finish_runs(spark, log, paths, consumer, unfinished)
-    return unfinished
+    with sole_run(spark, paths.ledger_path, consumer):
+        unfinished = open_plan(log, read_ledger(spark, paths.ledger_path), consumer)
+        if unfinished is None:
+            return spark.createDataFrame([], OPEN_SCHEMA)
+        _finish_runs(spark, log, paths, consumer, unfinished)
+        return unfinished
+
+
+def recover_expired(spark: SparkSession, archive: DataFrame, broker_bounds: DataFrame, paths: IngestPaths,
+                    consumer: str, run_time: dt.datetime | None = None) -> IngestRun:
+    """Land from an archive what the broker deleted before ``consumer`` had read it.
+
+    That is, per partition, everything from the saved position to the earliest offset that
+    the broker still holds, where the position then stands.  Partitions without a saved
+    position missed nothing.  Nothing is planned in the ledger: a run that stops is repeated
+    from the archive under the same batch id, not from the broker's log.
+    """
+    run_time = run_time or dt.datetime.now(dt.timezone.utc)
+    with sole_run(spark, paths.ledger_path, consumer):
+        ledger = read_ledger(spark, paths.ledger_path)
+        saved = saved_positions(ledger.where(F.col("consumer") == consumer)).select(*PARTITION, F.col("resume_offset").alias("from_offset"))
+        held = broker_bounds.groupBy(*PARTITION).agg(F.max("earliest_offset").alias("until_offset"))
+        missed = saved.join(held, PARTITION).where("from_offset < until_offset").collect()
+        if not missed:
+            return IngestRun(consumer, None, None, False, False)
+        ranges = spark.createDataFrame(missed, "topic string, part_id int, from_offset bigint, until_offset bigint")
+        run = IngestRun(consumer, next_run(ledger, consumer), utc_stamp(run_time), False, True)
+        _land_run(spark, archive, paths, run, ranges, ranges)
+        return run
 
 
 def run_until_new(spark: SparkSession, log: DataFrame, paths: IngestPaths, consumer: str,
@@ -365,7 +398,7 @@ def skip_to_latest(
     """
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
     ledger = read_ledger(spark, ledger_path)
-    batch_id = _next_seq(ledger, consumer)
+    batch_id = next_run(ledger, consumer)
     ends = partition_bounds(log.where(F.col("topic") == topic)).select(
         *PARTITION, F.col("end_offset").alias("from_offset"), F.col("end_offset").alias("until_offset")
     )

@@ -8,6 +8,8 @@ there, and returns what it landed or recorded, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from driftlog.operators.positions import COMMITTED, saved_positions, select_rang
 from driftlog.operators.reconcile import landing_reconciliation as reconcile
 from driftlog.operators.subscriptions import DEFAULT_CAP, rate_cap, topic_entries
 from driftlog.plans import ingest
+from driftlog.plans.claims import ConsumerBusy
 from driftlog.plans.ingest import IngestPaths, PositionPastEnd, copy_ledger, read_ledger
 from driftlog.sinks import files
 from driftlog.sources import landed, tables
@@ -34,8 +37,6 @@ SKIP_TOPIC = "cdc.retail"
 RECONCILE_CAP = 500
 COMMITTED_READ_CAP = 200
 FILE_BOUND = 20_000
-COMPACT_TOPIC = "cdc.core"
-COMPACT_FILES_PER_ROUTE = 4
 PAIR_TOPIC = "ops.audit"
 VALUE_TOPIC = "cdc.retail"
 BACKFILL_ROUTE = ("core", "payments")
@@ -116,6 +117,57 @@ def open_run_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("consumer", "batch_id", "batch_ts", *PARTITION, "from_offset", "until_offset", "was_open", "n_landed", "n_rejected")
 
 
+def run_totals(spark: SparkSession, paths: IngestPaths, consumer: str, runs: list[ingest.IngestRun]) -> DataFrame:
+    """Per run (numbered from 1) and partition: the range it committed, and what it landed and rejected."""
+    numbers = spark.createDataFrame([(n, r.batch_id) for n, r in enumerate(runs, start=1) if r.landed], "run_no int, batch_id bigint")
+    committed = read_ledger(spark, paths.ledger_path).where((F.col("consumer") == consumer) & (F.col("state") == COMMITTED)).select(
+        F.col("commit_seq").alias("batch_id"), *PARTITION, "from_offset", "until_offset"
+    ).distinct()
+    return committed.join(numbers, "batch_id").join(batch_totals(spark, paths), ["batch_id", *PARTITION]).select(
+        "run_no", *PARTITION, "from_offset", "until_offset", "n_landed", "n_rejected"
+    )
+
+
+def expired_message_recovery(spark: SparkSession, base_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
+    """Land for every consumer what the broker deleted unread; returns the landed messages."""
+    paths = workspace(spark, base_dir, "expired_message_recovery")
+    archive, held = tables.messages(spark, base_dir), tables.read_table(spark, base_dir, "broker_bounds")
+    found = spark.createDataFrame([], f"consumer string, {INGEST_SCHEMA}")
+    for row in read_ledger(spark, paths.ledger_path).select("consumer").distinct().collect():
+        own = IngestPaths(f"{paths.landing_root}/{row.consumer}", paths.ledger_path, f"{paths.rejects_root}/{row.consumer}")
+        run = ingest.recover_expired(spark, archive, held, own, row.consumer, run_time)
+        if not run.landed:
+            continue
+        if ingest.recover_expired(spark, archive, held, own, row.consumer, run_time).landed:
+            raise RuntimeError(f"{row.consumer!r} still misses messages after their recovery")
+        read = select_ranges(archive, batch_ranges(spark, paths.ledger_path, row.consumer, [run.batch_id]))
+        found = found.unionByName(landed_rows(spark, read, own.landing_root).withColumn("consumer", F.lit(row.consumer)))
+    return found.select("consumer", "source_system", "table_name", *MESSAGE_ID, "payload")
+
+
+def simultaneous_runs(spark: SparkSession, base_dir: str, consumer: str = "twice") -> DataFrame:
+    """Start two runs of a new consumer at once; returns what the one that was let through landed."""
+    work = fresh_dir(spark, "simultaneous_runs")
+    paths = IngestPaths(f"{work}/landing", f"{work}/ledger", f"{work}/rejects")
+    log = tables.messages(spark, base_dir)
+    start = threading.Barrier(2)
+
+    def run() -> ingest.IngestRun | ConsumerBusy:
+        start.wait()
+        try:
+            return ingest.run_ingest(spark, log, paths, consumer, RUN_TIME)
+        except ConsumerBusy as stopped:
+            return stopped
+
+    with ThreadPoolExecutor(2) as both:
+        ends = [f.result() for f in [both.submit(run), both.submit(run)]]
+    if sum(isinstance(end, ConsumerBusy) for end in ends) != 1:
+        raise RuntimeError(f"one of two runs should have stopped: {ends}")
+    return landed.read_landed_text(spark, paths.landing_root).groupBy("source_system", "table_name").agg(
+        F.count_distinct("batch_id").alias("n_batches"), F.count("*").alias("n_lines")
+    )
+
+
 def incremental_ingest(spark: SparkSession, base_dir: str, consumer: str = LANDING_CONSUMER,
                        run_time: dt.datetime = RUN_TIME) -> DataFrame:
     """Land everything new for ``consumer`` and return the landed messages."""

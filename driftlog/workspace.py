@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -66,6 +67,27 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
+def create_new_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless it exists already; of several callers only one gets True.
+
+    The store decides, so it must create files exclusively, as HDFS and local disks do.
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        if fs.getScheme() == "file":
+            empty = spark.sparkContext._gateway.new_array(jvm.java.nio.file.attribute.FileAttribute, 0)
+            jvm.java.nio.file.Files.createFile(jvm.java.io.File(jpath.toUri().getPath()).toPath(), empty)
+        else:
+            fs.create(jpath, False).close()
+    except Py4JJavaError as failure:
+        if "AlreadyExists" in failure.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
 def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet rows that a job wrote under ``path``; none when it had nothing to write."""
     if not path_exists(spark, path):

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["messages", "blob_messages", "offset_ledger", "offset_docs", "partition_meta", "subscriptions"]
+TABLES = ["messages", "blob_messages", "offset_ledger", "offset_docs", "partition_meta", "subscriptions", "broker_bounds"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
