@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftlog.llm.arrow_text import LOWER, ByteHasher, blocks, mix, whole_text, words
+from driftlog.llm.bitmaps import BITS, bitmap, may_hold
 from driftlog.llm.top_scores import TopScores
 from driftlog.workspace import fresh_dir
 
@@ -35,10 +36,13 @@ COUNTS = np.array([1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256])
 #: Least bits of a signature for each hashed count, and bits that each of them sets.
 BITS_EACH, BITS_SET = 12, 4
 #: Bytes of text that are signed or scored at once, and items that meet them.
-TEXT_BYTES, ITEMS_AT_ONCE = 4 << 20, 256
+TEXT_BYTES, ITEMS_AT_ONCE = 2 << 20, 256
+#: Rows of the index that a block of items meets in one group.
+ROWS_AT_ONCE = 128
 #: Weight of document length in the score, in hundredths.
 LENGTH_SHARE = 50
 _INDEX = "doc_id array<long>, n_terms array<long>, bits int, slices binary, terms array<string>, holders array<long>"
+_FOUND = "item long, doc_id long, score long"
 _COUNTED = "doc_id array<long>, n_terms array<long>, terms array<string>, doc array<int>, term array<int>, times array<long>"
 
 
@@ -110,13 +114,12 @@ def sign(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "te
 class _Asked:
     """The terms of a block of items, with their weights."""
 
-    def __init__(self, asked: pa.StructArray):
-        item = asked.field("item").to_numpy()
-        order = np.argsort(item, kind="stable")
-        coded = asked.field("term").dictionary_encode()
-        self.items, self._first = np.unique(item[order], return_index=True)
-        self.terms, self._term = coded.dictionary, coded.indices.to_numpy()[order]
-        self._weight, self.bar = asked.field("weight").to_numpy()[order, None], asked.field("bar").to_numpy()[order][self._first]
+    def __init__(self, asked: pa.Table):
+        asked = asked.combine_chunks().sort_by("item")
+        coded = asked["term"].combine_chunks().dictionary_encode()
+        self.items, self._first = np.unique(asked["item"].to_numpy(), return_index=True)
+        self.terms, self._term = coded.dictionary, coded.indices.to_numpy()
+        self._weight, self.bar = asked["weight"].to_numpy()[:, None], asked["bar"].to_numpy()[self._first]
 
     def totals(self, worth: np.ndarray) -> np.ndarray:
         """The score of each item for each document, from the worth of (term, document)."""
@@ -144,54 +147,74 @@ def _bounds(table: np.ndarray, bits: int, hashes: np.ndarray, size: np.ndarray)
     return worth
 
 
+def _each(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The rows one by one."""
+    for batch in rows.to_batches():
+        yield from (batch.slice(i, 1) for i in range(batch.num_rows))
+
+
 def _bounded(all_docs: int, all_terms: int, keep: int | None) -> Callable:
-    """Documents of the index whose bounds are among the ``keep`` highest of an item in a task.
+    """Documents of the index whose bounds are among the ``keep`` highest of an item in a group.
 
     Without ``keep``, those that reach the bar of an item.
     """
 
+    def run(rows: pa.Table, items: pa.Table) -> pa.Table:
+        found, top = [np.zeros(0, np.int64)], TopScores(np.zeros(0, np.int64), 1)
+        if rows.num_rows and items.num_rows:
+            asked = _Asked(items)
+            hashes, top = _hashes(asked.terms, ByteHasher()), TopScores(asked.items, keep or 1)
+            for row in _each(rows):
+                ids, bits = row.column("doc_id").flatten(), row.column("bits")[0].as_py()
+                table = np.frombuffer(row.column("slices")[0].as_buffer(), np.uint8).reshape(1 << bits, -1)
+                size = _sizes(row.column("n_terms").flatten().to_numpy(), all_docs, all_terms)
+                bound = asked.totals(_bounds(table, bits, hashes, size)).astype(np.int64)
+                usable, ids = ids.is_valid().to_numpy(zero_copy_only=False), ids.fill_null(0).to_numpy()
+                if keep is None:
+                    found.append(ids[(bound >= asked.bar[:, None]).any(axis=0) & usable])
+                else:
+                    item, doc = np.nonzero((bound > np.maximum(top.reached, 0)[:, None]) & usable)
+                    top.add(item, ids[doc], bound[item, doc])
+        return pa.table({"doc_id": np.unique(np.concatenate(found))}) if keep is None else pa.table(top.rows("item", "doc_id"))
+
+    return run
+
+
+def _counted(wanted) -> Callable:
+    """Counts of terms in the documents that may be wanted, by a bitmap of their ids."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, best = ByteHasher(), {}
-        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            ids, asked = row.column("doc_id").flatten(), _Asked(row.column("asked").flatten())
-            bits = row.column("bits")[0].as_py()
-            table = np.frombuffer(row.column("slices")[0].as_buffer(), np.uint8).reshape(1 << bits, -1)
-            size = _sizes(row.column("n_terms").flatten().to_numpy(), all_docs, all_terms)
-            bound = asked.totals(_bounds(table, bits, _hashes(asked.terms, hasher), size)).astype(np.int64)
-            if keep is None:
-                yield pa.record_batch({"doc_id": ids.filter(pa.array((bound >= asked.bar[:, None]).any(axis=0)))})
-                continue
-            top = best.setdefault(row.column("item_block")[0].as_py(), TopScores(asked.items, keep))
-            item, doc = np.nonzero((bound > np.maximum(top.reached, 0)[:, None]) & ids.is_valid().to_numpy(zero_copy_only=False))
-            top.add(item, ids.fill_null(0).to_numpy()[doc], bound[item, doc])
-        yield from (b.rows("item", "doc_id").select(["doc_id"]) for b in best.values())
+        some = (b.filter(pa.array(may_hold(wanted.value, id_keys(b.column("doc_id").to_numpy())))) for b in batches)
+        for rows, offsets, data in blocks(some, size=TEXT_BYTES):
+            n_terms, terms, doc, term, times = _counts(offsets, data)
+            yield _row(_COUNTED, rows.column("doc_id").to_pylist(), n_terms, terms.cast(pa.large_string()).to_pylist(), doc, term, times)
 
     return run
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, offsets, data in blocks(batches, size=TEXT_BYTES):
-        n_terms, terms, doc, term, times = _counts(offsets, data)
-        yield _row(_COUNTED, rows.column("doc_id").to_pylist(), n_terms, terms.cast(pa.large_string()).to_pylist(), doc, term, times)
+def id_keys(ids: np.ndarray) -> np.ndarray:
+    """Hashes whose first bits are the last ones of each id, as in ``bitmap``."""
+    return ids.view(np.uint64) << np.uint64(64 - BITS)
 
 
 def _scored(all_docs: int, all_terms: int, keep: int) -> Callable:
-    """The ``keep`` highest exact scores of a task for each item."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[int, TopScores] = {}
-        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            asked = _Asked(row.column("asked").flatten())
+    """The ``keep`` highest exact scores of a group for each item."""
+
+    def run(rows: pa.Table, items: pa.Table) -> pa.Table:
+        if not rows.num_rows or not items.num_rows:
+            return pa.table(TopScores(np.zeros(0, np.int64), keep).rows("item", "doc_id"))
+        asked = _Asked(items)
+        top = TopScores(asked.items, keep)
+        for row in _each(rows):
             ids, n_terms, doc, term, times = (row.column(c).flatten().to_numpy() for c in ("doc_id", "n_terms", "doc", "term", "times"))
             known = pc.index_in(row.column("terms").flatten(), asked.terms).fill_null(-1).to_numpy()[term]
             doc, known, times = doc[known >= 0], known[known >= 0], times[known >= 0]
             worth = np.zeros((len(asked.terms), len(ids)), dtype=np.int64)
             worth[known, doc] = 10**9 * times // (1000 * times + 20 * _sizes(n_terms, all_docs, all_terms)[doc])
             score = asked.totals(worth)
-            top = best.setdefault(row.column("item_block")[0].as_py(), TopScores(asked.items, keep))
             item, doc = np.nonzero(score >= np.maximum(top.reached, 1)[:, None])
             top.add(item, ids[doc], score[item, doc])
-        yield from (b.rows("item", "doc_id") for b in best.values())
+        return pa.table(top.rows("item", "doc_id"))
 
     return run
 
@@ -230,27 +253,30 @@ def search(docs: DataFrame, index: str, items: DataFrame, k: int = 50, id_col: s
     asked = kept(wanted.join(holders, "term").select("item", "term", weight.alias("weight")).where("weight > 0"), "asked")
     texts = whole_text(docs, id_col, text_col).where("doc_id is not null")
     item_blocks = -(-items.count() // ITEMS_AT_ONCE) or 1
-    slots, totals = int(spark.conf.get("spark.sql.shuffle.partitions")), (sizes.docs, sizes.terms or 1)
+    slots, totals = -(-signed.count() // ROWS_AT_ONCE) or 1, (sizes.docs, sizes.terms or 1)
 
-    def met(rows: DataFrame, bars: DataFrame | None = None) -> DataFrame:
-        """Rows that hold many documents, each beside every block of items."""
+    def met(rows: DataFrame, apply: Callable, result: str, bars: DataFrame | None = None) -> DataFrame:
+        """``apply`` on every group of rows, which hold many documents each, beside every block of items."""
         terms = asked.withColumn("bar", F.lit(1).cast("long")) if bars is None else asked.join(bars, "item", "left").fillna(1, "bar")
-        packed = terms.groupBy(F.pmod("item", F.lit(item_blocks)).alias("item_block")).agg(F.collect_list(F.struct("item", "term", "weight", "bar")).alias("asked"))
-        packed = packed.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-        return rows.withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int")).join(packed, "slot")
-
-    def ranked(chosen: DataFrame) -> DataFrame:
-        """The best exact scores among the chosen documents."""
-        counted = texts.join(chosen.distinct(), "doc_id", "left_semi").mapInArrow(_counted, _COUNTED)
-        scores = met(counted).mapInArrow(_scored(*totals, k), "item long, doc_id long, score long")
+        terms = terms.select("*", F.pmod("item", F.lit(item_blocks)).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
+        slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int").alias("slot")
+        rows = rows.select("*", slot, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(item_blocks - 1).cast("long"))).alias("block"))
+        return rows.groupBy("slot", "block").cogroup(terms.groupBy("slot", "block")).applyInArrow(apply, result)
+
+    def ranked(scores: DataFrame) -> DataFrame:
         order = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
         return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
+    def exact(chosen: DataFrame) -> DataFrame:
+        """The best exact scores among the chosen documents, and a few more that share their place in a bitmap."""
+        wanted = spark.sparkContext.broadcast(bitmap(chosen.select(F.shiftleft("doc_id", 64 - BITS).alias("key")), "key"))
+        return ranked(met(texts.mapInArrow(_counted(wanted), _COUNTED), _scored(*totals, k), _FOUND))
+
     slices = signed.select("doc_id", "n_terms", "bits", "slices")
-    likely = kept(met(slices).mapInArrow(_bounded(*totals, k), "doc_id long").distinct(), "likely")
-    bars = kept(ranked(likely).where(F.col("rank") == k).select("item", F.col("score").alias("bar")), "bars")
-    possible = kept(met(slices, bars).mapInArrow(_bounded(*totals, None), "doc_id long").distinct(), "possible")
-    return ranked(possible).join(items.select("item", "item_id"), "item").select("item_id", "rank", "doc_id", "score")
+    likely = kept(ranked(met(slices, _bounded(*totals, k), _FOUND)).select("doc_id").distinct(), "likely")
+    bars = kept(exact(likely).where(F.col("rank") == k).select("item", F.col("score").alias("bar")), "bars")
+    possible = kept(met(slices, _bounded(*totals, None), "doc_id long", bars).distinct(), "possible")
+    return exact(possible).join(items.select("item", "item_id"), "item").select("item_id", "rank", "doc_id", "score")
 
 
 def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ from driftlog.llm.tokens import read_definition, surely_visible
 from driftlog.workspace import fresh_dir
 
 #: Bytes of text that are aligned at once; a longer text is a chunk of its own.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 3 << 20
 _B_BITS = 32
 _CHUNKS = (
     "chunk long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
@@ -77,6 +77,18 @@ class TwoTokenizers:
         return a, self._b.encode([t[1:] for t in text], num_threads=1)
 
 
+_loaded: dict[int, TwoTokenizers] = {}
+
+
+def _tokenizers(definition: str, model: bytes) -> TwoTokenizers:
+    """The worker's tokenizers, kept for its next tasks."""
+    key = hash((definition, model))
+    if key not in _loaded:
+        _loaded.clear()
+        _loaded[key] = TwoTokenizers(definition, model)
+    return _loaded[key]
+
+
 def _slices(data: pa.Array, at: np.ndarray) -> pa.Array:
     """Neighbouring values of a large binary array joined, ``at`` giving the borders."""
     ends = np.frombuffer(data.buffers()[1], np.int64)[data.offset : data.offset + len(data) + 1]
@@ -174,7 +186,7 @@ def _unpacked(buffer: pa.Buffer) -> dict[str, np.ndarray]:
 
 def _aligned(definition, model) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both, chunk = TwoTokenizers(definition.value, model.value), TaskContext.get().partitionId() << 32
+        both, chunk = _tokenizers(definition.value, model.value), TaskContext.get().partitionId() << 32
         for rows, offsets, data in blocks(batches, size=CHUNK_BYTES):
             coded, at = _cut(offsets, data)
             pieces, used = _Pieces(both, coded.dictionary), coded.indices.to_numpy()
