@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ from driftlog.workspace import fresh_dir
 
 #: Bytes of text that are aligned at once; a longer text is a chunk of its own.
 CHUNK_BYTES = 3 << 20
+#: Pieces that the tokenizers get at once; what they return takes far more memory than its ids.
+PIECES_AT_ONCE = 5_000
 _B_BITS = 32
 _CHUNKS = (
     "chunk long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
@@ -70,11 +73,19 @@ class TwoTokenizers:
             [bytes([int(p[3:-1], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces], pa.large_binary()
         )
 
-    def encode(self, pieces: list[bytes]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of pieces that begin with a blank; B adds that blank itself."""
-        text = [p.decode(errors="replace") for p in pieces]
-        a = [e.ids for e in self._a.encode_batch_fast(text, add_special_tokens=False)]
-        return a, self._b.encode([t[1:] for t in text], num_threads=1)
+    def encode(self, pieces: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For A and B, the ids of all pieces and where each piece's begin.
+
+        Pieces begin with a blank, which B adds itself.
+        """
+        ids, counts = ([], []), ([], [])
+        for at in range(0, len(pieces), PIECES_AT_ONCE):
+            text = [p.decode(errors="replace") for p in pieces.slice(at, PIECES_AT_ONCE).to_pylist()]
+            a = [e.ids for e in self._a.encode_batch_fast(text, add_special_tokens=False)]
+            for side, found in enumerate((a, self._b.encode([t[1:] for t in text], num_threads=1))):
+                ids[side].append(np.fromiter(chain.from_iterable(found), np.int64))
+                counts[side].append(np.fromiter(map(len, found), np.int64, len(found)))
+        return [(np.concatenate([np.zeros(0, np.int64), *i]), _borders(np.concatenate([np.zeros(0, np.int64), *n]))) for i, n in zip(ids, counts)]
 
 
 _loaded: dict[int, TwoTokenizers] = {}
@@ -118,10 +129,8 @@ class _Pieces:
     """Distinct pieces aligned: counts, written groups and linked id pairs of each."""
 
     def __init__(self, both: TwoTokenizers, pieces: pa.Array):
-        a, b = both.encode(pieces.to_pylist())
+        (a, a_at), (b, b_at) = both.encode(pieces)
         n = len(pieces)
-        a_at, b_at = (_borders(np.fromiter(map(len, ids), np.int64, n)) for ids in (a, b))
-        a, b = (np.fromiter((i for ids in side for i in ids), np.int64, at[-1]) for side, at in ((a, a_at), (b, b_at)))
         a_bytes, b_bytes = both.a_bytes.take(pa.array(a)), both.b_bytes.take(pa.array(b))
         same = [pc.equal(_slices(x, at), pieces).to_numpy(zero_copy_only=False) for x, at in ((a_bytes, a_at), (b_bytes, b_at))]
         self.whole = same[0] & same[1]
