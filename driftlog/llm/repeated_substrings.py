@@ -6,9 +6,12 @@ of that length.
 
 1. The first digit of a string is one long gram inside it, picked by content:
    the one with the smallest hash.  Equal strings pick the same gram at the same
-   place, so about one suffix in fifty takes part.
-2. Suffixes whose gram is unique are done.  The others bring the text around
-   their gram, and the remaining digits decide every string through that gram.
+   place, so about one suffix in fifty takes part.  Only the hashes of grams are
+   sent to be counted.
+2. Suffixes whose gram is unique are done.  A bitmap of the other grams goes to
+   all tasks, which read the texts again and send the text around these grams;
+   the remaining digits decide every string through a gram.  A unique gram that
+   the bitmap lets through is a group of one and repeats nothing.
    Small groups of one gram are decided side by side in a task.  Of large ones,
    equal contexts become one row and every string through the gram is counted by
    its hash, so no task holds the contexts of such a group.
@@ -25,10 +28,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlog.llm.arrow_text import ByteHasher, blocks, mix, signed, whole_text
+from driftlog.llm.bitmaps import bitmap, may_hold
 
 #: Places of one gram above which its group is spread over all tasks.
 LARGE_GROUP = 2_000
@@ -74,44 +78,52 @@ def picked_grams(hasher: ByteHasher, offsets: np.ndarray, data: np.ndarray, dept
     return at, gram[at]
 
 
+def _anchors(batches: Iterator[pa.RecordBatch], hasher: ByteHasher, depth: Depth) -> Iterator[tuple]:
+    """Blocks with the places of their picked grams, the grams and the rows they stand in.
+
+    A text that the task has met before has none.  The hashes of grams are spread
+    evenly here, as the keys of bitmaps must be.
+    """
+    seen = set()
+    for rows, offsets, data in blocks(batches):
+        at, gram = picked_grams(hasher, offsets, data, depth)
+        new = np.zeros(rows.num_rows, dtype=bool)
+        for d, (a, b) in enumerate(zip(offsets.tolist(), offsets[1:].tolist())):
+            if b - a >= depth.length and (key := hashlib.md5(data[a:b]).digest()) not in seen:
+                seen.add(key)
+                new[d] = True
+        count = np.diff(np.searchsorted(at, offsets))
+        keep, row = np.repeat(new, count), np.repeat(np.arange(rows.num_rows), count)
+        yield rows, offsets, data, at[keep], mix(gram[keep]), row[keep]
+
+
 def _first_digits(depth: Depth) -> Callable:
+    """The picked grams, with how often a block has them."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, seen = ByteHasher(), set()
-        for rows, offsets, data in blocks(batches):
-            at, gram = picked_grams(hasher, offsets, data, depth)
-            first = np.searchsorted(at, offsets)
-            new = np.zeros(rows.num_rows, dtype=bool)
-            for d, (a, b) in enumerate(zip(offsets.tolist(), offsets[1:].tolist())):
-                if b - a >= depth.length and (key := hashlib.md5(data[a:b]).digest()) not in seen:
-                    seen.add(key)
-                    new[d] = True
-            counts = np.where(new, np.diff(first), 0)
-            keep = np.repeat(new, np.diff(first))
-            doc = np.repeat(np.arange(rows.num_rows), np.diff(first))[keep]
-            anchors = pa.StructArray.from_arrays([pa.array(signed(gram[keep])), pa.array((at[keep] - offsets[doc]).astype(np.int64))], ["gram", "at"])
-            ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), anchors)], ["doc_id", "anchors"])
+        for _, _, _, _, gram, _ in _anchors(batches, ByteHasher(), depth):
+            distinct, count = np.unique(gram, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(signed(distinct)), pa.array(count, pa.int64())], ["gram", "n"])
 
     return run
 
 
-def _contexts(depth: Depth) -> Callable:
-    """The text before and after each repeated gram, as far as a string through it can reach."""
+def _contexts(depth: Depth, wanted, other=None) -> Callable:
+    """The text before and after each gram of one bitmap but not the other, as far as a string through it can reach."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, offsets, data in blocks(batches):
-            anchors = rows.column("anchors")
-            count = anchors.value_lengths().to_numpy()
-            flat = anchors.flatten()
-            doc = np.repeat(np.arange(rows.num_rows), count)
-            begin, end = offsets[doc], offsets[doc + 1]
-            at = begin + flat.field("at").to_numpy()
+        for rows, offsets, data, at, gram, row in _anchors(batches, ByteHasher(), depth):
+            use = may_hold(wanted.value, gram)
+            if other is not None:
+                use &= ~may_hold(other.value, gram)
+            at, gram, row = at[use], gram[use], row[use]
+            begin, end = offsets[row], offsets[row + 1]
             left = np.maximum(begin, at - depth.rest)
             right = np.minimum(end, at + depth.length)
             text = data.tobytes()
             around = [text[a:b] + text[b + depth.gram : c] for a, b, c in zip(left.tolist(), at.tolist(), right.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").take(pa.array(doc)), flat.field("gram"), pa.array(at - begin), pa.array(at - left), pa.array(around, pa.binary())],
+                [rows.column("doc_id").take(pa.array(row)), pa.array(signed(gram)), pa.array(at - begin), pa.array(at - left), pa.array(around, pa.binary())],
                 ["doc_id", "gram", "at", "before", "around"],
             )
 
@@ -280,16 +292,12 @@ def without_repeats(docs: DataFrame, depth: Depth = Depth(), id_col: str = "doc_
     copies = digests.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1")
     copied = digests.join(copies.select("digest"), "digest", "left_semi").select("doc_id", F.lit(True).alias("copied")).distinct()
 
-    anchors = text.mapInArrow(_first_digits(depth), "doc_id long, anchors array<struct<gram: long, at: long>>").select("doc_id", F.inline("anchors"))
-    several = anchors.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
-
-    def contexts(grams: DataFrame) -> DataFrame:
-        by_doc = grams.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "at")).alias("anchors"))
-        return text.join(by_doc, "doc_id").mapInArrow(_contexts(depth), "doc_id long, gram long, at long, before long, around binary")
-
-    grouped = contexts(several.where(F.col("n") <= LARGE_GROUP)).repartition("gram").sortWithinPartitions("gram")
+    grams = text.mapInArrow(_first_digits(depth), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1").checkpoint()
+    several, large = (text.sparkSession.sparkContext.broadcast(bitmap(grams.where(F.col("n") > n), "gram")) for n in (1, LARGE_GROUP))
+    context = "doc_id long, gram long, at long, before long, around binary"
+    grouped = text.mapInArrow(_contexts(depth, several, large), context).repartition("gram").sortWithinPartitions("gram")
     small = grouped.mapInArrow(_last_digits(depth), "doc_id long, start long, end long")
-    stretches = small.unionByName(_of_large_groups(contexts(several.where(F.col("n") > LARGE_GROUP)), depth))
+    stretches = small.unionByName(_of_large_groups(text.mapInArrow(_contexts(depth, large), context).checkpoint(), depth))
     spans = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     marked = spans.join(copied, "doc_id", "full_outer")
     return text.join(marked, "doc_id", "left").mapInArrow(
