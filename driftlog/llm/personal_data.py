@@ -13,6 +13,7 @@ All work is done by SQL expressions, without Python in the tasks.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,8 @@ _PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _TERM = r"\p{L}++"
+#: Matches that are placed one after another, and characters of the parts in which contexts are looked up.
+SLICE, PART = 256, 1024
 _SPANS = "array<struct<start: int, end: int, value: string>>"
 
 
@@ -52,19 +55,50 @@ class Disclosure:
     bits: float = 3.0
 
 
-def _located(text: Column, found: Column, pattern: str | Column) -> Column:
-    """Start, end and value of the matches; what stands between them gives their places."""
-    gaps = F.split(text, pattern, -1)
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often a nested function uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _placed(pairs: Column) -> Column:
+    """Spans of matches that follow their gaps, from 0, and where the last one ends."""
 
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["match"])
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("value")))).alias("spans"))
 
-    pairs = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("match"))
-    pairs = F.transform(pairs, lambda p: F.struct(p.getField("gap").alias("gap"), p.getField("match").alias("match")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, step, lambda done: done["spans"])).otherwise(F.array().cast(_SPANS))
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")), step)
+
+
+def _shifted(slices: Column) -> Column:
+    """The spans of all slices, each moved by the lengths of those before it."""
+    starts = F.aggregate(slices, F.array(F.lit(0)), lambda done, part: F.concat(done, F.array(F.element_at(done, -1) + part["at"])))
+
+    def move(starts: Column) -> Column:
+        def of_slice(part: Column, number: Column) -> Column:
+            return _bound(
+                F.get(starts, number),
+                lambda by: F.transform(part["spans"], lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["value"].alias("value"))),
+            )
+
+        return F.flatten(F.transform(slices, of_slice))
+
+    return _bound(starts, move)
+
+
+def _located(text: Column, found: Column, pattern: str | Column) -> Column:
+    """Start, end and value of the matches; what stands between them gives their places.
+
+    They are placed in slices, so the time is in proportion to their number.
+    """
+    pairs = F.zip_with(found, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), lambda match, gap: F.struct(gap.alias("gap"), match.alias("match")))
+
+    def in_slices(pairs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(found), F.lit(SLICE))
+        return _bound(F.transform(firsts, lambda first: _placed(F.slice(pairs, first, F.lit(SLICE)))), _shifted)
+
+    return F.when(F.size(found) > 0, _bound(pairs, in_slices)).otherwise(F.array().cast(_SPANS))
 
 
 def _digits(value: Column) -> Column:
@@ -103,21 +137,24 @@ def _base_spans(text: DataFrame) -> DataFrame:
     return placed.select("doc_id", "text", F.array_sort(F.concat(*(of(k) for k in _PATTERNS))).alias("spans"))
 
 
-def _terms_near(span: Column, reach: int) -> Column:
-    """Lower-cased words of the span's context, those cut by its border left out."""
-    text = F.col("text")
+def _terms_near(span: Column, text: Column, reach: int) -> Column:
+    """Lower-cased words of the span's context, those cut by its border left out.
+
+    ``text`` has the ``size`` of the text and its ``parts`` of ``PART`` characters.
+    """
     left = F.greatest(span["start"] - reach, F.lit(0))
+    right = F.least(span["end"] + reach, text["size"])
 
-    def inside(part: Column, shift: Column) -> Column:
-        found = F.regexp_extract_all(part, F.lit(_TERM), F.lit(0))
-        return F.transform(_located(part, found, _TERM), lambda s: F.struct((s["start"] + shift).alias("start"), (s["end"] + shift).alias("end"), F.lower(s["value"]).alias("term")))
+    def between(start: Column, end: Column) -> Column:
+        part = F.floor(start / PART).cast("int")
+        both = F.concat(F.coalesce(F.get(text["parts"], part), F.lit("")), F.coalesce(F.get(text["parts"], part + 1), F.lit("")))
+        return F.substring(both, start % PART + 1, end - start)
 
-    before = inside(F.substring(text, left + 1, span["start"] - left), left)
-    after = inside(F.substring(text, span["end"] + 1, F.lit(reach)), span["end"])
-    right = span["end"] + reach
-    size = F.length(text)
-    whole = F.filter(F.concat(before, after), lambda t: ((t["start"] > left) | (left == 0)) & ((t["end"] < right) | (right >= size)))
-    return F.transform(whole, lambda t: t["term"])
+    cut_left = F.when(left > 0, r"^\p{L}+").otherwise("^")
+    cut_right = F.when(right < text["size"], r"\p{L}+$").otherwise("$")
+    before = F.regexp_replace(between(left, span["start"]), cut_left, F.lit(""))
+    after = F.regexp_replace(between(span["end"], right), cut_right, F.lit(""))
+    return F.transform(F.concat(*(F.regexp_extract_all(t, F.lit(_TERM), F.lit(0)) for t in (before, after))), F.lower)
 
 
 def _disclosing(near: DataFrame, words: DataFrame, total: DataFrame, rule: Disclosure) -> DataFrame:
@@ -144,7 +181,9 @@ def personal_spans(docs: DataFrame, rule: Disclosure = Disclosure(), id_col: str
     entity = lambda s: F.xxhash64(s["kind"], F.lower(s["value"]))
     text = whole_text(docs, id_col, text_col)
     spans = _base_spans(text)
-    near = F.transform("spans", lambda s: F.struct(entity(s).alias("entity"), _terms_near(s, rule.reach).alias("terms")))
+    parts = F.struct(F.length("text").alias("size"), F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PART}}}+"), F.lit(0)).alias("parts"))
+    around = _bound(parts, lambda t: F.transform("spans", lambda s: F.struct(entity(s).alias("entity"), _terms_near(s, t, rule.reach).alias("terms"))))
+    near = F.when(F.size("spans") > 0, around)
     placed = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
     holding = F.when(F.size("spans") > 0, F.col("text")).alias("text")
     found = spans.select(F.monotonically_increasing_id().alias("row"), "doc_id", holding, placed.alias("base"), near.alias("near")).checkpoint()

@@ -29,6 +29,16 @@ def test_personal_data_in_odd_places(spark, odd_docs, no_docs):
     assert personal_spans(no_docs).count() == 0
 
 
+def test_personal_data_by_the_thousand(spark):
+    """Made-up addresses in one text, more than one slice of them and far beyond one part of the text."""
+    rng = random.Random(6)
+    text = "".join(f"{prose(rng, rng.randint(0, 9))} 𝒳é u{i}@x.org 10.0.{i % 300}.1," for i in range(3000))
+    want = [("email", *m.span()) for m in re.finditer(r"u[0-9]+@x\.org", text)]
+    want += [("ip", *m.span()) for m in re.finditer(r"10\.0\.([0-9]+)\.1", text) if int(m[1]) <= 255]
+    (got,) = personal_spans(spark.createDataFrame([(1, text)], DOCS)).collect()
+    assert [(KINDS[s.kind], s.start, s.end) for s in got.spans] == sorted(want, key=lambda s: s[1])
+
+
 def test_terms_that_give_an_address_away(spark):
     """Invented people: a name that stands by one address alone reveals it, a common word does not."""
     rng = random.Random(3)
