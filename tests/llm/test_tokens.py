@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 import zlib
 
@@ -13,9 +14,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from driftlog.llm import tokens
 from driftlog.llm.packing import Limits, pack
 from driftlog.llm.token_files import read_token_files, write_token_files
 from driftlog.llm.tokens import WordEncoder, read_definition
+from tests.llm.conftest import prose
 
 FILES = {name: os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json")}
 ENCODERS = {name: WordEncoder(read_definition(path)) for name, path in FILES.items()}
@@ -30,7 +33,7 @@ LIBRARY = {name: Tokenizer.from_file(path) for name, path in FILES.items()}
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*SPECIAL, *"aéß Zz's'tre019.,;:!?|-_()\n\t\r  　́Σςσ×÷界𝒳\x1c\x7f<|>"]), max_size=30).map("".join), min_size=1, max_size=4))
+@given(st.lists(st.lists(st.sampled_from([*SPECIAL, *"aéß Zz's'tre019.,;:!?|-_()$*#@`~\n\t\r  　́Σςσ×÷界𝒳\x1c\x7f<|>"]), max_size=30).map("".join), min_size=1, max_size=4))
 def test_pieces_encode_like_whole_texts(texts):
     data = [t.encode() for t in texts]
     offsets = np.append(0, np.cumsum([len(d) for d in data])).astype(np.int64)
@@ -39,6 +42,18 @@ def test_pieces_encode_like_whole_texts(texts):
         assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [LIBRARY[name].encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_may_be_forgotten_at_any_time(monkeypatch):
+    rng = random.Random(2)
+    common = prose(rng, 40).split()
+    for limit in (1, 100, 400):
+        monkeypatch.setattr(tokens, "REMEMBERED", limit)
+        encoder = WordEncoder(read_definition(FILES["byte_bpe_50k.json"]))
+        for _ in range(12):
+            text = " ".join(rng.sample(common, 30) + prose(rng, 50).split())
+            ids, _ = encoder.encode(np.array([0, len(text)]), np.frombuffer(text.encode(), np.uint8))
+            assert ids.tolist() == LIBRARY["byte_bpe_50k.json"].encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("limits", [Limits(), Limits(tokens=64, segments=3, loss_tokens=40)])
 def test_every_id_is_in_one_piece(odd_docs, odd_texts, no_docs, limits):
     sequences, docs = {}, {}
