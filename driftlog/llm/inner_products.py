@@ -127,7 +127,10 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col
         "size", F.monotonically_increasing_id().alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
         F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"),
     )
-    met = asked.join(lists, ["size", "slot"]).mapInArrow(_met(k), "query_id long, vec_id long, score long")
+    # Copies of the queries for every slot grow with both tables, so they are shuffled; a size
+    # estimated before they are copied would let them be collected for a broadcast.
+    asked, lists = (rows.repartition(slots, "size", "slot") for rows in (asked, lists))
+    met = asked.hint("merge").join(lists, ["size", "slot"]).mapInArrow(_met(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

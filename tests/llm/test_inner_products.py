@@ -46,6 +46,13 @@ def test_equals_all_pairs(spark, monkeypatch, spread):
     assert largest_products(table.limit(0), queries).count() == largest_products(table, queries.limit(0)).count() == 0
 
 
+def test_no_table_is_collected_for_a_broadcast(spark):
+    table = spark.createDataFrame([(i, [i, 1]) for i in range(50)], "id long, vector array<long>")
+    found = largest_products(table, table, 3)
+    assert found.count() == 150
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_embeddings_of_a_folder(spark, odd_dir):
     rows = spark.read.parquet(os.path.join(odd_dir, "embeddings.parquet")).collect()
     usable = [(r.vec_id, np.floor(np.array(r.embedding, np.float64) * 1024).astype(int).tolist()) for r in rows if r.embedding is not None and all(x is not None and np.isfinite(x) for x in r.embedding)]
