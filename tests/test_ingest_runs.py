@@ -122,6 +122,17 @@ def test_capped_runs_land_the_same_as_one_run(spark):
     assert _landed_ids(spark, capped) == _landed_ids(spark, whole)
 
 
+def test_capped_runs_plan_the_backlog_once(spark, monkeypatch):
+    planned, p = [], paths()
+    plan = ingest.plan_ranges
+    monkeypatch.setattr(ingest, "plan_ranges", lambda *args: planned.append(1) or plan(*args))
+    runs = ingest.run_until_caught_up(spark, log(spark, _rows(9)), p, "c", cap=3, run_time=T0)
+    assert [r.batch_id for r in runs] == [1, 2, 3]
+    assert len(planned) == 2  # once for the backlog, once to see that nothing is left
+    rows = sorted((r.commit_seq, r.state, r.from_offset, r.until_offset) for r in _ledger_rows(spark, p))
+    assert rows == [(n, state, 3 * n - 3, 3 * n) for n in (1, 2, 3) for state in ("committed", "planned")]
+
+
 def test_skip_to_latest_then_run_lands_nothing(spark):
     p = paths()
     df = log(spark, _rows(5))
