@@ -18,9 +18,10 @@ Each set has a sketch, the parity of its members in each of 512 cells.  Two sets
 differ in at least as many members as their sketches in cells, so most candidates
 that are not similar enough go before any set is sent.  The others are compared
 by their full sets.  In a group of sets that share a
-signature, all are first compared with the member that has least of its own; after the components
-are known, only members outside the group's largest component are compared with
-the rest, so a large group of near copies costs a few comparisons for each member.
+signature, all are first compared with its hub, the member that has least of its own.
+After the components are known, the members of all groups of one hub are taken together,
+and only those outside their largest component are compared with the rest, so a large
+group of near copies costs a few comparisons for each member.
 """
 
 from __future__ import annotations
@@ -268,14 +269,20 @@ def _candidates(text: DataFrame, classes: DataFrame, like: Likeness) -> DataFram
     return ranked.where("turn <= shared + spare").select("signature", F.col("class_id").alias("doc_id"), (F.col("shared") + F.col("spare")).alias("common"))
 
 
-def _across(groups: DataFrame, components: DataFrame, sketches: DataFrame, like: Likeness) -> DataFrame:
-    """Pairs within a group that are in different components, not yet compared, and may link."""
-    placed = groups.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    parts = placed.groupBy("signature", "component").count()
-    largest = parts.groupBy("signature").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    members = placed.join(largest, "signature").where("doc_id <> hub").join(sketches, "doc_id")
-    outside = members.where("component <> largest").select("signature", F.col("doc_id").alias("other"), F.col("component").alias("apart"), F.col("set").alias("other_set"))
-    pairs = members.join(outside, "signature").where((F.col("component") != F.col("apart")) & _may_link("set", "other_set", like))
+def _across(stars: DataFrame, components: DataFrame, sketches: DataFrame, like: Likeness) -> DataFrame:
+    """Pairs of one hub's members that are in different components, not yet compared, and may link.
+
+    Near copies share most of their signatures.  Members meet once for each hub that they
+    have in common and not for each signature, so a pair comes up a few times at most.
+    """
+    placed = stars.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    parts = placed.groupBy("hub", "component").count()
+    largest = parts.groupBy("hub").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    members = placed.join(largest, "hub").join(sketches, "doc_id")
+    outside = members.where("component <> largest").select("hub", F.col("doc_id").alias("other"), F.col("component").alias("apart"), F.col("set").alias("other_set"))
+    # Of two members outside the largest component, each would meet the other.
+    once = (F.col("component") == F.col("largest")) | (F.col("doc_id") > F.col("other"))
+    pairs = members.join(outside, "hub").where((F.col("component") != F.col("apart")) & once & _may_link("set", "other_set", like))
     return pairs.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
 
 
@@ -296,17 +303,17 @@ def jaccard_components(docs: DataFrame, like: Likeness = Likeness(), id_col: str
     classes = measured.where("n_shingles > 0").join(smallest, digest).select("doc_id", "class_id", "n_shingles", "sketch", "levels", "counts").checkpoint()
     groups = _candidates(text.where("doc_id is not null"), classes, like)
     central = F.max_by("doc_id", F.struct("common", -F.col("doc_id"))).over(Window.partitionBy("signature"))
-    groups = groups.select("signature", "doc_id", central.alias("hub")).checkpoint()
+    stars = groups.select("doc_id", central.alias("hub")).where("doc_id <> hub").distinct().checkpoint()
     sketches = classes.where("doc_id = class_id").select("doc_id", F.struct("n_shingles", "sketch").alias("set"))
-    with_hub = groups.where("doc_id <> hub").select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
+    with_hub = stars.select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
     sketched = with_hub.join(sketches.toDF("a", "set_a"), "a").join(sketches.toDF("b", "set_b"), "b")
     first = sketched.where(_may_link("set_a", "set_b", like)).select("a", "b").checkpoint()
-    hashed = groups.select("doc_id").distinct().select(F.shiftleft("doc_id", 64 - BITS).alias("hash"))
+    hashed = stars.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct().select(F.shiftleft("doc_id", 64 - BITS).alias("hash"))
     wanted = text.sparkSession.sparkContext.broadcast(bitmap(hashed, "hash"))
     sets = text.where("doc_id is not null").mapInArrow(_full_sets(like, wanted), "doc_id long, shingles array<long>").checkpoint()
     links = _linked(first, sets, like).checkpoint()
     components = connected_components(links)
-    more = _linked(_across(groups, components, sketches, like), sets, like).checkpoint()
+    more = _linked(_across(stars, components, sketches, like), sets, like).checkpoint()
     if not more.isEmpty():
         components = connected_components(links.union(more))
     classed = classes.select("doc_id", "class_id").join(components.withColumnRenamed("node", "class_id"), "class_id", "left")

@@ -7,7 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from driftlog.llm import repeated_substrings
+from driftlog.llm import jaccard_join, repeated_substrings
 from driftlog.llm.chunk_dedup import repeated_passages
 from driftlog.llm.components import connected_components
 from driftlog.llm.exact_dedup import content_sort
@@ -50,6 +50,17 @@ def test_near_texts(odd_docs, odd_texts, no_docs):
     assert jaccard_components(no_docs).count() == 0
 
 
+def test_near_copies_meet_once_and_not_for_each_signature(spark, monkeypatch):
+    rng = random.Random(8)
+    base, met = prose(rng, 600).split(), []
+    texts = [" ".join(w if rng.random() > 0.01 else "changed" for w in base) for _ in range(30)]
+    across = jaccard_join._across
+    monkeypatch.setattr(jaccard_join, "_across", lambda members, *more: met.append(members.count()) or across(members, *more))
+    got = jaccard_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+    assert 29 <= met[0] <= 10 * len(texts)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 99), (7, 7), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
