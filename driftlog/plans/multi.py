@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from driftlog.operators.messages import MESSAGE_ID
 from driftlog.operators.subscriptions import topic_entries
 from driftlog.plans import ingest
-from driftlog.plans.ingest import IngestPaths, PositionPastEnd, copy_ledger
+from driftlog.plans.ingest import IngestPaths, PositionPastEnd, copy_ledger, new_root_ledger
 from driftlog.sources import landed
 from driftlog.workspace import read_written
 
@@ -36,7 +36,7 @@ def ingest_all_subscribed(
     (consumer, subscribed topic) with the messages landed and rejected.
     """
     ledger_path = f"{work_root}/ledger"
-    copy_ledger(spark, ledger, ledger_path)
+    copy_ledger(spark, new_root_ledger(ledger), ledger_path)
     plans = (
         subs.where(F.col("landing_root").isNotNull())
         .select("consumer", "landing_root", "keep_suffix", topic_entries(F.col("topic_list")).alias("topics"))
