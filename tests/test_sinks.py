@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from driftlog.plans import landing
 from driftlog.sinks import files
-from driftlog.sinks.compaction import compact_text, numbered_lines
+from driftlog.sinks.compaction import _placed_lines, compact_text, numbered_lines
 from driftlog.sources import landed, tables
 from tests.helpers import T0, log, paths
 from driftlog.plans import ingest
@@ -98,6 +98,26 @@ def test_compaction_keeps_line_sequence(spark):
     assert len({r.line_no for r in out}) == 20
 
 
+def test_compaction_sorts_lines_by_numbers_in_file_order(spark):
+    root, schema = tempfile.mkdtemp(prefix="driftlog-placed-"), "line string, source_system string, table_name string"
+    want = {}
+    for table in ("007", "a b"):
+        folder = f"{root}/source_system=s/table_name={table}"
+        os.makedirs(folder)
+        want[table] = [f"{table} {part} {i}" for part in range(3) for i in range(200)]
+        for part in (2, 0, 1):
+            with open(f"{folder}/part-{part}.txt", "w", encoding="utf-8") as f:
+                f.writelines(line + "\n" for line in want[table][200 * part : 200 * part + 200])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        placed = _placed_lines(spark, root, schema)
+        got = placed.orderBy("table_name", "_at", "_row").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {c for c, kind in placed.dtypes if kind == "string"} == {"line", "source_system", "table_name"}
+    assert {t: [r.line for r in got if r.table_name == t] for t in want} == want
+
+
 def test_line_numbers_of_a_file_read_in_many_splits_match_the_file(spark):
     work = tempfile.mkdtemp(prefix="driftlog-split-")
     folder = f"{work}/root/source_system=s/table_name=t"
