@@ -13,8 +13,8 @@ of that length.
    the remaining digits decide every string through a gram.  A unique gram that
    the bitmap lets through is a group of one and repeats nothing.
    Small groups of one gram are decided side by side in a task.  Of large ones,
-   equal contexts become one row and every string through the gram is counted by
-   its hash, so no task holds the contexts of such a group.
+   equal contexts become one row; groups that are still large are dealt again by
+   longer digits until they are small, so no task holds such a group.
 
 Copies of a whole text are found by their digest and pass as one text.
 """
@@ -32,9 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlog.llm.arrow_text import ByteHasher, blocks, mix, signed, whole_text
-from driftlog.llm.bitmaps import bitmap, may_hold
+from driftlog.llm.bitmaps import BITS, bitmap, bits_for, may_hold
 
-#: Places of one gram above which its group is spread over all tasks.
+#: Places of one gram above which its group is dealt again by longer digits.
 LARGE_GROUP = 2_000
 #: Contexts that one step decides at once; a larger group of one gram is decided alone.
 STEP_ROWS = 5_000
@@ -221,30 +221,52 @@ def _last_digits(depth: Depth) -> Callable:
     return run
 
 
-def _every_string(depth: Depth) -> Callable:
-    """All strings through the grams of the contexts, by their hash."""
+def _halves(contexts: DataFrame, depth: Depth) -> DataFrame:
+    """Each context once for either half of its strings, cut to what they reach and with all that they share as their gram."""
+    middle = F.floor((F.col("low") + F.col("high")) / 2)
+    ranges = F.array(F.struct("low", middle.alias("high")), F.struct((middle + 1).alias("low"), "high"))
+    halves = contexts.select(F.col("context").alias("whole"), "gram", "before", "around", "n", F.explode(ranges).alias("half")).select("*", "half.low", "half.high")
+    after = F.octet_length("around") - F.col("before")
+    halves = halves.where(F.greatest("low", depth.rest - after) <= F.least("high", "before"))
+    left, right = F.least("before", "high"), F.least(after, depth.rest - F.col("low"))
+    shared = F.substring("around", F.col("before") - F.col("low") + 1, F.col("low") + depth.rest - F.col("high"))
+    cut = F.substring("around", F.col("before") - left + 1, left + right)
+    return _keyed(halves.select("whole", F.xxhash64("gram", "low", shared).alias("gram"), left.alias("before"), cut.alias("around"), "n", "low", "high"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, step = ByteHasher(), max(1, STEP_KEYS // (depth.rest + 1))
-        for batch in batches:
-            for a in range(0, batch.num_rows, step):
-                rows = batch.slice(a, step)
-                gram, before = mix(rows.column("gram").to_numpy().view(np.uint64)), rows.column("before").to_numpy()
-                row, reach, key = _strings(hasher, depth, gram, before, _around(rows.column("around")), np.arange(depth.rest + 1))
-                of = pa.array(row)
-                yield pa.RecordBatch.from_arrays([rows.column("context").take(of), rows.column("n").take(of), pa.array(reach), pa.array(signed(key))], ["context", "n", "reach", "string"])
 
-    return run
+def _keyed(places: DataFrame) -> DataFrame:
+    return places.withColumn("context", F.xxhash64("gram", "before", "around"))
+
+
+def _reaches(places: DataFrame, depth: Depth) -> DataFrame:
+    """How far the nearest and the farthest repeated string reach back from the gram, for each context that has any.
+
+    Equal contexts become one row, which is repeated throughout.  Groups that are
+    still large are dealt again by a longer digit: half of the strings through a
+    gram share the text before it, the other half the text after it.  In the end
+    a digit is a whole string, and all its places are one row.
+    """
+    contexts = places.groupBy("context", "gram", "before", "around", "low", "high").agg(F.sum("n").alias("n")).checkpoint()
+    sizes = contexts.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1")
+    alike = contexts.join(sizes, "gram")
+    near, far = F.greatest(F.lit(0), depth.rest - F.octet_length("around") + F.col("before")), F.least("before", F.lit(depth.rest))
+    found = contexts.where("n > 1").select("context", near.cast("long").alias("near"), far.cast("long").alias("far"))
+    small = alike.where(F.col("size") <= LARGE_GROUP).select(F.col("context").alias("doc_id"), "gram", F.lit(0).cast("long").alias("at"), "before", "around")
+    # By a hash of the gram: Spark drops a shuffle by the join's own key, and may then turn that join into one that splits groups.
+    decided = small.repartition(F.xxhash64("gram")).sortWithinPartitions("gram").mapInArrow(_last_digits(depth), "doc_id long, start long, end long")
+    found = found.unionByName(decided.select(F.col("doc_id").alias("context"), (depth.length - F.col("end")).alias("near"), (-F.col("start")).alias("far")))
+    large = alike.where((F.col("size") > LARGE_GROUP) & (F.col("low") < F.col("high")))
+    if not large.isEmpty():
+        halves = _halves(large, depth)
+        found = found.unionByName(halves.select("whole", "context").join(_reaches(halves, depth), "context").select(F.col("whole").alias("context"), "near", "far"))
+    return found.groupBy("context").agg(F.min("near").alias("near"), F.max("far").alias("far"))
 
 
 def _of_large_groups(contexts: DataFrame, depth: Depth) -> DataFrame:
     """The stretches that repeated strings cover, as ``_last_digits`` gives them."""
-    keyed = contexts.withColumn("context", F.xxhash64("gram", "before", "around"))
-    merged = keyed.groupBy("context", "gram", "before", "around").agg(F.count("*").alias("n"))
-    strings = merged.mapInArrow(_every_string(depth), "context long, n long, reach long, string long")
-    repeated = strings.groupBy("string").agg(F.sum("n").alias("n")).where("n > 1").select("string")
-    reaches = strings.join(repeated, "string").groupBy("context").agg(F.min("reach").alias("near"), F.max("reach").alias("far"))
-    return keyed.select("doc_id", "at", "context").join(reaches, "context").select("doc_id", (F.col("at") - F.col("far")).alias("start"), (F.col("at") - F.col("near") + depth.length).alias("end"))
+    whole = _keyed(contexts).withColumns({"n": F.lit(1).cast("long"), "low": F.lit(0).cast("long"), "high": F.lit(depth.rest).cast("long")})
+    reaches = _reaches(whole, depth)
+    return whole.select("doc_id", "at", "context").join(reaches, "context").select("doc_id", (F.col("at") - F.col("far")).alias("start"), (F.col("at") - F.col("near") + depth.length).alias("end"))
 
 
 def _without(depth: Depth) -> Callable:
@@ -293,7 +315,8 @@ def without_repeats(docs: DataFrame, depth: Depth = Depth(), id_col: str = "doc_
     copied = digests.join(copies.select("digest"), "digest", "left_semi").select("doc_id", F.lit(True).alias("copied")).distinct()
 
     grams = text.mapInArrow(_first_digits(depth), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1").checkpoint()
-    several, large = (text.sparkSession.sparkContext.broadcast(bitmap(grams.where(F.col("n") > n), "gram")) for n in (1, LARGE_GROUP))
+    bits = bits_for(grams.count())
+    several, large = (text.sparkSession.sparkContext.broadcast(bitmap(grams.where(F.col("n") > n), "gram", b)) for n, b in ((1, bits), (LARGE_GROUP, BITS)))
     context = "doc_id long, gram long, at long, before long, around binary"
     grouped = text.mapInArrow(_contexts(depth, several, large), context).repartition("gram").sortWithinPartitions("gram")
     small = grouped.mapInArrow(_last_digits(depth), "doc_id long, start long, end long")

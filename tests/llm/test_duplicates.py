@@ -90,6 +90,21 @@ def test_large_groups_of_one_gram_are_spread(odd_docs, monkeypatch):
     assert sorted(map(str, without_repeats(odd_docs).collect())) == want
 
 
+def test_large_groups_shrink_by_longer_digits(spark, monkeypatch):
+    """A place is dealt again at most once for either half, not for each string, and no string is lost."""
+    rng, depth, dealt = random.Random(5), repeated_substrings.Depth(length=24, gram=8), []
+    shared = "".join(rng.choices("abcdefgh", k=40))
+    texts = ["".join(rng.choices("ab", k=20)) + shared[rng.randint(0, 12) : rng.randint(22, 40)] + "".join(rng.choices("ab", k=20)) for _ in range(400)]
+    seen = Counter(t[p : p + 24] for t in texts for p in range(len(t) - 23))
+    reaches = repeated_substrings._reaches
+    monkeypatch.setattr(repeated_substrings, "LARGE_GROUP", 20)
+    monkeypatch.setattr(repeated_substrings, "_reaches", lambda places, depth: dealt.append(places.count()) or reaches(places, depth))
+    got = {r.doc_id: r.n_removed for r in without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), depth).collect()}
+    want = {i: len({q for p in range(len(t) - 23) if seen[t[p : p + 24]] > 1 for q in range(p, p + 24)}) for i, t in enumerate(texts)}
+    assert got == want
+    assert len(dealt) > 1 and all(b <= 2 * a for a, b in zip(dealt, dealt[1:]))
+
+
 def test_repeated_passages(odd_docs, odd_texts, no_docs):
     got = {r.doc_id: r for r in repeated_passages(odd_docs).collect()}
     sharing = [i for i, t in odd_texts.items() if i in range(14, 18)]
